@@ -19,6 +19,7 @@ from tabula.functions.text import whole_number
 from tabula.operators.numbering import running_sum
 from tabula.session import ensure_checkpoint_dir, output_path
 from tabula.sources.tables import create_view, read_table, write_table
+from tabula.sources.versioned import commit, read_current
 
 CASES_SCHEMA = (
     "location STRING, continent STRING, date TIMESTAMP_NTZ, population DOUBLE, total_cases DOUBLE, "
@@ -256,17 +257,20 @@ def global_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return global_totals(_cases(spark, root))
 
 
-def vaccinations_latest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert all reports into the current vaccinations table and return it.
+def upsert_vaccinations(spark: SparkSession, incoming: DataFrame, root: str) -> DataFrame:
+    """Upsert reports into the current vaccinations table kept under ``root``.
 
-    The current table is read (when present), merged with the reports,
-    written as a new version and the pointer view moved to it; reapplying
-    the same reports yields the same table.
+    The current version (if any) and the incoming reports are merged by
+    (location, date), latest report winning, and committed as a new
+    version. Reapplying the same reports, or applying them in another
+    order, yields the same table.
     """
-    base = output_path(spark, "epidemic", "vaccinations_current")
-    incoming = _vacc(spark, root)
-    merged = upsert_reports(None, incoming)
-    return write_table(merged, base)
+    merged = upsert_reports(read_current(spark, root), incoming.select(*latest_reports(incoming).columns))
+    return commit(merged, root)
+
+
+def vaccinations_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    return upsert_vaccinations(spark, _vacc(spark, root), output_path(spark, "epidemic", "vaccinations_current"))
 
 
 def rolling_vaccinations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -55,9 +55,10 @@ MAX_LENGTHS = {
     "shop_orders": {"status": 20},
     "shop_payments": {"payment_method": 50, "status": 20},
 }
+# CHECK constraints as (column, condition that a violating row meets).
 CHECKS = {
-    "shop_products": [("stock", F.col("stock") < 0)],
-    "shop_order_items": [("quantity", F.col("quantity") <= 0)],
+    "shop_products": [("stock", lambda: F.col("stock") < 0)],
+    "shop_order_items": [("quantity", lambda: F.col("quantity") <= 0)],
 }
 # (child table, column, parent table, parent key)
 FOREIGN_KEYS = [
@@ -82,7 +83,7 @@ def row_rules(table: str, required: list[str] | None = None, names: dict[str, st
     names = names or {}
     rules = [I.not_null(c, names.get("not_null", "not_null")) for c in (required or REQUIRED.get(table, []))]
     rules += [I.max_length(c, n, names.get("max_length", "max_length")) for c, n in MAX_LENGTHS.get(table, {}).items()]
-    rules += [I.check(c, v, names.get("check", "check")) for c, v in CHECKS.get(table, [])]
+    rules += [I.check(c, v(), names.get("check", "check")) for c, v in CHECKS.get(table, [])]
     return rules
 
 
