@@ -197,37 +197,58 @@ def histogram(long: DataFrame, spec: DataFrame) -> DataFrame:
     )
 
 
+MAX_DENSITY_POINTS = 1_000_000
+
+
 def kernel_density(long: DataFrame, points: DataFrame) -> DataFrame:
     """Gaussian kernel density ``(1 / (n b)) * sum phi((x - v) / b)`` at given points.
 
-    ``points`` has ``column_name, point, x, n, bandwidth``. Repeated values
-    are collapsed first; each value then contributes to every point of its
-    column through one array expression and an exploded partial sum.
+    ``points`` has ``column_name, point, x, n, bandwidth``. The evaluation
+    grid is small by construction (points per column times columns, checked
+    against ``MAX_DENSITY_POINTS``) and is shipped to the tasks; repeated
+    values are collapsed first, each task adds up the kernels of its values
+    at every grid point with NumPy, and only one partial sum per task and
+    point is shuffled.
     """
+    grid_rows = points.select("column_name", "point", "x", "n", "bandwidth").collect()
+    if len(grid_rows) > MAX_DENSITY_POINTS:
+        raise ValueError(f"density grid has {len(grid_rows)} points; at most {MAX_DENSITY_POINTS} are supported")
+    grids: dict[str, tuple[list[int], list[float], float]] = {}
+    for r in sorted(grid_rows, key=lambda r: (r["column_name"], r["point"])):
+        pts, xs, _ = grids.setdefault(r["column_name"], ([], [], r["bandwidth"]))
+        pts.append(r["point"])
+        xs.append(r["x"])
+
+    def partial_sums(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            parts = []
+            for column, g in pdf.groupby("column_name", sort=False):
+                if column not in grids:
+                    continue
+                pts, xs, b = grids[column]
+                xs = np.asarray(xs, dtype="float64")
+                values = g["value"].to_numpy("float64")
+                weights = g["_w"].to_numpy("float64")
+                total = np.zeros(len(xs))
+                for lo in range(0, len(values), 4096):
+                    z = (xs[None, :] - values[lo:lo + 4096, None]) / b
+                    total += (weights[lo:lo + 4096, None] * np.exp(-0.5 * z * z)).sum(axis=0)
+                parts.append(pd.DataFrame({"column_name": column, "point": np.asarray(pts, dtype="int32"), "_k": total}))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
     values = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_w"))
-    grids = points.groupBy("column_name").agg(
-        F.sort_array(F.collect_list(F.struct("point", "x"))).alias("_grid"),
-        F.first("bandwidth").alias("_b"),
-        F.first("n").alias("_n"),
-    )
-    per_value = values.join(F.broadcast(grids), "column_name").select(
+    partials = values.mapInPandas(partial_sums, "column_name string, point int, _k double")
+    sums = partials.groupBy("column_name", "point").agg(F.sum("_k").alias("_k"))
+    return points.join(sums, ["column_name", "point"], "left").select(
         "column_name",
-        F.inline(
-            F.transform(
-                "_grid",
-                lambda g: F.struct(
-                    g["point"].alias("point"),
-                    (F.col("_w") * F.exp(-0.5 * F.pow((g["x"] - F.col("value")) / F.col("_b"), 2))).alias("_k"),
-                ),
-            )
-        ),
-        "_b",
-        "_n",
-    )
-    sums = per_value.groupBy("column_name", "point").agg(
-        (F.sum("_k") / (F.first("_n") * F.first("_b") * F.lit(_SQRT_2PI))).alias("density")
+        "point",
+        "x",
+        (F.col("_k") / (F.col("n") * F.col("bandwidth") * F.lit(_SQRT_2PI))).alias("density"),
     )
-    return points.join(sums, ["column_name", "point"], "left").select("column_name", "point", "x", "density")
 
 
 def value_summary(long: DataFrame) -> DataFrame:

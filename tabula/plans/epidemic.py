@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabula.functions.text import whole_number
 from tabula.operators.numbering import running_sum
-from tabula.session import ensure_checkpoint_dir, output_path
+from tabula.session import ensure_checkpoint_dir, output_path, source_key
 from tabula.sources.tables import create_view, read_table, write_table
 from tabula.sources.versioned import commit, read_current
 
@@ -270,7 +270,9 @@ def upsert_vaccinations(spark: SparkSession, incoming: DataFrame, root: str) ->
 
 
 def vaccinations_latest_job(spark: SparkSession, root: str) -> DataFrame:
-    return upsert_vaccinations(spark, _vacc(spark, root), output_path(spark, "epidemic", "vaccinations_current"))
+    """Upsert the reports of ``root`` into the current table kept for that source."""
+    current = output_path(spark, "epidemic", "vaccinations_current", source_key(root))
+    return upsert_vaccinations(spark, _vacc(spark, root), current)
 
 
 def rolling_vaccinations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -60,6 +60,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tabula", *parts])
 
 
+def source_key(source: str) -> str:
+    """A short stable key for an input location, to keep outputs of different inputs apart."""
+    import hashlib
+
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+
+
 def run_id() -> str:
     """A fresh identifier for output that must not collide with earlier runs."""
     return uuid.uuid4().hex[:12]

@@ -48,9 +48,7 @@ def job_folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     The folders depend only on the job and the source, so running the job
     again resumes from its checkpoint instead of starting over.
     """
-    import hashlib
+    from tabula.session import output_path, source_key
 
-    from tabula.session import output_path
-
-    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    key = source_key(source)
     return output_path(spark, "streams", job, key, "out"), output_path(spark, "streams", job, key, "checkpoint")
