@@ -128,7 +128,9 @@ def previous_in_order(
     b = df.withColumn("_bucket", bucket)
     within = Window.partitionBy(*by, "_bucket").orderBy(*order)
     b = b.withColumn("_prev", F.lag(value).over(within)).withColumn("_first", F.row_number().over(within) == 1)
-    last = b.groupBy(*by, "_bucket").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    # The last value of a bucket; when the value leads the order a plain max (hash aggregate) does.
+    last_value = F.max(value) if order[0] == value else F.max_by(value, F.struct(*order))
+    last = b.groupBy(*by, "_bucket").agg(last_value.alias("_last"))
     earlier = Window.partitionBy(*by).orderBy("_bucket")
     carry = last.withColumn("_carry", F.lag("_last").over(earlier)).drop("_last")
     out = b.join(carry, [*by, "_bucket"], "left")

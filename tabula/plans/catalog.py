@@ -15,13 +15,25 @@ def extract_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_catalog(products: DataFrame, path: str) -> None:
-    """Write all records in page and position order as CSV with ``Title, Price, Star Rating``
-    and a 0-based index, replacing any earlier file set."""
-    ordered = global_row_number(products, ["page_id", "position"], name="_row")
-    out = ordered.select(
-        (F.col("_row") - 1).alias("index"),
-        F.col("title").alias("Title"),
-        F.col("price").alias("Price"),
+    """Write all records in page and position order as CSV with a 0-based index and the
+    columns ``Title, Price, Star Rating``, replacing any earlier file set."""
+    renamed = products.select(
+        "page_id", "position", F.col("title").alias("Title"), F.col("price").alias("Price"),
         F.col("star_rating").alias("Star Rating"),
     )
-    csv_sink(out.orderBy("index"), path)
+    numbered = global_row_number(renamed, ["page_id", "position"], name="_row")
+    out = numbered.select((F.col("_row") - 1).alias("index"), "Title", "Price", "Star Rating").orderBy("index")
+    csv_sink(out, path)
+
+
+EXPORT_SCHEMA = "index long, Title string, Price double, `Star Rating` string"
+
+
+def export_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the products of ``root``'s stored pages, export them as CSV and return the file read back."""
+    from tabula.session import output_path, source_key
+    from tabula.sources.tables import csv_scan
+
+    path = output_path(spark, "catalog", "export", source_key(root))
+    export_catalog(extract_products_job(spark, root), path)
+    return csv_scan(spark, path, EXPORT_SCHEMA)

@@ -276,3 +276,82 @@ LOAD_VALIDATED_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
     + [f"SELECT '{c}', {_KEYS[c]}, 'missing_parent' FROM {c} WHERE {col} IS NOT NULL "
        f"AND {col} NOT IN (SELECT {key} FROM {p} WHERE {key} IS NOT NULL)" for c, col, p, key in FOREIGN_KEYS]
 ) + ")"
+
+
+# ---------------------------------------------------------------- reconciliation
+
+
+def amount_mismatch(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders whose stored total differs from the sum of their line items (NULL-safe).
+
+    ``items_total`` is the sum of ``quantity * unit_price`` over the order's
+    distinct lines (lines with a NULL factor add nothing; an order without
+    lines has a NULL total). Lines are aggregated per order before the join.
+    """
+    lines = items.distinct().groupBy("order_id").agg(
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("items_total"), F.count(F.lit(1)).alias("item_lines")
+    )
+    joined = orders.distinct().select("order_id", "total_amount").join(lines, "order_id", "left")
+    return joined.where(~F.col("total_amount").eqNullSafe(F.col("items_total"))).select(
+        "order_id",
+        "total_amount",
+        "items_total",
+        F.coalesce("item_lines", F.lit(0)).alias("item_lines"),
+        (F.col("total_amount") - F.col("items_total")).alias("difference"),
+    )
+
+
+def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order: successful payments against the order total and a payment status.
+
+    A payment counts when its status, trimmed and upper-cased, is SUCCESS.
+    Status: ``unknown`` (no order total), ``unpaid`` (no successful
+    payment), ``part_paid``, ``paid`` or ``over_paid``.
+    """
+    ok = payments.distinct().where(F.upper(F.trim("status")) == "SUCCESS")
+    paid = ok.groupBy("order_id").agg(F.sum("amount").alias("paid_amount"), F.count(F.lit(1)).alias("payments"))
+    j = orders.distinct().select("order_id", "total_amount").join(paid, "order_id", "left")
+    status = (
+        F.when(F.col("total_amount").isNull(), "unknown")
+        .when(F.col("payments").isNull(), "unpaid")
+        .when(F.coalesce("paid_amount", F.lit(0)) < F.col("total_amount"), "part_paid")
+        .when(F.coalesce("paid_amount", F.lit(0)) == F.col("total_amount"), "paid")
+        .otherwise("over_paid")
+    )
+    return j.select(
+        "order_id", "total_amount", "paid_amount", F.coalesce("payments", F.lit(0)).alias("payments"),
+        status.alias("payment_status"),
+    )
+
+
+def amount_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
+    t = read_shop(spark, root)
+    return amount_mismatch(t["shop_orders"], t["shop_order_items"])
+
+
+def payment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    t = read_shop(spark, root)
+    return payment_reconciliation(t["shop_orders"], t["shop_payments"])
+
+
+AMOUNT_MISMATCH_SQL = """
+WITH l AS (SELECT order_id, SUM(quantity * unit_price) AS items_total, COUNT(*) AS item_lines
+           FROM (SELECT DISTINCT * FROM shop_order_items) GROUP BY order_id),
+o AS (SELECT DISTINCT order_id, total_amount FROM (SELECT DISTINCT * FROM shop_orders))
+SELECT o.order_id, o.total_amount, CAST(l.items_total AS DECIMAL(31, 2)) AS items_total,
+       COALESCE(l.item_lines, 0) AS item_lines, CAST(o.total_amount - l.items_total AS DECIMAL(32, 2)) AS difference
+FROM o LEFT JOIN l USING (order_id)
+WHERE o.total_amount IS DISTINCT FROM l.items_total
+"""
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH p AS (SELECT order_id, SUM(amount) AS paid_amount, COUNT(*) AS payments
+           FROM (SELECT DISTINCT * FROM shop_payments) WHERE upper(trim(status, ' ')) = 'SUCCESS' GROUP BY order_id),
+o AS (SELECT order_id, total_amount FROM (SELECT DISTINCT * FROM shop_orders))
+SELECT o.order_id, o.total_amount, CAST(p.paid_amount AS DECIMAL(20, 2)) AS paid_amount,
+       COALESCE(p.payments, 0) AS payments,
+       CASE WHEN o.total_amount IS NULL THEN 'unknown' WHEN p.payments IS NULL THEN 'unpaid'
+            WHEN COALESCE(p.paid_amount, 0) < o.total_amount THEN 'part_paid'
+            WHEN COALESCE(p.paid_amount, 0) = o.total_amount THEN 'paid' ELSE 'over_paid' END AS payment_status
+FROM o LEFT JOIN p USING (order_id)
+"""

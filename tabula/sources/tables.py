@@ -48,15 +48,14 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 def csv_sink(df: DataFrame, path: str, index_name: str | None = None, order: list[str] | None = None) -> None:
     """Overwrite ``path`` with CSV parts with a header.
 
-    With ``index_name``, a 0-based row index in ``order`` is added first.
+    With ``index_name``, a 0-based row index in ``order`` (default: all
+    columns) is added as the first column, numbered without gaps.
     """
     if index_name:
         from tabula.operators.numbering import global_row_number
 
-        df = global_row_number(df, order or df.columns, name=index_name)
-        df = df.select(F.col(index_name) - 1, *[c for c in df.columns if c != index_name]).withColumnRenamed(
-            f"({index_name} - 1)", index_name
-        )
+        numbered = global_row_number(df, order or df.columns, name=index_name)
+        df = numbered.select((F.col(index_name) - 1).alias(index_name), *df.columns).orderBy(index_name)
     df.write.mode("overwrite").option("header", True).option("escape", '"').option("quote", '"').csv(path)
 
 

@@ -57,3 +57,15 @@ def test_extraction_count_on_stored_pages(spark, data_dir):
 
     gaps = out.groupBy("page_id").agg(F.max("position").alias("m"), F.count("*").alias("n")).where("m != n")
     assert gaps.count() == 0
+
+
+def test_export_round_trip(spark, tmp_path):
+    from tabula.plans.catalog import EXPORT_SCHEMA, export_catalog
+    from tabula.sources.tables import csv_scan
+
+    pages = spark.createDataFrame([(2, TWO_LISTS), (1, MINIMAL), (4, SCRIPT_AND_COMMENT)], "page_id long, html string")
+    products = extract_products(pages)
+    export_catalog(products, str(tmp_path / "export"))
+    back = sorted(tuple(r) for r in csv_scan(spark, str(tmp_path / "export"), EXPORT_SCHEMA).collect())
+    expected = sorted(products.collect(), key=lambda r: (r.page_id, r.position))
+    assert back == [(i, r.title, r.price, r.star_rating) for i, r in enumerate(expected)]

@@ -91,3 +91,14 @@ def test_declare_tables_rerun(spark, tables):
     assert row.status == "PENDING" and row.order_date is not None
     explicit = spark.table("shop_test.payments").where("payment_id = 2").first()
     assert explicit.status is None
+
+
+def test_amount_mismatch_and_payment_status(tables):
+    mismatch = {r.order_id: (r.items_total, r.item_lines) for r in
+                S.amount_mismatch(tables["shop_orders"], tables["shop_order_items"]).collect()}
+    # 100 matches its single line; 101 and 102 have no total; 103 and 104 have no lines.
+    assert set(mismatch) == {101, 102, 103, 104}
+    assert mismatch[101] == (Decimal("0.00"), 2) and mismatch[103] == (None, 0)  # quantity 0, price NULL
+    status = {r.order_id: r.payment_status for r in
+              S.payment_reconciliation(tables["shop_orders"], tables["shop_payments"]).collect()}
+    assert status == {100: "paid", 101: "unknown", 102: "unknown", 103: "unpaid", 104: "unpaid"}

@@ -32,6 +32,8 @@ CASES = [
     (shop_integrity.cascade_delete_job, shop_integrity.CASCADE_DELETE_SQL, SHOP),
     (shop_integrity.declare_tables_job, shop_integrity.DECLARE_TABLES_SQL, SHOP),
     (shop_integrity.load_validated_job, shop_integrity.LOAD_VALIDATED_SQL, SHOP),
+    (shop_integrity.amount_mismatch_job, shop_integrity.AMOUNT_MISMATCH_SQL, SHOP),
+    (shop_integrity.payment_reconciliation_job, shop_integrity.PAYMENT_RECONCILIATION_SQL, SHOP),
     (raw_orders.order_count_job, raw_orders.ORDER_COUNT_SQL, ["raw_orders"]),
     (raw_orders.duplicate_ids_job, raw_orders.DUPLICATE_IDS_SQL, ["raw_orders"]),
     (raw_orders.unique_customers_job, raw_orders.UNIQUE_CUSTOMERS_SQL, ["raw_orders"]),
