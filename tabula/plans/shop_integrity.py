@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,23 +124,27 @@ def cascade_delete(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame,
     return I.cascade_delete(orders, items, tables["shop_payments"], cancelled_orders(orders), "order_id")
 
 
-def violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every broken constraint as ``table_name, row_id, rule`` (repeated rows counted once)."""
+def violations(tables: dict[str, DataFrame], deduplicated: bool = False) -> DataFrame:
+    """Every broken constraint as ``table_name, row_id, rule`` (repeated rows counted once).
+
+    With ``deduplicated`` the tables are taken as already free of repeated rows.
+    """
     names = {"not_null": "missing_required", "max_length": "too_long", "check": "check_failed"}
+    tables = tables if deduplicated else {t: df.distinct() for t, df in tables.items()}
     parts = []
     for t, (_, key, ddl) in SHOP_TABLES.items():
-        df = tables[t].distinct()
+        df = tables[t]
         required = [c.split()[0] for c in ddl.split(", ")] if t == "shop_order_items" else None
         rows = I.check_rows(df, t, key, row_rules(t, required, names))
         parts.append(rows.select("table_name", "row_id", "rule"))
         dup_ids = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
         parts.append(dup_ids.select(F.lit(t).alias("table_name"), F.col(key).alias("row_id"),
                                     F.lit("duplicate_key").alias("rule")))
-    shared = I.holders_of_shared_values(tables["shop_customers"].distinct(), "email", "customer_id")
+    shared = I.holders_of_shared_values(tables["shop_customers"], "email", "customer_id")
     parts.append(shared.select(F.lit("shop_customers").alias("table_name"), F.col("customer_id").alias("row_id"),
                                F.lit("duplicate_email").alias("rule")))
     for c, col, p, key in FOREIGN_KEYS:
-        fk = I.check_foreign_key(tables[c].distinct(), c, SHOP_TABLES[c][1], col, tables[p], key)
+        fk = I.check_foreign_key(tables[c], c, SHOP_TABLES[c][1], col, tables[p], key)
         parts.append(fk.select(F.col("child_table").alias("table_name"), F.col("child_id").alias("row_id"),
                                F.lit("missing_parent").alias("rule")))
     return reduce(DataFrame.unionByName, parts).distinct()
@@ -166,12 +171,19 @@ def check_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_delete_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write surviving orders and items, and return the per-order outcome."""
+    """Write the per-order outcome, then the surviving orders and items, and return the outcome.
+
+    The survivors are derived from the written outcome, so the requested and
+    blocked orders are worked out once.
+    """
     out = output_path(spark, "shop", "cascade_delete")
-    outcome, orders, items = cascade_delete(read_shop(spark, root))
-    write_table(orders, f"{out}/orders")
-    write_table(items, f"{out}/order_items")
-    return write_table(outcome, f"{out}/outcome")
+    tables = read_shop(spark, root)
+    outcome, _, _ = cascade_delete(tables)
+    outcome = write_table(outcome, f"{out}/outcome")
+    deleted = outcome.where(F.col("outcome") == "deleted").select("order_id")
+    write_table(tables["shop_orders"].distinct().join(deleted, "order_id", "left_anti"), f"{out}/orders")
+    write_table(tables["shop_order_items"].distinct().join(deleted, "order_id", "left_anti"), f"{out}/order_items")
+    return outcome
 
 
 def declare_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str = "shop") -> DataFrame:
@@ -196,22 +208,41 @@ def declare_tables_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_validated(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """Check every declared constraint, write the quarantine and clean tables, return the quarantine.
+    """Check every declared constraint, write the quarantine and clean tables, return the violations.
 
-    Outputs are overwritten, so a rerun replaces earlier output.
+    One job finds all violations; then each table is written in one pass
+    with its rows split into ``state=clean`` and ``state=quarantine``
+    partitions (quarantined rows carry their rules). Outputs are
+    overwritten, so a rerun replaces earlier output.
     """
-    found = write_table(violations(tables), f"{out}/violations")
-    for t, (name, key, _) in SHOP_TABLES.items():
-        bad = found.where(F.col("table_name") == t).select(F.col("row_id").alias(key)).distinct()
-        rows = tables[t].distinct()
-        write_table(rows.join(bad, key, "left_anti"), f"{out}/clean/{name}")
-        rules = found.where(F.col("table_name") == t).groupBy(F.col("row_id").alias(key)).agg(
-            F.sort_array(F.collect_set("rule")).alias("rules")
-        )
-        write_table(rows.join(rules, key), f"{out}/quarantine/{name}")
+    # Each table is deduplicated once and kept (memory, spilling to disk) for the checks and the
+    # writes; blocks lost with an executor are recomputed from the source.
+    deduped = {t: df.distinct().persist(StorageLevel.MEMORY_AND_DISK) for t, df in tables.items()}
+    try:
+        found = write_table(violations(deduped, deduplicated=True), f"{out}/violations")
+        for t, (name, key, _) in SHOP_TABLES.items():
+            rules = found.where(F.col("table_name") == t).groupBy(F.col("row_id").alias(key)).agg(
+                F.sort_array(F.collect_set("rule")).alias("rules")
+            )
+            rows = deduped[t].join(rules, key, "left")
+            state = F.when(F.col("rules").isNull(), "clean").otherwise("quarantine")
+            rows.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{out}/tables/{name}")
+    finally:
+        for df in deduped.values():
+            df.unpersist()
     return found
 
 
+def clean_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The clean rows of one table written by ``load_validated``."""
+    return spark.read.parquet(f"{out}/tables/{name}/state=clean").drop("rules")
+
+
+def quarantined_rows(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The quarantined rows of one table written by ``load_validated``, with their broken rules."""
+    return spark.read.parquet(f"{out}/tables/{name}/state=quarantine")
+
+
 def load_validated_job(spark: SparkSession, root: str) -> DataFrame:
     return load_validated(spark, read_shop(spark, root, declared=True), output_path(spark, "shop", "validated"))
 

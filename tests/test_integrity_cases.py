@@ -73,8 +73,10 @@ def test_violations_and_clean_tables(spark, tables, tmp_path):
     assert ("shop_orders", 104, "duplicate_key") in rules and ("shop_orders", 103, "duplicate_key") not in rules
     assert ("shop_customers", 2, "duplicate_email") in rules and ("shop_customers", 5, "duplicate_email") not in rules
     assert ("shop_order_items", 1003, "missing_required") in rules and ("shop_orders", 101, "missing_parent") in rules
-    clean_orders = spark.read.parquet(f"{tmp_path}/clean/orders")
+    clean_orders = S.clean_table(spark, str(tmp_path), "orders")
     assert sorted(r.order_id for r in clean_orders.collect()) == [100, 103]
+    held = {r.order_id: r.rules for r in S.quarantined_rows(spark, str(tmp_path), "orders").collect()}
+    assert held[101] == ["missing_parent", "missing_required"]
     # A rerun replaces the earlier output with the same content.
     again = S.load_validated(spark, tables, str(tmp_path))
     assert again.count() == first_count
