@@ -45,10 +45,13 @@ def global_row_number(
     broadcast with a proven size bound.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
+    # Without an explicit count the range shuffle uses spark.sql.shuffle.partitions and adaptive
+    # execution may merge small neighbouring ranges; merged ranges stay in order, so the numbering
+    # below holds either way.
+    ranged_input = df.repartitionByRange(num_partitions, *order_cols) if num_partitions else df.repartitionByRange(*order_cols)
     ranged = (
-        df.repartitionByRange(n, *order_cols)
+        ranged_input
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1))

@@ -78,11 +78,8 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """``column_name, prob, value``: linearly interpolated quantiles at position ``p * (n - 1)``.
-
-    ``long`` holds ``column_name, value`` with no missing values.
-    """
+def _quantiles_by_sort(long: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles by numbering every value in (column, value) order."""
     numbered = global_row_number(long.select("column_name", "value"), ["column_name", "value"], name="_pos")
     sizes = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)
@@ -101,6 +98,11 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float]) -> DataFrame:
         F.explode(F.array_distinct(F.array(F.floor("_h"), F.ceil("_h")))).alias("_k"),
     ).withColumn("_pos", F.col("_start") + F.col("_k") + 1)
     picked = numbered.join(F.broadcast(ranks), ["column_name", "_pos"])
+    return _interpolate(picked.select("column_name", "prob", "_h", "_k", "value"))
+
+
+def _interpolate(picked: DataFrame) -> DataFrame:
+    """From the order statistics at ranks floor(h) and ceil(h), the linearly interpolated value."""
     return picked.groupBy("column_name", "prob").agg(
         F.min_by("value", "_k").alias("_lo"), F.max_by("value", "_k").alias("_hi"), F.first("_h").alias("_h")
     ).select(
@@ -110,6 +112,79 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float]) -> DataFrame:
     )
 
 
+def exact_quantiles(long: DataFrame, probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
+    """``column_name, prob, value``: linearly interpolated quantiles at position ``p * (n - 1)``.
+
+    ``long`` holds ``column_name, value`` with no missing values. A sketch
+    (``percentile_approx``, rank error at most ``n / accuracy``) brackets each
+    needed order statistic by two values; one pass counts the values below
+    and inside each bracket, and only the values inside are numbered to
+    read the exact order statistics. The per-column, per-quantile counts
+    (a few rows) are checked on the driver; a bracket that misses its rank
+    falls back to numbering the whole column, so the result is always exact.
+    """
+    spark = long.sparkSession
+    probs = [float(p) for p in probs]
+    margin = 10.0 / accuracy
+    fracs = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)})
+    sketch = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("value", fracs, accuracy).alias("_a")
+    )
+    brackets = sketch.select(
+        "column_name",
+        "_n",
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(p).alias("prob"),
+                F.col("_a")[fracs.index(min(max(p - margin, 0.0), 1.0))].alias("_lo"),
+                F.col("_a")[fracs.index(min(max(p + margin, 0.0), 1.0))].alias("_hi"),
+            )
+            for p in probs
+        ])),
+    )
+    inside = (F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))
+    counts = long.join(F.broadcast(brackets), "column_name").groupBy("column_name", "prob").agg(
+        F.first("_n").alias("_n"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
+        F.count_if(F.col("value") < F.col("_lo")).alias("_below"), F.count_if(inside).alias("_inside"),
+    ).collect()
+
+    def ranks(r):
+        h = r["prob"] * (r["_n"] - 1)
+        return float(h), sorted({math.floor(h), math.ceil(h)})
+
+    fallback_columns = {
+        r["column_name"] for r in counts
+        if not all(r["_below"] <= k < r["_below"] + r["_inside"] for k in ranks(r)[1])
+    }
+    good, start = [], 0
+    for r in sorted(counts, key=lambda r: (r["column_name"], r["prob"])):
+        if r["column_name"] in fallback_columns:
+            continue
+        h, ks = ranks(r)
+        for k in ks:
+            good.append((r["column_name"], r["prob"], h, k, start + (k - r["_below"]) + 1))
+        start += r["_inside"]
+    parts = []
+    if good:
+        targets = spark.createDataFrame(good, "column_name string, prob double, _h double, _k long, _pos long")
+        kept = {(g[0], g[1]) for g in good}
+        band_keys = spark.createDataFrame(sorted(kept), "column_name string, prob double")
+        bands = brackets.join(band_keys, ["column_name", "prob"])
+        in_band = long.join(F.broadcast(bands), "column_name").where(inside).select("column_name", "prob", "value")
+        numbered = global_row_number(in_band, ["column_name", "prob", "value"], name="_pos")
+        picked = numbered.join(F.broadcast(targets), ["column_name", "prob", "_pos"])
+        parts.append(_interpolate(picked.select("column_name", "prob", "_h", "_k", "value")))
+    if fallback_columns:
+        rest = long.where(F.col("column_name").isin(sorted(fallback_columns)))
+        parts.append(_quantiles_by_sort(rest, probs))
+    if not parts:
+        return spark.createDataFrame([], "column_name string, prob double, value double")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _wide_quantiles(long: DataFrame, probs: dict[str, float]) -> DataFrame:
     q = exact_quantiles(long, list(probs.values()))
     return q.groupBy("column_name").agg(

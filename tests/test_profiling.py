@@ -163,3 +163,16 @@ def test_profiles_stack_their_sections(spark, data_dir):
     assert sections == {"shape", "schema", "summary", "missing", "histogram", "correlation"}
     rows = r.where(F.col("section") == "shape").collect()
     assert {x.statistic: x.value for x in rows}["columns"] == 6.0
+
+
+@pytest.mark.parametrize("accuracy", [50, 10000])
+def test_exact_quantiles_both_paths_match_numpy(spark, accuracy):
+    rnd = np.random.default_rng(11)
+    values = np.concatenate([rnd.integers(0, 50, 3000).astype(float), np.full(2000, 7.0), rnd.normal(0, 1e6, 500)])
+    df = spark.createDataFrame([("x", float(v)) for v in values] + [("y", 1.0)], "column_name string, value double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    for result in (P.exact_quantiles(df, probs, accuracy), P._quantiles_by_sort(df, probs)):
+        got = {(r.column_name, r.prob): r.value for r in result.collect()}
+        for p in probs:
+            assert math.isclose(got[("x", p)], float(np.percentile(values, p * 100)), rel_tol=1e-12, abs_tol=1e-12)
+            assert got[("y", p)] == 1.0
