@@ -123,10 +123,12 @@ def extract_products(pages: DataFrame) -> DataFrame:
     """One row per product card in the first list of each page.
 
     ``pages`` has ``page_id, html``; pages stored twice under one id count
-    once. Output: ``page_id, position, title, price, star_rating``.
+    once. Pages are parsed where they are stored and the (small) records
+    are deduplicated afterwards, so page markup is never shuffled. Output:
+    ``page_id, position, title, price, star_rating``.
     """
     # Ship this module's parser with the task so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    unique_pages = pages.select("page_id", "html").dropDuplicates(["page_id"])
-    cards = unique_pages.mapInPandas(_card_batches, CARD_SCHEMA)
-    return cards.select("page_id", "position", "title", parse_price("price_text").alias("price"), "star_rating")
+    cards = pages.select("page_id", "html").mapInPandas(_card_batches, CARD_SCHEMA)
+    unique_cards = cards.dropDuplicates(["page_id", "position"])
+    return unique_cards.select("page_id", "position", "title", parse_price("price_text").alias("price"), "star_rating")

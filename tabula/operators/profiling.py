@@ -415,6 +415,16 @@ def approx_quantiles(long: DataFrame, group: str, probs: dict[str, float], accur
     return agg.select(group, *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)])
 
 
+def line_series(df: DataFrame, x: str, y: str, hue: str | None = None, agg: str = "mean") -> DataFrame:
+    """One value of ``y`` per ``x`` (and ``hue`` series): the points behind a line chart.
+
+    ``agg`` is ``mean`` (the usual estimator), ``sum``, ``min``, ``max`` or ``count``.
+    """
+    funcs = {"mean": F.avg, "sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
+    keys = [x] if hue is None else [x, hue]
+    return df.where(F.col(x).isNotNull()).groupBy(*keys).agg(funcs[agg](y).alias(y))
+
+
 def stack_profile(*parts: DataFrame) -> DataFrame:
     """Stack ``section, column, statistic, value`` tables into one long profile."""
     out = parts[0]

@@ -8,6 +8,7 @@ from tabula.sources.tables import (
     csv_sink,
     date_range,
     file_manifest,
+    generate_sales,
     insert_rows,
     read_table,
     write_table,
@@ -21,6 +22,7 @@ __all__ = [
     "csv_sink",
     "date_range",
     "file_manifest",
+    "generate_sales",
     "insert_rows",
     "read_table",
     "write_table",

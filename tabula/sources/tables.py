@@ -109,3 +109,30 @@ def file_manifest(spark: SparkSession, root: str, recursive: bool = False) -> Da
         F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir"),
         F.regexp_extract("path", r"([^/]*)$", 1).alias("name"),
     )
+
+
+# Labels and value ranges of generated retail sales.
+SALES_REGIONS = ["North", "South", "East", "West"]
+SALES_PRODUCTS = ["Shoes", "Shirts", "Pants"]
+
+
+def generate_sales(spark: SparkSession, n: int, seed: int = 42, start: str = "2023-01-01") -> DataFrame:
+    """A seeded retail sales table of ``n`` rows generated in parallel.
+
+    Row ``i`` falls on day ``start + i`` and draws region, product, units
+    (10-99) and unit price (20-149) from hashes of ``(seed, i)``, so the
+    table is the same however it is partitioned. Revenue is units times price.
+    """
+    def draw(k: int, size: int):
+        return F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(k)), F.lit(size))
+
+    regions = F.array(*[F.lit(r) for r in SALES_REGIONS])
+    products = F.array(*[F.lit(p) for p in SALES_PRODUCTS])
+    rows = spark.range(n).select(
+        F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("date"),
+        F.element_at(regions, (draw(1, len(SALES_REGIONS)) + 1).cast("int")).alias("region"),
+        F.element_at(products, (draw(2, len(SALES_PRODUCTS)) + 1).cast("int")).alias("product"),
+        (draw(3, 90) + 10).alias("units_sold"),
+        (draw(4, 130) + 20).alias("unit_price"),
+    )
+    return rows.withColumn("revenue", F.col("units_sold") * F.col("unit_price"))
