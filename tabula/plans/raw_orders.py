@@ -166,7 +166,7 @@ def total_revenue(cleaned: DataFrame) -> DataFrame:
 def sales_by_country(cleaned: DataFrame) -> DataFrame:
     """Orders (NULL amounts included) and sales (to 2 places) per country."""
     return cleaned.groupBy("country").agg(
-        F.count(F.lit(1)).alias("total_orders"), F.round(F.sum("amount"), 2).alias("total_sales")
+        F.count(F.lit(1)).alias("total_orders"), F.round(F.sum("amount"), 2).cast("decimal(20,2)").alias("total_sales")
     )
 
 
