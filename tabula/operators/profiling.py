@@ -253,12 +253,17 @@ def _bin_of(value: Column, low: Column, width: Column, bins: Column) -> Column:
 def histogram(long: DataFrame, spec: DataFrame) -> DataFrame:
     """Counts per bin, empty bins kept.
 
-    ``spec`` has ``column_name, low, width, bins``; bin ``b`` spans
-    ``[low + (b-1) * width, low + b * width)`` and the last bin is closed.
+    ``spec`` has ``column_name, low, width, bins`` and optionally
+    ``first_bin_only`` (every value goes to bin 1, for a column whose values
+    are all equal); bin ``b`` spans ``[low + (b-1) * width, low + b * width)``
+    and the last bin is closed.
     """
-    binned = long.join(F.broadcast(spec), "column_name").select(
-        "column_name", _bin_of(F.col("value"), F.col("low"), F.col("width"), F.col("bins")).alias("bin")
+    if "first_bin_only" not in spec.columns:
+        spec = spec.withColumn("first_bin_only", F.lit(False))
+    bin_of = F.when(F.col("first_bin_only"), F.lit(1)).otherwise(
+        _bin_of(F.col("value"), F.col("low"), F.col("width"), F.col("bins"))
     )
+    binned = long.join(F.broadcast(spec), "column_name").select("column_name", bin_of.alias("bin"))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     all_bins = spec.select(
         "column_name", "low", "width", F.explode(F.sequence(F.lit(1), F.col("bins").cast("int"))).alias("bin")

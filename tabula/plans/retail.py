@@ -118,6 +118,7 @@ def revenue_histogram(sales: DataFrame, bins: int = 30) -> DataFrame:
         F.when(F.col("max") > F.col("min"), F.col("min")).otherwise(F.col("min") - 0.5).alias("low"),
         F.lit(bins).alias("bins"),
         F.when(F.col("max") > F.col("min"), (F.col("max") - F.col("min")) / bins).otherwise(F.lit(1.0 / bins)).alias("width"),
+        (F.col("max") == F.col("min")).alias("first_bin_only"),
     )
     hist = P.histogram(long, spec)
     points = hist.join(summary, "column_name").select(
@@ -266,8 +267,9 @@ REVENUE_HISTOGRAM_SQL = f"""
 WITH v AS (SELECT CAST({_REV} AS DOUBLE) AS value FROM retail_sales WHERE {_REV} IS NOT NULL),
 s AS (SELECT COUNT(*) AS n, MIN(value) AS min, MAX(value) AS max, STDDEV_SAMP(value) AS std FROM v),
 spec AS (SELECT n, std, CASE WHEN max > min THEN min ELSE min - 0.5 END AS low,
-                CASE WHEN max > min THEN (max - min) / 30 ELSE 1.0 / 30 END AS width FROM s),
-binned AS (SELECT LEAST(CAST(FLOOR((value - low) / width) AS INTEGER) + 1, 30) AS bin FROM v, spec),
+                CASE WHEN max > min THEN (max - min) / 30 ELSE 1.0 / 30 END AS width, max = min AS same FROM s),
+binned AS (SELECT CASE WHEN same THEN 1 ELSE LEAST(CAST(FLOOR((value - low) / width) AS INTEGER) + 1, 30) END AS bin
+           FROM v, spec),
 counts AS (SELECT bin, COUNT(*) AS count FROM binned GROUP BY bin),
 bins AS (SELECT CAST(b AS INTEGER) AS bin, low + (b - 1) * width AS lower, low + b * width AS upper, n, std, width
          FROM spec, generate_series(1, 30) g(b)),

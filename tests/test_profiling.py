@@ -176,3 +176,30 @@ def test_exact_quantiles_both_paths_match_numpy(spark, accuracy):
         for p in probs:
             assert math.isclose(got[("x", p)], float(np.percentile(values, p * 100)), rel_tol=1e-12, abs_tol=1e-12)
             assert got[("y", p)] == 1.0
+
+
+def test_revenue_histogram_with_equal_values(spark):
+    sales = spark.createDataFrame([("2023-01-01", "North", "Shoes", 10, 20)] * 4 + [("2023-01-02", None, None, None, 5)],
+                                  "date string, region string, product string, units_sold long, unit_price long")
+    rows = sorted(retail.revenue_histogram(sales).collect())
+    assert len(rows) == 30 and rows[0]["count"] == 4 and sum(r["count"] for r in rows) == 4
+    assert (rows[0].lower, rows[0].upper) == (199.5, 199.5 + 1 / 30)
+    assert rows[0].density is None
+
+
+def test_revenue_histogram_counts_and_density(spark):
+    rnd = np.random.default_rng(5)
+    units, price = rnd.integers(10, 100, 400), rnd.integers(20, 150, 400)
+    sales = spark.createDataFrame([("2023-01-01", "North", "Shoes", int(u), int(p)) for u, p in zip(units, price)],
+                                  "date string, region string, product string, units_sold long, unit_price long")
+    rev = (units * price).astype(float)
+    rows = sorted(retail.revenue_histogram(sales).collect())
+    edges = np.linspace(rev.min(), rev.max(), 31)
+    counts, _ = np.histogram(rev, bins=edges)
+    assert [r["count"] for r in rows] == list(counts)
+    n, s = len(rev), rev.std(ddof=1)
+    b = s * n ** -0.2
+    w = (rev.max() - rev.min()) / 30
+    mid = (rows[3].lower + rows[3].upper) / 2
+    expected = np.exp(-0.5 * ((mid - rev) / b) ** 2).sum() / (n * b * math.sqrt(2 * math.pi)) * n * w
+    assert math.isclose(rows[3].density, expected, rel_tol=1e-9)
