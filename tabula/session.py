@@ -39,25 +39,44 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = _context_checkpoint_dir(spark)
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     folder = f"{warehouse}/_shared"
-    spark.sparkContext.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
+    ensure_checkpoint_dir(spark)
     return folder
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) take the folder from the configuration.
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable by pointing it at the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
+    if _context_checkpoint_dir(spark):
+        return
+    try:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
+    except Exception:
+        # Spark Connect sessions checkpoint into the configured folder themselves.
+        pass
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path for a job's written output inside the shared folder."""
-    return "/".join([shared_dir(spark), "tabula", *parts])
+    """A path for a job's written output inside the shared folder.
+
+    The library version is part of the path, so streaming checkpoints and
+    versioned tables written by another version are never resumed.
+    """
+    from tabula import __version__
+
+    return "/".join([shared_dir(spark), "tabula", __version__, *parts])
 
 
 def source_key(source: str) -> str:
