@@ -86,10 +86,12 @@ def deaths_by_location(rows: DataFrame) -> DataFrame:
 
 
 def deaths_by_country(cases: DataFrame) -> DataFrame:
+    """Highest cumulative death count per country (continent present), compared as numbers."""
     return deaths_by_location(countries(cases))
 
 
 def deaths_by_rollup(cases: DataFrame) -> DataFrame:
+    """Highest cumulative death count per roll-up location (World, continents, income groups)."""
     return deaths_by_location(cases.where(F.col("continent").isNull()))
 
 

@@ -98,60 +98,74 @@ def _prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, and Spark type and count of present values of each price column."""
     return P.schema_profile(_prices(spark, root))
 
 
 def describe_job(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max of each measure."""
     return P.describe(_prices(spark, root), MEASURES)
 
 
 def null_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values (NULL, and NaN in measures) per price column."""
     return P.null_counts(_prices(spark, root))
 
 
 def duplicate_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, rows repeating an earlier row, and rows left without them."""
     return P.duplicate_count(_prices(spark, root))
 
 
 def correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of measures on rows where both are present."""
     return P.correlation(_prices(spark, root), MEASURES)
 
 
 def histogram_auto_job(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of each measure with the bin count chosen from n, range and IQR."""
     return P.histogram_auto(_prices(spark, root), MEASURES)
 
 
 def density_curve_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian kernel density of each measure on 200 evenly spaced points."""
     return P.density_curve(_prices(spark, root), MEASURES)
 
 
 def box_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles, IQR and whiskers of each measure."""
     return P.box_stats(_prices(spark, root), MEASURES)
 
 
 def iqr_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Measure values beyond the box-plot whiskers, with the row's symbol and date text."""
     return P.iqr_outliers(_prices(spark, root), MEASURES, keep=["symbol", "date"]).select(
         "column_name", "symbol", "date", "value"
     )
 
 
 def scatter_points_job(spark: SparkSession, root: str) -> DataFrame:
+    """Complete (close, volume) pairs for a scatter view."""
     return scatter_points(_prices(spark, root))
 
 
 def trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean close and volume per symbol and parsed date, after removing repeated rows."""
     return trend(_prices(spark, root))
 
 
 def approx_quartiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of each measure for tables too large to sort."""
     return approx_quartiles(_prices(spark, root))
 
 
 def profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stacked price profile."""
     return profile(_prices(spark, root))
 
 
 def load_csv_job(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Load a price CSV folder with the declared schema into a Parquet table."""
     return load_csv(spark, csv_path, output_path(spark, "prices", "asset_prices_from_csv"))
 
 

@@ -36,10 +36,12 @@ def revenue_by(sales: DataFrame, label: str) -> DataFrame:
 
 
 def revenue_by_product(sales: DataFrame) -> DataFrame:
+    """Total revenue per product (exact labels, NULL dropped), largest first."""
     return revenue_by(sales, "product")
 
 
 def revenue_by_region(sales: DataFrame) -> DataFrame:
+    """Total revenue per region (exact labels, NULL dropped), largest first."""
     return revenue_by(sales, "region")
 
 
