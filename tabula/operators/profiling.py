@@ -430,6 +430,16 @@ def line_series(df: DataFrame, x: str, y: str, hue: str | None = None, agg: str
     return df.where(F.col(x).isNotNull()).groupBy(*keys).agg(funcs[agg](y).alias(y))
 
 
+def arg_max(df: DataFrame, label: str, value: str) -> DataFrame:
+    """One row ``label, value`` of the largest non-NULL value; ties go to the smallest label.
+
+    A single aggregate (partial per task), so it scales with the input.
+    """
+    present = df.where(F.col(value).isNotNull())
+    best = present.agg(F.min(F.struct((-F.col(value)).alias("_neg"), F.col(label).alias("_label"), F.col(value).alias("_value"))).alias("_b"))
+    return best.select(F.col("_b._label").alias(label), F.col("_b._value").alias(value))
+
+
 def stack_profile(*parts: DataFrame) -> DataFrame:
     """Stack ``section, column, statistic, value`` tables into one long profile."""
     out = parts[0]

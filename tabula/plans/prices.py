@@ -22,10 +22,19 @@ PRICE_SCHEMA = (
 )
 
 
-def scatter_points(prices: DataFrame, x: str = "close", y: str = "volume") -> DataFrame:
-    """Rows whose two measures are both present, for a scatter view."""
+def scatter_points(prices: DataFrame, x: str = "close", y: str = "volume", fraction: float = 1.0) -> DataFrame:
+    """Rows whose two measures are both present, for a scatter view.
+
+    ``fraction`` below 1 thins the points for display, keeping a row when a
+    hash of its values falls in the first ``fraction`` of the hash range,
+    so the same rows are kept on every run.
+    """
     ok = F.col(x).isNotNull() & ~F.isnan(x) & F.col(y).isNotNull() & ~F.isnan(y)
-    return prices.where(ok).select("symbol", "date", x, y)
+    points = prices.where(ok).select("symbol", "date", x, y)
+    if fraction < 1.0:
+        buckets = 1_000_000
+        points = points.where(F.pmod(F.xxhash64("symbol", "date", x, y), F.lit(buckets)) < int(fraction * buckets))
+    return points
 
 
 def trend(prices: DataFrame) -> DataFrame:

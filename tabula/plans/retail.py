@@ -77,8 +77,8 @@ def kpis(sales: DataFrame) -> DataFrame:
 
 def _winner(totals: DataFrame, label: str) -> Column:
     """Scalar struct ``(label, revenue)`` of the largest total; ties go to the smallest label."""
-    best = totals.agg(F.min(F.struct((-F.col("revenue")).alias("k"), F.col(label).alias("label"), "revenue")).alias("w"))
-    return best.scalar()
+    best = P.arg_max(totals, label, "revenue")
+    return best.select(F.struct(F.col(label).alias("label"), "revenue")).scalar()
 
 
 def insights(sales: DataFrame) -> DataFrame:

@@ -203,3 +203,17 @@ def test_revenue_histogram_counts_and_density(spark):
     mid = (rows[3].lower + rows[3].upper) / 2
     expected = np.exp(-0.5 * ((mid - rev) / b) ** 2).sum() / (n * b * math.sqrt(2 * math.pi)) * n * w
     assert math.isclose(rows[3].density, expected, rel_tol=1e-9)
+
+
+def test_arg_max_ties_to_smallest_label(spark):
+    df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 3), (None, 9), ("d", None)], "k string, v long")
+    row = P.arg_max(df.where(F.col("k").isNotNull()), "k", "v").first()
+    assert (row.k, row.v) == ("a", 5)
+
+
+def test_scatter_thinning_is_stable(spark, data_dir):
+    df = spark.read.parquet(f"{data_dir}/sf0.01/asset_prices.parquet")
+    full = prices.scatter_points(df).count()
+    half = prices.scatter_points(df, fraction=0.5)
+    assert 0.4 * full < half.count() < 0.6 * full
+    assert sorted(map(tuple, half.collect())) == sorted(map(tuple, prices.scatter_points(df, fraction=0.5).collect()))
