@@ -216,4 +216,5 @@ def test_scatter_thinning_is_stable(spark, data_dir):
     full = prices.scatter_points(df).count()
     half = prices.scatter_points(df, fraction=0.5)
     assert 0.4 * full < half.count() < 0.6 * full
-    assert sorted(map(tuple, half.collect())) == sorted(map(tuple, prices.scatter_points(df, fraction=0.5).collect()))
+    again = prices.scatter_points(df, fraction=0.5)
+    assert sorted(map(repr, half.collect())) == sorted(map(repr, again.collect()))
