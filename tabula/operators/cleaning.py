@@ -53,6 +53,16 @@ def apply_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     return df.withColumns({name: value for name, value in defaults.items() if name not in df.columns})
 
 
+def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Remove repeated rows of a table whose rows with equal ``keys`` are copies of each other.
+
+    For such tables this equals ``distinct()``, but Spark plans it as a
+    grouped ``first`` per key, so only the columns a query uses are read
+    and shuffled. Tables without that property need ``drop_duplicate_rows``.
+    """
+    return df.dropDuplicates(list(keys))
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Remove full-row repeats (NULL equals NULL, NaN equals NaN)."""
     return df.dropDuplicates()

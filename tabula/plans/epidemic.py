@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.functions.text import whole_number
+from tabula.operators.cleaning import drop_copies
 from tabula.operators.numbering import running_sum
 from tabula.session import ensure_checkpoint_dir, output_path, source_key
 from tabula.sources.tables import create_view, read_table, write_table
@@ -28,6 +29,11 @@ CASES_SCHEMA = (
 VACCINATIONS_SCHEMA = "location STRING, date TIMESTAMP_NTZ, new_vaccinations STRING, reported_at TIMESTAMP_NTZ"
 
 
+def _cases_once(cases: DataFrame) -> DataFrame:
+    """Case rows without repeats (rows with the same location and date are copies)."""
+    return drop_copies(cases, ["location", "date"])
+
+
 def _pct(num, den):
     return F.try_divide(num.cast("double"), den.cast("double")) * 100
 
@@ -39,8 +45,7 @@ def countries(cases: DataFrame) -> DataFrame:
 def country_rows(cases: DataFrame) -> DataFrame:
     """Country rows with the main measures, in location and date order."""
     return (
-        countries(cases)
-        .distinct()
+        _cases_once(countries(cases))
         .select("location", "date", "total_cases", "new_cases", "total_deaths", "population")
         .orderBy("location", "date")
     )
@@ -48,7 +53,7 @@ def country_rows(cases: DataFrame) -> DataFrame:
 
 def case_fatality(cases: DataFrame, pattern: str = "%states%") -> DataFrame:
     """Deaths per hundred cases for locations matching ``pattern`` (``%`` wildcard, any case)."""
-    rows = cases.distinct().where(F.col("location").ilike(pattern))
+    rows = _cases_once(cases.where(F.col("location").ilike(pattern)))
     deaths = whole_number("total_deaths")
     return rows.select(
         "location",
@@ -61,7 +66,7 @@ def case_fatality(cases: DataFrame, pattern: str = "%states%") -> DataFrame:
 
 def population_share(cases: DataFrame) -> DataFrame:
     """Deaths and cases as a percentage of population on every row."""
-    return cases.distinct().select(
+    return _cases_once(cases).select(
         "location",
         "date",
         "population",
@@ -98,8 +103,7 @@ def deaths_by_rollup(cases: DataFrame) -> DataFrame:
 def global_daily(cases: DataFrame) -> DataFrame:
     """Per date: sums of new cases and new deaths over countries, and deaths per hundred cases."""
     daily = (
-        countries(cases)
-        .distinct()
+        _cases_once(countries(cases))
         .groupBy("date")
         .agg(F.sum("new_cases").alias("total_cases"), F.sum(whole_number("new_deaths")).alias("total_deaths"))
     )
@@ -111,8 +115,7 @@ def global_totals(cases: DataFrame, per_day: bool = False) -> DataFrame:
     if per_day:
         return global_daily(cases).drop("date")
     totals = (
-        countries(cases)
-        .distinct()
+        _cases_once(countries(cases))
         .agg(F.sum("new_cases").alias("total_cases"), F.sum(whole_number("new_deaths")).alias("total_deaths"))
     )
     return totals.withColumn("death_pct", _pct(F.col("total_deaths"), F.col("total_cases")))
@@ -139,7 +142,7 @@ def upsert_reports(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
 def vaccinations_joined(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Country days present in both tables, with doses read as whole numbers."""
     v = latest_reports(vaccinations).select("location", "date", whole_number("new_vaccinations").alias("new_vaccinations"))
-    c = countries(cases).distinct().select("continent", "location", "date", "population")
+    c = _cases_once(countries(cases)).select("continent", "location", "date", "population")
     return c.join(v, ["location", "date"])
 
 
@@ -196,7 +199,7 @@ def percent_vaccinated_staged(spark: SparkSession, cases: DataFrame, vaccination
 def panel(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Every distinct case row, typed, with the day's current vaccination report (if any)."""
     v = latest_reports(vaccinations).select("location", "date", whole_number("new_vaccinations").alias("new_vaccinations"))
-    c = cases.distinct()
+    c = _cases_once(cases)
     return c.join(v, ["location", "date"], "left").select(
         "location",
         "continent",

@@ -2,8 +2,10 @@
 
 Inputs: ``shop_customers``, ``shop_orders`` (and, for integrity work,
 ``shop_products``, ``shop_order_items``, ``shop_payments``). Repeated rows
-are removed first; a row is an order, and customers are joined on
-``customer_id`` so that unknown or NULL customers drop out.
+are removed first (rows with the same id are copies, so one row per id is
+kept and only the columns a query uses are read); a row is an order, and
+customers are joined on ``customer_id`` so that unknown or NULL customers
+drop out.
 
 Scale notes: per-customer figures are aggregated before joining (map-side
 partial aggregation absorbs the hot customer); global orders use the range
@@ -17,16 +19,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.dates import days_between, format_month
+from tabula.operators.cleaning import drop_copies
 from tabula.operators.numbering import global_row_number, ntile_from_position, previous_in_order
 from tabula.sources.tables import read_table
 
 
 def _orders(orders: DataFrame) -> DataFrame:
-    return orders.distinct()
+    # Orders with the same id are copies, so one row per id removes the repeats.
+    return drop_copies(orders, ["order_id"])
 
 
 def _customers(customers: DataFrame) -> DataFrame:
-    return customers.distinct().select("customer_id", "full_name")
+    # Customers with the same id are copies.
+    return drop_copies(customers, ["customer_id"]).select("customer_id", "full_name")
 
 
 def customer_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -208,7 +213,7 @@ def order_vs_month(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def serial_customers(customers: DataFrame) -> DataFrame:
     """Consecutive numbers from 1 in creation order (NULL first), ties by id."""
-    distinct_ids = customers.select("customer_id", "created_at").distinct()
+    distinct_ids = drop_copies(customers, ["customer_id"]).select("customer_id", "created_at")
     numbered = global_row_number(
         distinct_ids, [F.col("created_at").asc_nulls_first(), F.col("customer_id").asc()], name="serial"
     )
