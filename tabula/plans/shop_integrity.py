@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.operators import integrity as I
+from tabula.operators.cleaning import drop_copies
 from tabula.session import output_path, run_id
 from tabula.sources.tables import create_database, create_table, insert_rows, read_table, write_table
 
@@ -119,8 +120,8 @@ def cancelled_orders(orders: DataFrame) -> DataFrame:
 
 def cascade_delete(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Delete cancelled orders with their items; an order with any payment is blocked."""
-    orders = tables["shop_orders"].distinct()
-    items = tables["shop_order_items"].distinct()
+    orders = drop_copies(tables["shop_orders"], ["order_id"])
+    items = drop_copies(tables["shop_order_items"], ["order_item_id"])
     return I.cascade_delete(orders, items, tables["shop_payments"], cancelled_orders(orders), "order_id")
 
 
@@ -181,8 +182,10 @@ def cascade_delete_job(spark: SparkSession, root: str) -> DataFrame:
     outcome, _, _ = cascade_delete(tables)
     outcome = write_table(outcome, f"{out}/outcome")
     deleted = outcome.where(F.col("outcome") == "deleted").select("order_id")
-    write_table(tables["shop_orders"].distinct().join(deleted, "order_id", "left_anti"), f"{out}/orders")
-    write_table(tables["shop_order_items"].distinct().join(deleted, "order_id", "left_anti"), f"{out}/order_items")
+    orders = drop_copies(tables["shop_orders"], ["order_id"])
+    items = drop_copies(tables["shop_order_items"], ["order_item_id"])
+    write_table(orders.join(deleted, "order_id", "left_anti"), f"{out}/orders")
+    write_table(items.join(deleted, "order_id", "left_anti"), f"{out}/order_items")
     return outcome
 
 
@@ -319,10 +322,10 @@ def amount_mismatch(orders: DataFrame, items: DataFrame) -> DataFrame:
     distinct lines (lines with a NULL factor add nothing; an order without
     lines has a NULL total). Lines are aggregated per order before the join.
     """
-    lines = items.distinct().groupBy("order_id").agg(
+    lines = drop_copies(items, ["order_item_id"]).groupBy("order_id").agg(
         F.sum(F.col("quantity") * F.col("unit_price")).alias("items_total"), F.count(F.lit(1)).alias("item_lines")
     )
-    joined = orders.distinct().select("order_id", "total_amount").join(lines, "order_id", "left")
+    joined = drop_copies(orders, ["order_id"]).select("order_id", "total_amount").join(lines, "order_id", "left")
     return joined.where(~F.col("total_amount").eqNullSafe(F.col("items_total"))).select(
         "order_id",
         "total_amount",
@@ -339,9 +342,9 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     Status: ``unknown`` (no order total), ``unpaid`` (no successful
     payment), ``part_paid``, ``paid`` or ``over_paid``.
     """
-    ok = payments.distinct().where(F.upper(F.trim("status")) == "SUCCESS")
+    ok = drop_copies(payments, ["payment_id"]).where(F.upper(F.trim("status")) == "SUCCESS")
     paid = ok.groupBy("order_id").agg(F.sum("amount").alias("paid_amount"), F.count(F.lit(1)).alias("payments"))
-    j = orders.distinct().select("order_id", "total_amount").join(paid, "order_id", "left")
+    j = drop_copies(orders, ["order_id"]).select("order_id", "total_amount").join(paid, "order_id", "left")
     status = (
         F.when(F.col("total_amount").isNull(), "unknown")
         .when(F.col("payments").isNull(), "unpaid")
