@@ -120,8 +120,9 @@ def cancelled_orders(orders: DataFrame) -> DataFrame:
 
 def cascade_delete(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Delete cancelled orders with their items; an order with any payment is blocked."""
-    orders = drop_copies(tables["shop_orders"], ["order_id"])
-    items = drop_copies(tables["shop_order_items"], ["order_item_id"])
+    # Whole-row dedupe: surviving rows are written out, so rows that share an id but differ are kept.
+    orders = tables["shop_orders"].distinct()
+    items = tables["shop_order_items"].distinct()
     return I.cascade_delete(orders, items, tables["shop_payments"], cancelled_orders(orders), "order_id")
 
 
@@ -182,8 +183,8 @@ def cascade_delete_job(spark: SparkSession, root: str) -> DataFrame:
     outcome, _, _ = cascade_delete(tables)
     outcome = write_table(outcome, f"{out}/outcome")
     deleted = outcome.where(F.col("outcome") == "deleted").select("order_id")
-    orders = drop_copies(tables["shop_orders"], ["order_id"])
-    items = drop_copies(tables["shop_order_items"], ["order_item_id"])
+    orders = tables["shop_orders"].distinct()
+    items = tables["shop_order_items"].distinct()
     write_table(orders.join(deleted, "order_id", "left_anti"), f"{out}/orders")
     write_table(items.join(deleted, "order_id", "left_anti"), f"{out}/order_items")
     return outcome
