@@ -247,7 +247,19 @@ def correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _bin_of(value: Column, low: Column, width: Column, bins: Column) -> Column:
-    return F.least(F.floor((value - low) / width).cast("int") + 1, bins.cast("int"))
+    """Bin ``b`` with ``low + (b-1) * width <= value < low + b * width`` (last bin closed).
+
+    The quotient gives the bin up to floating-point rounding; one comparison
+    with the computed edges on each side makes the bin agree with the edges
+    that are reported.
+    """
+    guess = F.floor((value - low) / width).cast("int") + 1
+    fixed = (
+        F.when(value < low + (guess - 1) * width, guess - 1)
+        .when(value >= low + guess * width, guess + 1)
+        .otherwise(guess)
+    )
+    return F.least(F.greatest(fixed, F.lit(1)), bins.cast("int"))
 
 
 def histogram(long: DataFrame, spec: DataFrame) -> DataFrame:

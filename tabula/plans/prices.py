@@ -295,9 +295,12 @@ spec AS (SELECT column_name,
                 CAST(CASE WHEN r = 0 THEN 1 WHEN h > 0 THEN GREATEST(CEIL(r / h), 1) ELSE 1 END AS INTEGER) AS bins,
                 r FROM w),
 spec2 AS (SELECT column_name, low, bins, CASE WHEN r = 0 THEN 1.0 ELSE r / bins END AS width FROM spec),
-binned AS (SELECT c.column_name,
-                  LEAST(CAST(FLOOR((c.value - s.low) / s.width) AS INTEGER) + 1, s.bins) AS bin
-           FROM clean c JOIN spec2 s USING (column_name)),
+guess AS (SELECT c.column_name, c.value, s.low, s.width, s.bins,
+                 CAST(FLOOR((c.value - s.low) / s.width) AS INTEGER) + 1 AS g
+          FROM clean c JOIN spec2 s USING (column_name)),
+binned AS (SELECT column_name, LEAST(GREATEST(
+             CASE WHEN value < low + (g - 1) * width THEN g - 1 WHEN value >= low + g * width THEN g + 1 ELSE g END,
+             1), bins) AS bin FROM guess),
 counts AS (SELECT column_name, bin, COUNT(*) AS count FROM binned GROUP BY ALL),
 all_bins AS (SELECT column_name, low, width, UNNEST(generate_series(1, bins)) AS bin FROM spec2)
 SELECT a.column_name, CAST(a.bin AS INTEGER) AS bin, low + (a.bin - 1) * width AS lower, low + a.bin * width AS upper,

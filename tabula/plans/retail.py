@@ -270,8 +270,10 @@ WITH v AS (SELECT CAST({_REV} AS DOUBLE) AS value FROM retail_sales WHERE {_REV}
 s AS (SELECT COUNT(*) AS n, MIN(value) AS min, MAX(value) AS max, STDDEV_SAMP(value) AS std FROM v),
 spec AS (SELECT n, std, CASE WHEN max > min THEN min ELSE min - 0.5 END AS low,
                 CASE WHEN max > min THEN (max - min) / 30 ELSE 1.0 / 30 END AS width, max = min AS same FROM s),
-binned AS (SELECT CASE WHEN same THEN 1 ELSE LEAST(CAST(FLOOR((value - low) / width) AS INTEGER) + 1, 30) END AS bin
-           FROM v, spec),
+guess AS (SELECT value, low, width, same, CAST(FLOOR((value - low) / width) AS INTEGER) + 1 AS g FROM v, spec),
+binned AS (SELECT CASE WHEN same THEN 1 ELSE LEAST(GREATEST(
+             CASE WHEN value < low + (g - 1) * width THEN g - 1 WHEN value >= low + g * width THEN g + 1 ELSE g END,
+             1), 30) END AS bin FROM guess),
 counts AS (SELECT bin, COUNT(*) AS count FROM binned GROUP BY bin),
 bins AS (SELECT CAST(b AS INTEGER) AS bin, low + (b - 1) * width AS lower, low + b * width AS upper, n, std, width
          FROM spec, generate_series(1, 30) g(b)),

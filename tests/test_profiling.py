@@ -218,3 +218,15 @@ def test_scatter_thinning_is_stable(spark, data_dir):
     assert 0.4 * full < half.count() < 0.6 * full
     again = prices.scatter_points(df, fraction=0.5)
     assert sorted(map(repr, half.collect())) == sorted(map(repr, again.collect()))
+
+
+def test_histogram_bins_agree_with_reported_edges(spark):
+    # Values on and next to every edge of ten bins over [0, 1], where tenths are not exact in binary.
+    values = [i / 10 for i in range(11)] + [i / 10 - 1e-12 for i in range(1, 11)]
+    long = spark.createDataFrame([("x", v) for v in values], "column_name string, value double")
+    spec = spark.createDataFrame([("x", 0.0, 0.1, 10)], "column_name string, low double, width double, bins int")
+    rows = sorted(P.histogram(long, spec).collect())
+    for r in rows:
+        inside = [v for v in values if r.lower <= v < r.upper or (r.bin == 10 and v == 1.0)]
+        assert r["count"] == len(inside)
+    assert sum(r["count"] for r in rows) == len(values)
