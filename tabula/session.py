@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings that suit every job in this package: adaptive execution re-plans
 # joins and partition counts from runtime sizes and splits skewed join
-# partitions; UTC keeps timestamp parsing independent of the host zone.
+# partitions; UTC keeps timestamp parsing independent of the host zone; the
+# RocksDB state store keeps large streaming state (seen order ids) off the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -16,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Delete reliable checkpoint files once the checkpointed data is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
