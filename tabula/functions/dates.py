@@ -17,11 +17,13 @@ DATE_FORMAT_SHAPES = {
 # The date formats tried in order when repairing order dates.
 ORDER_DATE_FORMATS = ["yyyy-M-d", "M/d/yyyy", "yyyy/M/d", "d-M-yyyy"]
 
-TIMESTAMP_FORMAT_SHAPES = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
-    "yyyy-MM-dd'T'HH:mm:ss'Z'": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z",
-    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z",
+# Accepted timestamp texts: (whole-text shape, date pattern of the date part). A time of day, when
+# present, sits at characters 12-19 as HH:mm:ss.
+TIMESTAMP_FORMATS = {
+    "yyyy-MM-dd": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    "yyyy-MM-dd HH:mm:ss": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z", "yyyy-MM-dd"),
+    "yyyy-MM-dd'T'HH:mm:ss'Z'": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z", "yyyy-MM-dd"),
+    "M/d/yyyy": (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy"),
 }
 
 
@@ -50,16 +52,25 @@ def parse_date_formats(c: Column | str, formats: list[str] | None = None) -> Col
 def parse_timestamp_formats(c: Column | str, formats: list[str] | None = None) -> Column:
     """Text to ``timestamp_ntz`` by the first matching whole-text format, else NULL.
 
-    Parsing runs in the session time zone and is converted back in it, so
-    the result is the written wall-clock time.
+    The date part is parsed as a date and the checked time of day added as
+    an interval, so the result is the written wall-clock time whatever the
+    session time zone.
     """
     c = _col(c)
-    formats = list(TIMESTAMP_FORMAT_SHAPES) if formats is None else formats
     outs = []
-    for fmt in formats:
-        parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
-        shape = TIMESTAMP_FORMAT_SHAPES.get(fmt)
-        outs.append(F.when(c.rlike(shape), parsed) if shape else parsed)
+    for fmt in formats or list(TIMESTAMP_FORMATS):
+        shape, date_fmt = TIMESTAMP_FORMATS[fmt]
+        has_time = "HH" in fmt
+        date_text = F.substring(c, 1, 10) if has_time else c
+        day = F.try_to_date(date_text, date_fmt).cast("timestamp_ntz")
+        if has_time:
+            seconds = (
+                F.substring(c, 12, 2).cast("int") * 3600
+                + F.substring(c, 15, 2).cast("int") * 60
+                + F.substring(c, 18, 2).cast("int")
+            )
+            day = day + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+        outs.append(F.when(c.rlike(shape), day))
     return F.coalesce(*outs)
 
 
