@@ -353,15 +353,21 @@ def value_summary(long: DataFrame) -> DataFrame:
     )
 
 
-def histogram_auto(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_name, q1, median, q3`` (interpolated) per column, for reuse across statistics."""
+    return _wide_quantiles(to_long(df, cols), {"q1": 0.25, "median": 0.5, "q3": 0.75})
+
+
+def histogram_auto(df: DataFrame, cols: Sequence[str], quarts: DataFrame | None = None) -> DataFrame:
     """Histogram per column with the bin count chosen from n, range and IQR.
 
     Width ``h = min(r / (log2 n + 1), max(2 IQR n^(-1/3), r / (2 sqrt n)))``;
     ``bins = ceil(r / h)`` (at least 1); a zero range gives one unit bin
-    centred on the value.
+    centred on the value. ``quarts`` (from ``quartiles``) avoids recomputing them.
     """
     long = to_long(df, cols)
-    summary = value_summary(long).join(_wide_quantiles(long, {"q1": 0.25, "q3": 0.75}), "column_name")
+    q = quarts if quarts is not None else _wide_quantiles(long, {"q1": 0.25, "q3": 0.75})
+    summary = value_summary(long).join(q.select("column_name", "q1", "q3"), "column_name")
     r = F.col("max") - F.col("min")
     n = F.col("n").cast("double")
     h = F.least(r / (F.log2(n) + 1), F.greatest(2 * (F.col("q3") - F.col("q1")) * F.pow(n, -1.0 / 3), r / (2 * F.sqrt(n))))
@@ -395,10 +401,14 @@ def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200) -> Data
     return kernel_density(long, grid.select("column_name", "point", "x", "n", "bandwidth"))
 
 
-def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Quartiles, IQR and whiskers (furthest values within 1.5 IQR of the box) per column."""
+def box_stats(df: DataFrame, cols: Sequence[str], quarts: DataFrame | None = None) -> DataFrame:
+    """Quartiles, IQR and whiskers (furthest values within 1.5 IQR of the box) per column.
+
+    ``quarts`` (from ``quartiles``) avoids recomputing the quartiles.
+    """
     long = to_long(df, cols)
-    q = _wide_quantiles(long, {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = quarts if quarts is not None else _wide_quantiles(long, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     fenced = long.join(F.broadcast(q.select("column_name", "q1", "q3", "iqr")), "column_name")
     whiskers = fenced.groupBy("column_name").agg(
         F.min(F.when(F.col("value") >= F.col("q1") - 1.5 * F.col("iqr"), F.col("value"))).alias("lower_whisker"),

@@ -74,7 +74,8 @@ def profile(prices: DataFrame) -> DataFrame:
     nulls = _section(P.null_counts(prices), "missing", "column_name", ["missing"])
     dups = _section(P.duplicate_count(prices).withColumn("_all", F.lit("*")), "duplicates", "_all",
                     ["rows", "duplicate_rows", "rows_after"])
-    hist = P.histogram_auto(prices, MEASURES).select(
+    quarts = P.quartiles(prices, MEASURES)
+    hist = P.histogram_auto(prices, MEASURES, quarts).select(
         F.lit("histogram").alias("section"), F.col("column_name").alias("column"),
         F.inline(F.array(
             F.struct(F.format_string("bin_%d_lower", "bin").alias("statistic"), F.col("lower").alias("value")),
@@ -85,7 +86,7 @@ def profile(prices: DataFrame) -> DataFrame:
         F.lit("density").alias("section"), F.col("column_name").alias("column"),
         F.format_string("x_%d", "point").alias("statistic"), F.col("density").alias("value"),
     )
-    box = _section(P.box_stats(prices, MEASURES), "box", "column_name",
+    box = _section(P.box_stats(prices, MEASURES, quarts), "box", "column_name",
                    ["q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker"])
     corr = P.correlation(prices, MEASURES).select(
         F.lit("correlation").alias("section"), F.col("col_x").alias("column"),
