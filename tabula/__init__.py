@@ -12,4 +12,4 @@ driver. Sub-packages:
 * ``streaming`` -- Structured Streaming versions of the incremental jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -69,3 +69,23 @@ def test_vaccination_stream_applies_late_and_revised_reports(spark):
     result = vaccinations.run(spark, src, out, ck, glob="*.parquet")
     got = sorted((r.location, r.date.day, r.new_vaccinations, r.rolling_vaccinations) for r in result.collect())
     assert got == [("A", 1, 10, 10), ("A", 2, 7, 17), ("A", 3, 6, 23), ("B", 1, None, None), ("B", 2, 4, 4)]
+
+
+def test_vaccination_stream_over_drops_equals_batch(spark, data_dir):
+    from pyspark.sql import Window
+
+    from tabula.functions.text import whole_number
+    from tabula.operators.numbering import running_sum
+
+    base = tempfile.mkdtemp(prefix="stream-vacc-drops-")
+    src, out, ck = f"{base}/src", f"{base}/out", f"{base}/ck"
+    reports = spark.read.parquet(f"{data_dir}/sf0.001/epi_vaccinations.parquet")
+    ranked = reports.withColumn("_q", F.ntile(4).over(Window.orderBy("reported_at", "location", "date")))
+    for q in range(1, 5):
+        _drop(ranked.where(F.col("_q") == q).drop("_q"), src, q)
+        result = vaccinations.run(spark, src, out, ck, glob="*.parquet")
+    days = epidemic.latest_reports(reports).select(
+        "location", "date", whole_number("new_vaccinations").alias("new_vaccinations"))
+    expected = running_sum(days, "new_vaccinations", ["location"], ["date"], F.date_trunc("month", "date"),
+                           "rolling_vaccinations")
+    assert_same_rows(result.collect(), expected.select(*result.columns).collect())
