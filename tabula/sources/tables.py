@@ -74,7 +74,9 @@ def create_table(spark: SparkSession, qualified_name: str, ddl: str) -> None:
 def insert_rows(df: DataFrame, qualified_name: str, columns: list[str] | None = None) -> None:
     """Append rows to a declared table; named columns let omitted ones take their defaults."""
     spark = df.sparkSession
-    view = f"_insert_{abs(hash(qualified_name))}"
+    import uuid
+
+    view = f"_insert_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
     cols = columns or df.columns
     col_list = ", ".join(f"`{c}`" for c in cols)
