@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.operators import profiling as P
+from tabula.session import ensure_checkpoint_dir
 from tabula.sources.tables import read_table
 
 NUMERIC = ["units_sold", "unit_price", "revenue"]
@@ -75,24 +76,37 @@ def kpis(sales: DataFrame) -> DataFrame:
     )
 
 
-def _winner(totals: DataFrame, label: str) -> Column:
-    """Scalar struct ``(label, revenue)`` of the largest total; ties go to the smallest label."""
-    best = P.arg_max(totals, label, "revenue")
-    return best.select(F.struct(F.col(label).alias("label"), "revenue")).scalar()
-
-
 def insights(sales: DataFrame) -> DataFrame:
-    """One row: top region and product, mean order value, peak day and a summary sentence."""
-    region = _winner(revenue_by_region(sales), "region")
-    product = _winner(revenue_by_product(sales), "product")
-    peak = _winner(daily_revenue(sales), "date")
-    base = sales.agg(_mean(revenue()).alias("avg_order_value"))
-    out = base.select(
+    """One row: top region and product, mean order value, peak day and a summary sentence.
+
+    One scan computes the totals per region, per product, per day and
+    overall (grouping sets); the small result is materialised and the
+    winners are read from it (largest total; ties to the smallest label or
+    earliest day).
+    """
+    ensure_checkpoint_dir(sales.sparkSession)
+    rev = revenue()
+    totals = (
+        sales.withColumn("_rev", rev)
+        .groupingSets([["region"], ["product"], ["date"], []], "region", "product", "date")
+        .agg(F.grouping_id().alias("_set"), F.coalesce(F.sum("_rev"), F.lit(0)).alias("revenue"),
+             F.sum("_rev").alias("_sum"), F.count("_rev").alias("_n"))
+        .checkpoint(eager=True)
+    )
+    # grouping_id bits follow (region, product, date); a set's own column is the 0 bit.
+    by_region = totals.where((F.col("_set") == 3) & F.col("region").isNotNull())
+    by_product = totals.where((F.col("_set") == 5) & F.col("product").isNotNull())
+    by_day = totals.where(F.col("_set") == 6)
+    region = P.arg_max(by_region, "region", "revenue").select(F.struct(F.col("region").alias("label"), "revenue")).scalar()
+    product = P.arg_max(by_product, "product", "revenue").select(F.struct(F.col("product").alias("label"), "revenue")).scalar()
+    peak = P.arg_max(by_day, "date", "revenue").select(F.struct(F.col("date").alias("label"), "revenue")).scalar()
+    overall = totals.where(F.col("_set") == 7)
+    out = overall.select(
         region["label"].alias("top_region"),
         region["revenue"].alias("top_region_revenue"),
         product["label"].alias("top_product"),
         product["revenue"].alias("top_product_revenue"),
-        "avg_order_value",
+        F.try_divide(F.col("_sum").cast("double"), F.col("_n")).alias("avg_order_value"),
         peak["label"].alias("peak_date"),
         peak["revenue"].alias("peak_revenue"),
     )

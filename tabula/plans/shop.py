@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tabula.functions.dates import days_between, format_month
 from tabula.operators.cleaning import drop_copies
 from tabula.operators.numbering import global_row_number, ntile_from_position, previous_in_order
+from tabula.session import ensure_checkpoint_dir
 from tabula.sources.tables import read_table
 
 
@@ -95,8 +96,14 @@ def purchase_gaps(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def above_average_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Customers whose total spend is strictly above the mean spend of customers with orders."""
-    spend = customer_spend(customers, orders)
+    """Customers whose total spend is strictly above the mean spend of customers with orders.
+
+    The per-customer totals are materialised once (a checkpoint in the shared
+    folder), so the mean and the filter both read that small table instead of
+    recomputing it from the orders.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    spend = customer_spend(customers, orders).checkpoint(eager=True)
     stats = spend.agg(F.struct(F.sum("total_spent").alias("s"), F.count("total_spent").alias("n")).alias("t")).scalar()
     return spend.where(F.col("total_spent") * stats["n"] > stats["s"])
 

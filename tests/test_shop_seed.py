@@ -126,3 +126,21 @@ def test_approx_distinct_buyers_close_to_exact(spark):
              .agg(F.count_distinct("customer_id").alias("n")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+
+
+def test_retail_insights_on_small_table(spark):
+    import datetime as _dt
+
+    from tabula.plans import retail
+
+    # Invented sales: regions, products and the first two days all tie at 200; ties go to the smallest label.
+    rows = [(_dt.date(2023, 1, 1), "North", "Shoes", 10, 20), (_dt.date(2023, 1, 2), "South", "Pants", 10, 10),
+            (_dt.date(2023, 1, 2), "South", "Pants", 10, 10), (_dt.date(2023, 1, 3), None, None, 5, 2),
+            (_dt.date(2023, 1, 3), "East", "Shirts", None, 9)]
+    sales = spark.createDataFrame(rows, "date date, region string, product string, units_sold long, unit_price long")
+    r = retail.insights(sales).first()
+    assert (r.top_region, r.top_region_revenue) == ("North", 200)
+    assert (r.top_product, r.top_product_revenue) == ("Pants", 200)  # Pants and Shoes tie; Pants < Shoes
+    assert (r.peak_date, r.peak_revenue) == (_dt.date(2023, 1, 1), 200)
+    assert r.avg_order_value == 510 / 4
+    assert "North" in r.summary and "Pants" in r.summary
