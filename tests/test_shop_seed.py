@@ -142,5 +142,5 @@ def test_retail_insights_on_small_table(spark):
     assert (r.top_region, r.top_region_revenue) == ("North", 200)
     assert (r.top_product, r.top_product_revenue) == ("Pants", 200)  # Pants and Shoes tie; Pants < Shoes
     assert (r.peak_date, r.peak_revenue) == (_dt.date(2023, 1, 1), 200)
-    assert r.avg_order_value == 510 / 4
+    assert r.avg_order_value == (200 + 100 + 100 + 10) / 4
     assert "North" in r.summary and "Pants" in r.summary
