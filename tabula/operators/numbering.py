@@ -85,6 +85,13 @@ def ntile_from_position(position: Column | str, total: Column | str, k: int) ->
     return bucket.cast("int")
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Write ``df`` once (reliable checkpoint) so that the row branch and the bucket-summary branch
+    of a bucketed window read it instead of each recomputing its joins and shuffles."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running_sum(
     df: DataFrame,
     value: str,
@@ -100,7 +107,7 @@ def running_sum(
     as with an unframed SQL ``SUM() OVER (ORDER BY ...)``.
     """
     by = list(by)
-    b = df.withColumn("_bucket", bucket)
+    b = _materialised(df.withColumn("_bucket", bucket))
     within = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     b = b.withColumn("_local", F.sum(value).over(within))
     totals = b.groupBy(*by, "_bucket").agg(F.sum(value).alias("_bucket_total"))
@@ -128,7 +135,7 @@ def previous_in_order(
     takes the last value of the nearest earlier bucket of the same group.
     """
     by = list(by)
-    b = df.withColumn("_bucket", bucket)
+    b = _materialised(df.withColumn("_bucket", bucket))
     within = Window.partitionBy(*by, "_bucket").orderBy(*order)
     b = b.withColumn("_prev", F.lag(value).over(within)).withColumn("_first", F.row_number().over(within) == 1)
     # The last value of a bucket; when the value leads the order a plain max (hash aggregate) does.
