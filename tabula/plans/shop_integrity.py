@@ -90,11 +90,12 @@ def row_rules(table: str, required: list[str] | None = None, names: dict[str, st
 
 
 def check_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """NOT NULL, length and CHECK violations per row and column of the five tables."""
-    parts = [
-        I.check_rows(tables[t].distinct(), t, SHOP_TABLES[t][1], row_rules(t))
-        for t in SHOP_TABLES
-    ]
+    """NOT NULL, length and CHECK violations per row and column of the five tables.
+
+    Repeated rows give repeated violation rows, which the final ``distinct``
+    over the (small) violations removes; the tables themselves are not shuffled.
+    """
+    parts = [I.check_rows(tables[t], t, SHOP_TABLES[t][1], row_rules(t)) for t in SHOP_TABLES]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
