@@ -28,7 +28,7 @@ from tabula.session import output_path, run_id
 from tabula.sources.tables import read_table, write_table
 
 # Shingles in more documents than this go last in the order, at most so many of them (the most frequent).
-COMMON = 24
+COMMON = 6
 MOST_COMMON = 200_000
 # Pairs up to which the ids of their texts are sent to every task.
 MOST_BROADCAST = 500_000
@@ -173,8 +173,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     ``n_shingles`` is the number of distinct five-word shingles (fewer words
     make one; none without text), and ``component_id`` the smallest id that
-    links of similarity 0.75 or more lead to. Ids are unique; rows without one
-    are left out.
+    links of similarity 0.75 or more lead to. Rows without an id are left out;
+    a repeated id counts as one document with several texts.
     """
     spark = documents.sparkSession
     folder = output_path(spark, "near_duplicates", run_id())
@@ -219,8 +219,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     final = connected_components(links.unionByName(more)) if not more.isEmpty() else known
 
     copies = with_text.join(texts, ["content", "n_shingles", "prefix"]).select("doc_id", "member")
-    placed = copies.join(final.withColumnRenamed("node", "member"), "member", "left").select(
-        "doc_id", F.coalesce("component", "member").alias("component_id"))
+    placed = copies.join(final.withColumnRenamed("node", "member"), "member", "left").groupBy("doc_id").agg(
+        F.min(F.coalesce("component", "member")).alias("component_id"))
     return rows.select("doc_id", "n_shingles").join(placed, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
