@@ -29,10 +29,12 @@ from tabula.sources.tables import read_table, write_table
 
 # Shingles in more documents than this go last in the order, at most so many of them (the most frequent).
 COMMON = 6
-MOST_COMMON = 200_000
+MOST_COMMON = 1_000_000
 # Pairs up to which the ids of their texts are sent to every task.
 MOST_BROADCAST = 500_000
 _PIECE = 2 << 20
+# Shingles are counted by their upper bits, which makes smaller shuffles.
+_UNCOUNTED_BITS = np.uint64(24)
 
 
 def prefix_length(n: int) -> int:
@@ -54,7 +56,7 @@ def _candidates(batches):
     """Shingles that can come into a prefix, half as many again as it holds, each batch's counted."""
     for batch in pieces(batches, "text", _PIECE):
         found = [s[: prefix_length(len(s)) * 3 // 2] for s in map(shingle_set, batch.column("text").to_pylist())]
-        values, counts = np.unique(np.concatenate(found), return_counts=True)
+        values, counts = np.unique(np.concatenate(found) >> _UNCOUNTED_BITS, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(_signed(values)), pa.array(counts)], names=["shingle", "n"])
 
 
@@ -70,8 +72,8 @@ def prefix(values: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The prefix of a sorted set: rare shingles first, then common ones, each by hash."""
     length = prefix_length(len(values))
     if len(common) and len(values):
-        place = np.minimum(np.searchsorted(common, values), len(common) - 1)
-        late = common[place] == values
+        counted = values >> _UNCOUNTED_BITS
+        late = common[np.minimum(np.searchsorted(common, counted), len(common) - 1)] == counted
         values = np.concatenate([values[~late], values[late]])
     return values[:length]
 
@@ -92,7 +94,8 @@ def _postings(batches, common: np.ndarray):
         lengths = [len(f) for f in found]
         yield pa.RecordBatch.from_arrays(
             [pa.array(_signed(np.concatenate(found))), batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(sets)), lengths))),
-             pa.array(np.repeat([len(s) for s in sets], lengths).astype(np.int32))], names=["shingle", "doc_id", "n"])
+             pa.array(np.repeat([len(s) for s in sets], lengths).astype(np.int32)),
+             pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]))], names=["shingle", "doc_id", "n", "place"])
 
 
 def _shared(batches):
@@ -113,28 +116,33 @@ def _shared(batches):
         yield held
 
 
-def _alike(n: Column, m: Column) -> Column:
-    """Whether sets of these sizes can overlap enough."""
-    return 4 * F.least(n, m) >= 3 * F.greatest(n, m)
+def _alike(n: Column, place: Column, m: Column, other: Column) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` can overlap enough if their first common shingle has these places.
+
+    What comes before it in one set is not in the other, so at most the rest is common.
+    """
+    return 7 * F.least(n - place, m - other) >= 3 * (n + m)
 
 
 def _neighbours(batches):
-    """Of rows sorted by shingle and size: each with the first and with the previous one of its shingle."""
+    """Of rows sorted by shingle and place: each with the first and with the previous one of its shingle.
+
+    The first has the fewest shingles of its own, as the original of a family of copies does.
+    """
     first = last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys, ids, sizes = (batch.column(c).to_numpy() for c in ("shingle", "doc_id", "n"))
-        rows = np.column_stack([keys, ids, sizes.astype(np.int64)])
+        rows = np.column_stack([batch.column(c).to_numpy().astype(np.int64) for c in ("shingle", "doc_id", "n", "place")])
         if last is not None:
-            rows = np.vstack([first, last, rows]) if first is not None and first[0] == last[0] else np.vstack([last, last, rows])
+            rows = np.vstack([first, last, rows])
         starts = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))
         head = np.repeat(starts, np.diff(np.append(starts, len(rows))))
         first, last = rows[head[-1]], rows[-1]
         pairs = np.vstack([np.column_stack([rows[head], rows]), np.column_stack([rows[:-1], rows[1:]])])
-        pairs = pairs[(pairs[:, 0] == pairs[:, 3]) & (pairs[:, 1] != pairs[:, 4])]
-        small, large = np.minimum(pairs[:, 2], pairs[:, 5]), np.maximum(pairs[:, 2], pairs[:, 5])
-        found = np.unique(np.sort(pairs[4 * small >= 3 * large][:, [1, 4]], axis=1), axis=0)
+        rest = np.minimum(pairs[:, 2] - pairs[:, 3], pairs[:, 6] - pairs[:, 7])
+        pairs = pairs[(pairs[:, 0] == pairs[:, 4]) & (pairs[:, 1] != pairs[:, 5]) & (7 * rest >= 3 * (pairs[:, 2] + pairs[:, 6]))]
+        found = np.unique(np.sort(pairs[:, [1, 5]], axis=1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
 
@@ -190,12 +198,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     members = write_table(texts.join(groups, ["prefix", "n_shingles"]).select("leader", "member", F.col("n_shingles").alias("n")),
                           f"{folder}/members")
 
-    postings = map_arrow(documents, _postings, "shingle bigint, doc_id bigint, n int", common)
-    lists = map_arrow(postings.repartition("shingle").sortWithinPartitions("shingle"), _shared, "shingle bigint, doc_id bigint, n int")
+    postings = map_arrow(documents, _postings, "shingle bigint, doc_id bigint, n int, place int", common)
+    lists = map_arrow(postings.repartition("shingle").sortWithinPartitions("shingle"), _shared, "shingle bigint, doc_id bigint, n int, place int")
     leaders = members.where("leader = member").select(F.col("leader").alias("doc_id"))
     lists = write_table(lists.join(leaders, "doc_id", "left_semi"), f"{folder}/lists")
 
-    ordered = lists.repartition("shingle").sortWithinPartitions("shingle", "n", "doc_id")
+    ordered = lists.repartition("shingle").sortWithinPartitions("shingle", "place", "doc_id")
     near = map_arrow(ordered, _neighbours, "a bigint, b bigint")
     inside = members.where("leader <> member").select(F.col("leader").alias("a"), F.col("member").alias("b"))
     links = verified(near.unionByName(inside).distinct(), documents, f"{folder}/neighbours")
@@ -205,15 +213,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     family = members.join(known.withColumnRenamed("node", "member"), "member", "left").select(
         "leader", "member", "n", F.coalesce("component", "member").alias("family"))
     sizes = family.groupBy("family").agg(F.count("member").alias("size"))
-    spread = lists.select("shingle", F.col("doc_id").alias("leader")).join(family, "leader").join(sizes, "family")
+    spread = lists.select("shingle", F.col("doc_id").alias("leader"), "place").join(family, "leader").join(sizes, "family")
     mixed = spread.groupBy("shingle").agg(F.max(F.struct("size", "family")).alias("main"), F.min("family").alias("low"),
                                           F.max("family").alias("high")).where("low <> high")
     open_lists = write_table(
         spread.join(mixed.select("shingle", F.col("main.family").alias("main")), "shingle").select(
-            "shingle", "member", "n", "family", (F.col("family") != F.col("main")).alias("minor")), f"{folder}/open")
+            "shingle", "member", "n", "place", "family", (F.col("family") != F.col("main")).alias("minor")), f"{folder}/open")
     left, right = open_lists.where("minor").alias("l"), open_lists.alias("r")
     rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.family") != F.col("r.family"))
-                     & _alike(F.col("l.n"), F.col("r.n"))).select(
+                     & _alike(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"))).select(
         F.least("l.member", "r.member").alias("a"), F.greatest("l.member", "r.member").alias("b")).distinct()
     more = verified(rest, documents, f"{folder}/rest")
     final = connected_components(links.unionByName(more)) if not more.isEmpty() else known
