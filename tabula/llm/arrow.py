@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,20 @@ PIECE_BYTES = 8 << 20
 def map_arrow(df: DataFrame, function: Callable, schema: str, *args) -> DataFrame:
     """``df.mapInArrow`` for a module-level function taking (batches, *args).
 
-    Module-level functions are sent by name, so what they keep in their
-    module (loaded tokenizers, caches) lasts for the life of a worker.
+    The function is sent by name, so what its module keeps (loaded tokenizers,
+    caches) lasts for the life of a worker. Workers that do not have this
+    package on their path look for it where the driver found it.
     """
+    home, module, name, packed = str(Path(__file__).parents[2]), function.__module__, function.__name__, pickle.dumps(args)
+
     def run(batches):
-        return function(batches, *args)
+        import importlib
+        import pickle
+        import sys
+
+        if home not in sys.path:
+            sys.path.append(home)
+        return getattr(importlib.import_module(module), name)(batches, *pickle.loads(packed))
 
     return df.mapInArrow(run, schema)
 

@@ -29,6 +29,8 @@ TRAINING_STRINGS = 20_000
 TRAINING_LENGTH = 64
 # Mean log-likelihood ratio per character pair from which a run counts as random.
 MARGIN = 0.4
+# Weight of a character's overall frequency, in observed pairs.
+PRIOR_PAIRS = 20
 MASK = "[SECRET]"
 
 _SPAN = "struct<start:int,stop:int,kind:int>"
@@ -106,11 +108,11 @@ def train_models(documents: DataFrame, limit: int = TRAINING_STRINGS) -> list[fl
     characters = [chr(c) for c in range(_FIRST, _LAST + 1)]
 
     def chances(random: bool) -> list[float]:
-        found = []
-        for a in characters:
-            row = [counts.get((random, a + b), 0) + 0.5 for b in characters]
-            found += [math.log(n / sum(row)) for n in row]
-        return found
+        """Log chance of each second character after each first; rare pairs lean on how common the second is."""
+        seen = {a: [counts.get((random, a + b), 0) for b in characters] for a in characters}
+        alone = [sum(column) + 0.5 for column in zip(*seen.values())]
+        share = [n / sum(alone) for n in alone]
+        return [math.log((n + PRIOR_PAIRS * s) / (sum(seen[a]) + PRIOR_PAIRS)) for a in characters for n, s in zip(seen[a], share)]
 
     return [round(r - o, 4) for r, o in zip(chances(True), chances(False))]
 

@@ -43,9 +43,9 @@ def held_out(doc_id: Column) -> Column:
 def _signs_of(batches):
     for batch in pieces(batches, "text"):
         words = [{*_WORD.findall(t.lower())} for t in texts_of(batch, "text")]
-        # Near copies share their smallest hash of long words, by which they are counted once.
-        long_words = [sorted(w for w in found if len(w) > 6) for found in words]
-        family = [min((word_hash(w) for w in found), default=None) for found in long_words]
+        # Near copies mostly share the long words with the smallest hashes, by which they are counted once.
+        hashes = [sorted(word_hash(w) for w in found if len(w) > 6)[:4] for found in words]
+        family = [word_hash(str(found)) if found else None for found in hashes]
         yield pa.RecordBatch.from_arrays(
             [batch.column("toxic").cast(pa.int32()), pa.array(family, pa.int64()),
              pa.array([list({s for w in found for s in signs(w)}) for found in words], pa.list_(pa.string()))],
