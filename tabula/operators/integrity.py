@@ -90,7 +90,8 @@ def check_foreign_key(
     child: DataFrame, child_table: str, child_id: str, column: str, parent: DataFrame, parent_key: str
 ) -> DataFrame:
     """Child rows whose non-NULL ``column`` value has no parent row (NULL references pass)."""
-    keys = parent.select(F.col(parent_key).alias(column)).distinct()
+    # Left as it is read, repeated keys included: Spark can then split a frequent key over tasks.
+    keys = parent.select(F.col(parent_key).alias(column))
     dangling = child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
     return dangling.select(
         F.lit(child_table).alias("child_table"),

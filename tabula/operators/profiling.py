@@ -167,9 +167,10 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], accuracy: int = 100
     parts = []
     if good:
         targets = spark.createDataFrame(good, "column_name string, prob double, _h double, _k long, _pos long")
-        kept = {(g[0], g[1]) for g in good}
-        band_keys = spark.createDataFrame(sorted(kept), "column_name string, prob double")
-        bands = brackets.join(band_keys, ["column_name", "prob"])
+        # The collected bounds: a sketch worked out again could differ from the one that was counted by.
+        kept = [(r["column_name"], r["prob"], float(r["_lo"]), float(r["_hi"])) for r in counts
+                if r["column_name"] not in fallback_columns]
+        bands = spark.createDataFrame(kept, "column_name string, prob double, _lo double, _hi double")
         in_band = long.join(F.broadcast(bands), "column_name").where(inside).select("column_name", "prob", "value")
         numbered = global_row_number(in_band, ["column_name", "prob", "value"], name="_pos")
         picked = numbered.join(F.broadcast(targets), ["column_name", "prob", "_pos"])

@@ -40,14 +40,15 @@ def route_files(
 
     ``manifest`` has ``dir, name`` and a unique ``key``; ``existing`` has
     ``path``. Candidates are at most one per rule per file, so the work is
-    one join to the existing paths and one grouped minimum.
+    one join to the existing paths and one grouped minimum. Files without a
+    matching rule or without a folder stay where they are.
     """
     applicable = F.filter(_rule_array(rules), lambda r: F.col("name").contains(r["token"]))
-    cands = manifest.select(key, "dir", "name", F.explode_outer(applicable).alias("_r")).select(
+    cands = manifest.where(F.col("dir").isNotNull()).select(key, "dir", "name", F.explode(applicable).alias("_r")).select(
         key,
         F.col("_r.priority").alias("_priority"),
         F.col("_r.folder").alias("_folder"),
-        F.when(F.col("_r").isNotNull(), F.concat_ws("/", "dir", "_r.folder", "name")).alias("_target"),
+        F.concat_ws("/", "dir", "_r.folder", "name").alias("_target"),
     )
     taken = existing.select(F.col("path").alias("_target")).distinct().withColumn("_taken", F.lit(True))
     marked = cands.join(taken, "_target", "left")
@@ -66,7 +67,7 @@ def missing_folders(
 ) -> DataFrame:
     """Per source directory, the rule folders ``dir/folder`` with no existing path inside them."""
     folders = F.array(*[F.lit(f) for f in dict.fromkeys(f for _, f in rules)])
-    wanted = manifest.select("dir").distinct().select("dir", F.explode(folders).alias("folder"))
+    wanted = manifest.select("dir").where(F.col("dir").isNotNull()).distinct().select("dir", F.explode(folders).alias("folder"))
     wanted = wanted.withColumn("_prefix", F.concat_ws("/", "dir", "folder"))
     parts = F.split(F.col("path"), "/")
     ancestors = existing.where(F.size(parts) > 1).select(

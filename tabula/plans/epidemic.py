@@ -306,7 +306,7 @@ def panel_load_job(spark: SparkSession, root: str) -> DataFrame:
         spark,
         f"{root.rstrip('/')}/epi_cases.parquet",
         f"{root.rstrip('/')}/epi_vaccinations.parquet",
-        output_path(spark, "epidemic", "panel_load"),
+        output_path(spark, "epidemic", "panel_load", source_key(root)),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.operators.numbering import global_row_number
-from tabula.session import output_path
+from tabula.session import output_path, source_key
 from tabula.sources.tables import read_table, write_table
 
 DUPLICATE_KEYS = ["parcel_id", "property_address", "sale_price", "_sale_day", "legal_reference"]
@@ -188,7 +188,7 @@ def remove_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_job(spark: SparkSession, root: str, dedupe: bool = False) -> DataFrame:
     """Run the cleaning and write the result once as a new table, replacing any earlier one."""
-    path = output_path(spark, "housing", "property_sales_clean")
+    path = output_path(spark, "housing", "property_sales_clean", source_key(root))
     return write_table(clean(_sales(spark, root), dedupe=dedupe), path)
 
 

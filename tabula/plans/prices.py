@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabula.functions.dates import parse_timestamp_formats
 from tabula.functions.text import nan_to_null
 from tabula.operators import profiling as P
-from tabula.session import output_path
+from tabula.session import output_path, source_key
 from tabula.sources.tables import csv_scan, read_table, write_table
 
 MEASURES = ["open", "high", "low", "close", "volume", "market_cap"]
@@ -176,7 +176,7 @@ def profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_csv_job(spark: SparkSession, csv_path: str) -> DataFrame:
     """Load a price CSV folder with the declared schema into a Parquet table."""
-    return load_csv(spark, csv_path, output_path(spark, "prices", "asset_prices_from_csv"))
+    return load_csv(spark, csv_path, output_path(spark, "prices", "asset_prices_from_csv", source_key(csv_path)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabula.functions.dates import ORDER_DATE_FORMATS, parse_date_formats, parse_date_strict
 from tabula.functions.text import clean_amount, clean_country, clean_email, clean_name, is_valid_amount
-from tabula.session import output_path, run_id
+from tabula.session import output_path, run_id, source_key
 from tabula.sources.tables import create_database, create_table, insert_rows, read_table, write_table
 
 RAW_ORDERS_DDL = (
@@ -259,7 +259,7 @@ def repair_dates_job(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean the raw orders and write the typed table, replacing any earlier one."""
-    path = output_path(spark, "raw_orders", "orders_clean")
+    path = output_path(spark, "raw_orders", "orders_clean", source_key(root))
     return write_table(clean_orders(_raw(spark, root)), path)
 
 
@@ -308,7 +308,7 @@ def intake(spark: SparkSession, raw: DataFrame, database: str = "order_intake")
 
 
 def intake_job(spark: SparkSession, root: str) -> DataFrame:
-    return intake(spark, _raw(spark, root))
+    return intake(spark, _raw(spark, root), f"order_intake_{source_key(root)}")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

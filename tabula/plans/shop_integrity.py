@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabula.operators import integrity as I
 from tabula.operators.cleaning import drop_copies
-from tabula.session import output_path, run_id
+from tabula.session import output_path, run_id, source_key
 from tabula.sources.tables import create_database, create_table, insert_rows, read_table, write_table
 
 # input table -> (catalog name, primary key, declared columns)
@@ -179,7 +179,7 @@ def cascade_delete_job(spark: SparkSession, root: str) -> DataFrame:
     The survivors are derived from the written outcome, so the requested and
     blocked orders are worked out once.
     """
-    out = output_path(spark, "shop", "cascade_delete")
+    out = output_path(spark, "shop", "cascade_delete", source_key(root))
     tables = read_shop(spark, root)
     outcome, _, _ = cascade_delete(tables)
     outcome = write_table(outcome, f"{out}/outcome")
@@ -205,7 +205,8 @@ def declare_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
         insert_rows(tables[t].select(*[c.split()[0] for c in ddl.split(", ")]), qualified)
         counts.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
-    return reduce(DataFrame.unionByName, counts)
+    # Written, so that the counts outlive the next run, which drops these tables.
+    return write_table(reduce(DataFrame.unionByName, counts), output_path(spark, "shop", "declared", run_id()))
 
 
 def declare_tables_job(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +250,7 @@ def quarantined_rows(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 
 def load_validated_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_validated(spark, read_shop(spark, root, declared=True), output_path(spark, "shop", "validated"))
+    return load_validated(spark, read_shop(spark, root, declared=True), output_path(spark, "shop", "validated", source_key(root)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

@@ -47,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = _context_checkpoint_dir(spark)
     if current:
         return current.rstrip("/")
+    if not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     folder = f"{warehouse}/_shared"
     spark.conf.set("spark.checkpoint.dir", folder)

@@ -35,12 +35,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.parquet(path)
 
 
+# Text comes back as it was written: doubled quotes, line breaks and outer spaces included.
+_CSV_TEXT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV with a header. A declared schema avoids the extra inference pass.
 
     Quotes inside quoted fields are doubled (RFC 4180), as ``csv_sink`` writes them.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("quote", '"')
+    reader = spark.read.options(header=True, multiLine=True, **_CSV_TEXT)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -56,7 +60,7 @@ def csv_sink(df: DataFrame, path: str, index_name: str | None = None, order: lis
 
         numbered = global_row_number(df, order or df.columns, name=index_name)
         df = numbered.select((F.col(index_name) - 1).alias(index_name), *df.columns).orderBy(index_name)
-    df.write.mode("overwrite").option("header", True).option("escape", '"').option("quote", '"').csv(path)
+    df.write.mode("overwrite").options(header=True, **_CSV_TEXT).csv(path)
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:

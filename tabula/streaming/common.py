@@ -22,6 +22,17 @@ def read_stream(
     return reader.parquet(directory)
 
 
+def table_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name pattern to stream the table ``name`` of the folder ``root`` from.
+
+    A table of part files is a folder of its own; a single file is picked
+    from ``root`` by its name.
+    """
+    root, file = root.rstrip("/"), f"{name}.parquet"
+    single = all(path.endswith(f"/{file}") for path in spark.read.parquet(f"{root}/{file}").inputFiles())
+    return (root, file) if single else (f"{root}/{file}", None)
+
+
 def run_until_caught_up(writer) -> StreamingQuery:
     """Start a query that processes everything available now, then stops; wait for it."""
     query = writer.trigger(availableNow=True).start()

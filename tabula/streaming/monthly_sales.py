@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.functions.dates import format_month
-from tabula.streaming.common import batch_writer, read_stream, job_folders, run_until_caught_up
+from tabula.streaming.common import batch_writer, read_stream, job_folders, run_until_caught_up, table_source
 
 ORDERS_SCHEMA = (
     "order_id BIGINT, customer_id BIGINT, order_date TIMESTAMP_NTZ, status STRING, total_amount DECIMAL(10,2)"
@@ -54,7 +54,8 @@ def run(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str |
 def job(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``shop_orders.parquet`` from the folder ``root``; resumes from its checkpoint when run again."""
     out, checkpoint = job_folders(spark, "monthly_sales", f"{root.rstrip('/')}/shop_orders.parquet")
-    return run(spark, root, out, checkpoint, glob="shop_orders.parquet")
+    source, glob = table_source(spark, root, "shop_orders")
+    return run(spark, source, out, checkpoint, glob=glob)
 
 
 MONTHLY_SALES_STREAM_SQL = """

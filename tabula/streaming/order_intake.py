@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabula.plans.raw_orders import RAW_ORDERS_DDL, clean_orders
-from tabula.streaming.common import read_stream, job_folders, run_until_caught_up
+from tabula.streaming.common import read_stream, job_folders, run_until_caught_up, table_source
 
 
 def run(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str | None = None,
@@ -31,4 +31,5 @@ def run(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str |
 def job(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``raw_orders.parquet`` from the folder ``root``; resumes from its checkpoint when run again."""
     out, checkpoint = job_folders(spark, "order_intake", f"{root.rstrip('/')}/raw_orders.parquet")
-    return run(spark, root, out, checkpoint, glob="raw_orders.parquet")
+    source, glob = table_source(spark, root, "raw_orders")
+    return run(spark, source, out, checkpoint, glob=glob)

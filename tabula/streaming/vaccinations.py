@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tabula.functions.text import whole_number
 from tabula.plans.epidemic import VACCINATIONS_SCHEMA
-from tabula.streaming.common import batch_writer, job_folders, read_stream, run_until_caught_up
+from tabula.streaming.common import batch_writer, job_folders, read_stream, run_until_caught_up, table_source
 
 STATE_SCHEMA = (
     "dates array<timestamp_ntz>, reported array<timestamp_ntz>, texts array<string>, values array<bigint>"
@@ -111,7 +111,8 @@ def run(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str |
 def job(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``epi_vaccinations.parquet`` from the folder ``root``; resumes from its checkpoint when run again."""
     out, checkpoint = job_folders(spark, "vaccinations", f"{root.rstrip('/')}/epi_vaccinations.parquet")
-    return run(spark, root, out, checkpoint, glob="epi_vaccinations.parquet")
+    source, glob = table_source(spark, root, "epi_vaccinations")
+    return run(spark, source, out, checkpoint, glob=glob)
 
 ROLLING_VACCINATIONS_STREAM_SQL = """
 WITH v AS (SELECT location, date,
