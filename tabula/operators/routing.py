@@ -67,8 +67,9 @@ def missing_folders(
 ) -> DataFrame:
     """Per source directory, the rule folders ``dir/folder`` with no existing path inside them."""
     folders = F.array(*[F.lit(f) for f in dict.fromkeys(f for _, f in rules)])
-    wanted = manifest.select("dir").where(F.col("dir").isNotNull()).distinct().select("dir", F.explode(folders).alias("folder"))
-    wanted = wanted.withColumn("_prefix", F.concat_ws("/", "dir", "folder"))
+    wanted = manifest.select("dir").distinct().select("dir", F.explode(folders).alias("folder"))
+    # Nothing lies in an unknown folder, so all of its rule folders are missing.
+    wanted = wanted.withColumn("_prefix", F.concat("dir", F.lit("/"), "folder"))
     parts = F.split(F.col("path"), "/")
     ancestors = existing.where(F.size(parts) > 1).select(
         F.explode(
