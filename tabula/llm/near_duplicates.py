@@ -8,8 +8,10 @@ many documents contain last, so that common passages bring few candidates.
 Candidates are checked on whole texts in two steps. First every group is
 compared with its neighbours in each shared shingle's list, which joins up
 large families of copies in a number of checks that grows with their size, not its
-square. Then what is left between documents not yet connected is checked in
-full, so that no link between different families is lost.
+square. Then documents that still share shingles with others than their own
+family are joined once more, in the order of how many of them hold a shingle.
+What a family has in common then comes last, so two documents meet only over
+what sets them apart from it, and no link between different families is lost.
 """
 
 from __future__ import annotations
@@ -52,33 +54,40 @@ def _hash(values: np.ndarray) -> int:
     return int(_signed(np.array([np.sum((values ^ (values >> np.uint64(29))) * weights)], np.uint64))[0])
 
 
-def _candidates(batches):
-    """Shingles that can come into a prefix, half as many again as it holds, each batch's counted."""
+def _counted(batches, whole: bool):
+    """Shingles with their number of texts in each batch: all, or half as many again as a prefix holds."""
     for batch in pieces(batches, "text", _PIECE):
-        found = [s[: prefix_length(len(s)) * 3 // 2] for s in map(shingle_set, batch.column("text").to_pylist())]
+        found = [s if whole else s[: prefix_length(len(s)) * 3 // 2] for s in map(shingle_set, batch.column("text").to_pylist())]
         values, counts = np.unique(np.concatenate(found) >> _UNCOUNTED_BITS, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(_signed(values)), pa.array(counts)], names=["shingle", "n"])
 
 
-def common_shingles(documents: DataFrame) -> np.ndarray:
-    """The most frequent shingles of the corpus, at most ``MOST_COMMON``; which they are affects speed, not results."""
-    counted = map_arrow(documents.select("text"), _candidates, "shingle bigint, n bigint")
+def common_shingles(documents: DataFrame, whole: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of the corpus in ascending order, at most ``MOST_COMMON``, and their counts.
+
+    Which they are affects speed, not results. Unless ``whole``, only shingles
+    likely to come into a prefix are counted.
+    """
+    counted = map_arrow(documents.select("text"), _counted, "shingle bigint, n bigint", whole)
     common = counted.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > COMMON)
-    rows = common.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toArrow()
-    return np.sort(rows.column("shingle").to_numpy().astype(np.int64).view(np.uint64))
+    rows = common.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toArrow()
+    shingles = rows.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], rows.column("n").to_numpy().astype(np.int64)[order]
 
 
-def prefix(values: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The prefix of a sorted set: rare shingles first, then common ones, each by hash."""
+def prefix(values: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The prefix of a sorted set: rare shingles first, then common ones from the least frequent on, equals by hash."""
     length = prefix_length(len(values))
-    if len(common) and len(values):
+    shingles, counts = common
+    if len(shingles) and len(values):
         counted = values >> _UNCOUNTED_BITS
-        late = common[np.minimum(np.searchsorted(common, counted), len(common) - 1)] == counted
-        values = np.concatenate([values[~late], values[late]])
+        place = np.minimum(np.searchsorted(shingles, counted), len(shingles) - 1)
+        values = values[np.argsort(np.where(shingles[place] == counted, counts[place], 0), kind="stable")]
     return values[:length]
 
 
-def _summary(batches, common: np.ndarray):
+def _summary(batches, common: tuple[np.ndarray, np.ndarray]):
     for batch in pieces(batches, "text", _PIECE):
         sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
@@ -87,7 +96,7 @@ def _summary(batches, common: np.ndarray):
             names=["doc_id", "n_shingles", "content", "prefix"])
 
 
-def _postings(batches, common: np.ndarray):
+def _postings(batches, common: tuple[np.ndarray, np.ndarray]):
     for batch in pieces(batches, "text", _PIECE):
         sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
         found = [prefix(s, common) for s in sets]
@@ -163,19 +172,46 @@ def _verify(batches):
         yield batch.select(["a", "b"]).filter(pa.array(right, pa.bool_()))
 
 
+def texts_of_ids(documents: DataFrame, ids: DataFrame, folder: str) -> DataFrame:
+    """The texts of the documents in ``ids`` (doc_id, distinct), written to ``folder``."""
+    # Few ids can go to every task, which spares shuffling all texts; many are joined as usual.
+    ids = write_table(ids, f"{folder}_ids")
+    ids = F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids
+    return write_table(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi"), folder)
+
+
 def verified(pairs: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
     """The ``pairs`` (a, b) whose whole texts are similar enough, written under ``folder``."""
     pairs = write_table(pairs, f"{folder}/pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Few ids can go to every task, which spares shuffling all texts; many are joined as usual.
-    ids = F.broadcast(ids) if pairs.count() <= MOST_BROADCAST else ids
-    texts = write_table(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi"), f"{folder}/texts")
+    texts = texts_of_ids(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{folder}/texts")
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     checked = map_arrow(with_b.select("a", "b", "text_a", "text_b"), _verify, "a bigint, b bigint")
     return write_table(checked, f"{folder}/links")
 
 
+def shared_postings(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """(shingle, doc_id, n, place) of the prefix shingles that more than one text has in its prefix."""
+    schema = "shingle bigint, doc_id bigint, n int, place int"
+    postings = map_arrow(documents, _postings, schema, common)
+    return map_arrow(postings.repartition("shingle").sortWithinPartitions("shingle"), _shared, schema)
+
+
+def links_between(families: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
+    """Links (a, b) between ``documents`` of different ``families`` (doc_id, family)."""
+    lists = shared_postings(documents, common_shingles(documents, whole=True)).join(families, "doc_id")
+    lists = write_table(lists, f"{folder}/lists")
+    # A shingle's largest family is not compared with itself: one side of each pair is of another one.
+    sizes = lists.groupBy("shingle", "family").agg(F.count("doc_id").alias("size"))
+    main = sizes.groupBy("shingle").agg(F.max(F.struct("size", "family")).alias("main"), F.count("family").alias("families"))
+    main = main.where("families > 1").select("shingle", F.col("main.family").alias("main"))
+    left, right = lists.join(main, "shingle").where("family <> main").alias("l"), lists.alias("r")
+    pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.family") != F.col("r.family"))
+                      & _alike(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"))).select(
+        F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
+    return verified(pairs, documents, folder)
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -198,10 +234,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     members = write_table(texts.join(groups, ["prefix", "n_shingles"]).select("leader", "member", F.col("n_shingles").alias("n")),
                           f"{folder}/members")
 
-    postings = map_arrow(documents, _postings, "shingle bigint, doc_id bigint, n int, place int", common)
-    lists = map_arrow(postings.repartition("shingle").sortWithinPartitions("shingle"), _shared, "shingle bigint, doc_id bigint, n int, place int")
     leaders = members.where("leader = member").select(F.col("leader").alias("doc_id"))
-    lists = write_table(lists.join(leaders, "doc_id", "left_semi"), f"{folder}/lists")
+    lists = write_table(shared_postings(documents, common).join(leaders, "doc_id", "left_semi"), f"{folder}/lists")
 
     ordered = lists.repartition("shingle").sortWithinPartitions("shingle", "place", "doc_id")
     near = map_arrow(ordered, _neighbours, "a bigint, b bigint")
@@ -209,21 +243,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     links = verified(near.unionByName(inside).distinct(), documents, f"{folder}/neighbours")
     known = connected_components(links)
 
-    # Every shingle that still joins different families: all pairs between them, but none within one.
-    family = members.join(known.withColumnRenamed("node", "member"), "member", "left").select(
-        "leader", "member", "n", F.coalesce("component", "member").alias("family"))
-    sizes = family.groupBy("family").agg(F.count("member").alias("size"))
-    spread = lists.select("shingle", F.col("doc_id").alias("leader"), "place").join(family, "leader").join(sizes, "family")
-    mixed = spread.groupBy("shingle").agg(F.max(F.struct("size", "family")).alias("main"), F.min("family").alias("low"),
-                                          F.max("family").alias("high")).where("low <> high")
-    open_lists = write_table(
-        spread.join(mixed.select("shingle", F.col("main.family").alias("main")), "shingle").select(
-            "shingle", "member", "n", "place", "family", (F.col("family") != F.col("main")).alias("minor")), f"{folder}/open")
-    left, right = open_lists.where("minor").alias("l"), open_lists.alias("r")
-    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.family") != F.col("r.family"))
-                     & _alike(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"))).select(
-        F.least("l.member", "r.member").alias("a"), F.greatest("l.member", "r.member").alias("b")).distinct()
-    more = verified(rest, documents, f"{folder}/rest")
+    # Documents with a shingle that occurs in different families may have links that are not found yet.
+    families = members.join(known.withColumnRenamed("node", "member"), "member", "left").select(
+        "leader", F.col("member").alias("doc_id"), F.coalesce("component", "member").alias("family"))
+    spread = families.groupBy(F.col("leader").alias("doc_id")).agg(F.min("family").alias("low"), F.max("family").alias("high"))
+    mixed = lists.join(spread, "doc_id").groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
+    open_groups = lists.join(mixed, "shingle", "left_semi").select(F.col("doc_id").alias("leader")).distinct()
+    open_ids = families.join(open_groups, "leader", "left_semi").select("doc_id").distinct()
+    more = links_between(families.select("doc_id", "family").distinct(), texts_of_ids(documents, open_ids, f"{folder}/open"), f"{folder}/rest")
     final = connected_components(links.unionByName(more)) if not more.isEmpty() else known
 
     copies = with_text.join(texts, ["content", "n_shingles", "prefix"]).select("doc_id", "member")
