@@ -84,10 +84,10 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataF
     """
     segments = max(1, -(-vectors.count() // BLOCK_ROWS))
     place = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(segments))
-    packed = pack_blocks(vectors.withColumn("key", place), 2 * BLOCK_ROWS, salts=1)
+    packed = pack_blocks(vectors.withColumn("key", place), 2 * BLOCK_ROWS)
     indexed = map_arrow(packed, _index, "key bigint, ids binary, data binary, high binary, low binary", RANGE_ROWS)
     groups = max(1, -(-queries.count() // QUERY_ROWS))
-    asked = pack_blocks(queries.withColumn("key", F.pmod(F.xxhash64("vec_id"), F.lit(groups))), 2 * QUERY_ROWS, salts=1)
+    asked = pack_blocks(queries.withColumn("key", F.pmod(F.xxhash64("vec_id"), F.lit(groups))), 2 * QUERY_ROWS)
     visits = asked.select(F.col("ids").alias("query_ids"), F.col("data").alias("query_data"),
                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(segments - 1).cast("long"))).alias("key"))
     found = map_arrow(visits.join(indexed, "key"), _search, "query_id bigint, vec_id bigint, score bigint", k, RANGE_ROWS)

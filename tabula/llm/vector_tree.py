@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tabula.llm.arrow import map_arrow
 from tabula.llm.vectors import BLOCK_ROWS, QUERY_ROWS, best_per_query, block, matrix_of, pack_blocks, rows_of, usable_vectors
-from tabula.sources.tables import read_table
+from tabula.session import output_path, run_id
+from tabula.sources.tables import read_table, write_table
 
 SAMPLE_ROWS = 20_000
 SAMPLE_QUERIES = 200
@@ -176,11 +177,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     tree = fit_tree(vectors)
     if tree is None:
         return queries.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    filed = map_arrow(vectors, _file, "key bigint, vec_id bigint, vector array<double>", tree)
+    schema = "key bigint, vec_id bigint, vector array<double>"
+    filed = write_table(map_arrow(vectors, _file, schema, tree), output_path(vectors.sparkSession, "vector_tree", run_id()))
     visits = visits_for_recall(filed, queries, tree, k)
-    asked = map_arrow(queries, _visit, "key bigint, vec_id bigint, vector array<double>", tree, visits)
-    blocks = pack_blocks(asked, QUERY_ROWS, salts=1).select("key", F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
-    found = map_arrow(blocks.join(pack_blocks(filed, BLOCK_ROWS), "key"), _compare, "query_id bigint, vec_id bigint, score double", k)
+    asked = map_arrow(queries, _visit, schema, tree, visits)
+    # A large leaf, and the queries that visit it, are dealt over a task for each block; there are few leaves.
+    sizes = F.broadcast(filed.groupBy("key").agg(F.ceil(F.count("vec_id") / BLOCK_ROWS).alias("parts")))
+    blocks = pack_blocks(asked.join(sizes, "key"), QUERY_ROWS, "parts")
+    blocks = blocks.select("key", F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
+    leaves = pack_blocks(filed.join(sizes, "key"), BLOCK_ROWS, "parts")
+    found = map_arrow(blocks.join(leaves, "key"), _compare, "query_id bigint, vec_id bigint, score double", k)
     return best_per_query(found, k, largest=False)
 
 

@@ -66,14 +66,15 @@ def _pack(batches, rows: int):
         yield packed()
 
 
-def pack_blocks(vectors: DataFrame, rows: int, salts: int = 8) -> DataFrame:
+def pack_blocks(vectors: DataFrame, rows: int, parts: str | None = None) -> DataFrame:
     """``vectors`` (key, vec_id, vector) as rows (key, ids, data) of at most ``rows`` vectors each.
 
-    A key's rows are dealt over ``salts`` tasks, so that a frequent key does not fill one.
+    The column named ``parts`` says over how many tasks a key's rows are dealt,
+    so that a frequent key does not fill one.
     """
-    dealt = vectors.select("key", "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(salts)).alias("salt"))
-    runs = dealt.repartition("key", "salt").sortWithinPartitions("key").drop("salt")
-    return map_arrow(runs, _pack, "key bigint, ids binary, data binary", rows)
+    salt = F.pmod(F.xxhash64("vec_id"), F.col(parts)) if parts else F.lit(0)
+    runs = vectors.select("key", "vec_id", "vector", salt.alias("salt")).repartition("key", "salt").sortWithinPartitions("key", "salt")
+    return map_arrow(runs.drop("salt"), _pack, "key bigint, ids binary, data binary", rows)
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
