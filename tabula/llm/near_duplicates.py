@@ -8,8 +8,9 @@ many documents contain last, so that common passages bring few candidates.
 Candidates are checked on whole texts in two steps. First every group is
 compared with its neighbours in each shared shingle's list, which joins up
 large families of copies in a number of checks that grows with their size, not its
-square. Then documents that still share shingles with others than their own
-family are joined once more, in the order of how many of them hold a shingle.
+square. Then documents that still share a rare shingle with another family are
+compared, and those that share a frequent one are joined once more, in the order
+of how many of them hold a shingle.
 What a family has in common then comes last, so two documents meet only over
 what sets them apart from it, and no link between different families is lost.
 """
@@ -32,7 +33,9 @@ from tabula.sources.tables import read_table, write_table
 # Shingles in more documents than this go last in the order, at most so many of them (the most frequent).
 COMMON = 6
 MOST_COMMON = 1_000_000
-# Pairs up to which the ids of their texts are sent to every task.
+# Documents with a shingle up to which all of them are compared without a second look at their texts.
+FEW = 8
+# Documents up to which their ids are sent to every task.
 MOST_BROADCAST = 500_000
 _PIECE = 2 << 20
 # Shingles are counted by their upper bits, which makes smaller shuffles.
@@ -197,19 +200,23 @@ def shared_postings(documents: DataFrame, common: tuple[np.ndarray, np.ndarray])
     return map_arrow(postings.repartition("shingle").sortWithinPartitions("shingle"), _shared, schema)
 
 
-def links_between(families: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
-    """Links (a, b) between ``documents`` of different ``families`` (doc_id, family)."""
+def _across(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different families that share a shingle early enough in both prefixes."""
+    l, r = left.alias("l"), right.alias("r")
+    return l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.family") != F.col("r.family"))
+                  & _alike(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"))).select(
+        F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
+
+
+def pairs_between(families: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
+    """Possible links (a, b) between ``documents`` of different ``families`` (doc_id, family)."""
     lists = shared_postings(documents, common_shingles(documents, whole=True)).join(families, "doc_id")
     lists = write_table(lists, f"{folder}/lists")
     # A shingle's largest family is not compared with itself: one side of each pair is of another one.
     sizes = lists.groupBy("shingle", "family").agg(F.count("doc_id").alias("size"))
     main = sizes.groupBy("shingle").agg(F.max(F.struct("size", "family")).alias("main"), F.count("family").alias("families"))
     main = main.where("families > 1").select("shingle", F.col("main.family").alias("main"))
-    left, right = lists.join(main, "shingle").where("family <> main").alias("l"), lists.alias("r")
-    pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.family") != F.col("r.family"))
-                      & _alike(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"))).select(
-        F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
-    return verified(pairs, documents, folder)
+    return _across(lists.join(main, "shingle").where("family <> main"), lists)
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -243,14 +250,21 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     links = verified(near.unionByName(inside).distinct(), documents, f"{folder}/neighbours")
     known = connected_components(links)
 
-    # Documents with a shingle that occurs in different families may have links that are not found yet.
+    # A shingle in different families may stand for links that are not found yet. Where few documents have it,
+    # they are compared at once; those with a more frequent one are joined anew by what sets them apart.
     families = members.join(known.withColumnRenamed("node", "member"), "member", "left").select(
         "leader", F.col("member").alias("doc_id"), F.coalesce("component", "member").alias("family"))
-    spread = families.groupBy(F.col("leader").alias("doc_id")).agg(F.min("family").alias("low"), F.max("family").alias("high"))
-    mixed = lists.join(spread, "doc_id").groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
-    open_groups = lists.join(mixed, "shingle", "left_semi").select(F.col("doc_id").alias("leader")).distinct()
-    open_ids = families.join(open_groups, "leader", "left_semi").select("doc_id").distinct()
-    more = links_between(families.select("doc_id", "family").distinct(), texts_of_ids(documents, open_ids, f"{folder}/open"), f"{folder}/rest")
+    spread = families.groupBy(F.col("leader").alias("doc_id")).agg(
+        F.min("family").alias("low"), F.max("family").alias("high"), F.count("family").alias("size"))
+    mixed = lists.join(spread, "doc_id").groupBy("shingle").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size")).where("low <> high")
+    mixed = write_table(lists.join(mixed.select("shingle", "size"), "shingle").withColumnRenamed("doc_id", "leader"), f"{folder}/mixed")
+    few = mixed.where(F.col("size") <= FEW).join(families, "leader")
+    crowded = families.join(mixed.where(F.col("size") > FEW).select("leader").distinct(), "leader", "left_semi")
+    crowded_texts = texts_of_ids(documents, crowded.select("doc_id").distinct(), f"{folder}/crowded")
+    rest = _across(few, few).unionByName(
+        pairs_between(families.select("doc_id", "family").distinct(), crowded_texts, f"{folder}/crowded_shingles"))
+    more = verified(rest.distinct(), documents, f"{folder}/rest")
     final = connected_components(links.unionByName(more)) if not more.isEmpty() else known
 
     copies = with_text.join(texts, ["content", "n_shingles", "prefix"]).select("doc_id", "member")
