@@ -75,6 +75,10 @@ def _card_batches(batches):
                         self.price_depth = 1
                         self.p_depth = 0
 
+        def parse_marked_section(self, i, report=1):
+            # Like a browser, read "<![...>" as a comment, whatever word it holds.
+            return self.parse_bogus_comment(i)
+
         def handle_endtag(self, tag):
             if self.ol_done or self.ol_depth == 0:
                 return
@@ -106,9 +110,8 @@ def _card_batches(batches):
             try:
                 parser.feed(html or "")
                 parser.close()
-            except Exception:
-                # A page the parser cannot finish keeps the cards read so far.
-                pass
+            except Exception as error:
+                raise ValueError(f"page {page_id} cannot be parsed") from error
             parser._close_card()
             for i, card in enumerate(parser.cards, start=1):
                 out["page_id"].append(page_id)

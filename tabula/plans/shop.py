@@ -31,8 +31,9 @@ def _orders(orders: DataFrame) -> DataFrame:
 
 
 def _customers(customers: DataFrame) -> DataFrame:
-    # Customers with the same id are copies.
-    return drop_copies(customers, ["customer_id"]).select("customer_id", "full_name")
+    # Customers with the same id are copies. Grouping by the name as well leaves a join on the id its own
+    # shuffle, in which Spark can split a customer with very many orders.
+    return drop_copies(customers.select("customer_id", "full_name"), ["customer_id", "full_name"])
 
 
 def customer_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -206,7 +207,7 @@ def order_vs_month(customers: DataFrame, orders: DataFrame) -> DataFrame:
     monthly = o.groupBy("_month").agg(
         F.try_divide(F.sum("total_amount").cast("double"), F.count("total_amount")).alias("monthly_avg")
     )
-    j = o.join(_customers(customers), "customer_id").join(monthly, "_month")
+    j = o.join(_customers(customers), "customer_id").join(F.broadcast(monthly), "_month")  # one row for each month
     return j.select(
         "order_id",
         "customer_id",

@@ -69,3 +69,19 @@ def test_export_round_trip(spark, tmp_path):
     back = sorted(tuple(r) for r in csv_scan(spark, str(tmp_path / "export"), EXPORT_SCHEMA).collect())
     expected = sorted(products.collect(), key=lambda r: (r.page_id, r.position))
     assert back == [(i, r.title, r.price, r.star_rating) for i, r in enumerate(expected)]
+
+
+def test_unreadable_page_is_reported():
+    import pandas as pd
+    import pytest
+
+    from tabula.operators.extraction import _card_batches
+
+    pages = pd.DataFrame({"page_id": [7], "html": [5]})
+    with pytest.raises(ValueError, match="page 7"):
+        list(_card_batches([pages]))
+
+
+def test_odd_marked_section_is_a_comment(spark):
+    pages = spark.createDataFrame([(1, "<![odd[ x ]]>" + MINIMAL)], "page_id long, html string")
+    assert [r.title for r in extract_products(pages).collect()] == ["Salt & Stone"]

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabula.plans import epidemic, housing, prices, raw_orders, retail, shop, shop_integrity
+from tabula.plans import epidemic, housing, prices, raw_orders, retail, shop, shop_integrity, shop_reports
 from tabula.streaming import monthly_sales, order_intake, vaccinations
 from tests.helpers import assert_matches_sql
 
@@ -25,6 +25,10 @@ CASES = [
     (shop.largest_order_per_month_job, shop.LARGEST_ORDER_PER_MONTH_SQL, SHOP),
     (shop.order_vs_month_job, shop.ORDER_VS_MONTH_SQL, SHOP),
     (shop.serial_customers_job, shop.SERIAL_CUSTOMERS_SQL, SHOP),
+    (shop_reports.cohort_retention_job, shop_reports.COHORT_RETENTION_SQL, SHOP),
+    (shop_reports.customer_segments_job, shop_reports.CUSTOMER_SEGMENTS_SQL, SHOP),
+    (shop_reports.product_performance_job, shop_reports.PRODUCT_PERFORMANCE_SQL, SHOP),
+    (shop_reports.sales_cube_job, shop_reports.SALES_CUBE_SQL, SHOP),
     (monthly_sales.job, monthly_sales.MONTHLY_SALES_STREAM_SQL, SHOP),
     (shop_integrity.check_unique_job, shop_integrity.CHECK_UNIQUE_SQL, SHOP),
     (shop_integrity.check_rows_job, shop_integrity.CHECK_ROWS_SQL, SHOP),
