@@ -4,8 +4,8 @@ Input ``property_sales`` (one row per sale, ``unique_id`` unique). Each
 step returns a new DataFrame; ``clean`` chains them in the required order
 (fill before split and before dedupe) and writes the result once.
 
-Scale notes: the address fill is a per-parcel ``min`` joined back (no
-self-join); duplicate removal is a grouped ``min`` of a struct; the
+Scale notes: the address fill joins a per-parcel ``min`` to the sales that
+lack an address (no self-join); duplicate removal is a grouped ``min`` of a struct; the
 numbering of repeated sales uses ``global_row_number`` over only the rows
 of repeated groups, so one huge group never lands in one task.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabula.operators.cleaning import update_from
 from tabula.operators.numbering import global_row_number
 from tabula.session import output_path, source_key
 from tabula.sources.tables import read_table, write_table
@@ -48,14 +49,14 @@ def address_candidates(sales: DataFrame) -> DataFrame:
 
 
 def fill_address(sales: DataFrame) -> DataFrame:
-    """A NULL address takes the smallest address of another sale of the same parcel."""
-    donors = (
-        sales.where(F.col("parcel_id").isNotNull() & F.col("property_address").isNotNull())
-        .groupBy("parcel_id")
-        .agg(F.min("property_address").alias("_donor"))
-    )
-    joined = sales.join(donors, "parcel_id", "left")
-    return joined.withColumn("property_address", F.coalesce("property_address", "_donor")).select(*sales.columns)
+    """A NULL address takes the smallest address of another sale of the same parcel.
+
+    Only sales that have a parcel and lack an address are joined; all others pass unshuffled.
+    """
+    has_parcel, has_address = F.col("parcel_id").isNotNull(), F.col("property_address").isNotNull()
+    filled = update_from(sales.where(has_parcel & ~has_address), sales.where(has_parcel & has_address), ["parcel_id"],
+                         {"property_address": "property_address"})
+    return sales.where(~has_parcel | has_address).unionByName(filled)
 
 
 def split_property_address(sales: DataFrame, column: str = "property_address", trim: bool = False) -> DataFrame:
