@@ -18,7 +18,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+# What each byte adds to its word's hash; white space adds nothing.
+_IN_WORD = ~np.isin(np.arange(256), [32, *range(9, 14)])
+_BYTE = np.where(_IN_WORD, _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)), np.uint64(0))
 _POWER = np.array([pow(_BASE, i, 1 << 64) for i in range(_LONGEST)], np.uint64)
 
 
@@ -33,14 +35,18 @@ def word_hashes(raw: bytes) -> np.ndarray:
             if cut > start:
                 stop = cut
         text = np.frombuffer(raw, np.uint8, stop - start, start)
-        place = np.flatnonzero((text != 32) & ((text < 9) | (text > 13)))
         start = stop
-        if not len(place):
+        in_word = _IN_WORD.take(text)
+        first = np.flatnonzero(in_word & ~np.concatenate([[False], in_word[:-1]]))
+        if not len(first):
             continue
-        first = np.concatenate([[0], np.flatnonzero(np.diff(place) > 1) + 1])
-        within = np.arange(len(place)) - np.repeat(first, np.diff(np.append(first, len(place))))
-        power = _POWER[within % _LONGEST] + (within // _LONGEST).astype(np.uint64)
-        found.append(np.add.reduceat(_BYTE[text[place]] * power, first))
+        lengths = np.diff(first, append=len(text))
+        within = np.arange(first[0], len(text)) - np.repeat(first, lengths)
+        if lengths.max() <= _LONGEST:
+            power = _POWER.take(within)
+        else:
+            power = _POWER[within % _LONGEST] + (within // _LONGEST).astype(np.uint64)
+        found.append(np.add.reduceat(_BYTE.take(text[first[0]:]) * power, first - first[0]))
     return _mix(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
@@ -53,4 +59,6 @@ def shingle_set(text: str | None) -> np.ndarray:
     total = np.full(count, min(len(words), WORDS), np.uint64)
     for i in range(min(len(words), WORDS)):
         total = total * np.uint64(_BASE) + words[i:i + count]
-    return np.unique(_mix(total))
+    total = _mix(total)
+    total.sort()
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
