@@ -11,6 +11,7 @@ runs inside Spark's own expressions.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,17 @@ HEX = r"[0-9a-f]{24,}"
 KINDS = ["assign", "access", "hex", "random"]
 SHORTEST_VALUE = 6
 # Runs that the models judge, and those they learn ordinary text from.
-RUN = r"[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z0-9+/_=-]{12,}"
+RUN_CHARACTER = r"[A-Za-z0-9+/_=-]"
+RUN = RUN_CHARACTER + "{20,}"
+IDENTIFIER = RUN_CHARACTER + "{12,}"
 TRAINING_STRINGS = 20_000
 TRAINING_LENGTH = 64
 # Mean log-likelihood ratio per character pair from which a run counts as random.
 MARGIN = 0.4
 # Weight of a character's overall frequency, in observed pairs.
 PRIOR_PAIRS = 20
+# Part of the random model that expects every character alike: known secrets are mostly hexadecimal, others are not.
+UNIFORM_SHARE = 0.5
 MASK = "[SECRET]"
 
 _SPAN = "struct<start:int,stop:int,kind:int>"
@@ -112,7 +116,11 @@ def train_models(documents: DataFrame, limit: int = TRAINING_STRINGS) -> list[fl
         seen = {a: [counts.get((random, a + b), 0) for b in characters] for a in characters}
         alone = [sum(column) + 0.5 for column in zip(*seen.values())]
         share = [n / sum(alone) for n in alone]
-        return [math.log((n + PRIOR_PAIRS * s) / (sum(seen[a]) + PRIOR_PAIRS)) for a in characters for n, s in zip(seen[a], share)]
+        learned = [(n + PRIOR_PAIRS * s) / (sum(seen[a]) + PRIOR_PAIRS) for a in characters for n, s in zip(seen[a], share)]
+        if random:
+            even = [bool(re.fullmatch(RUN_CHARACTER, b)) for b in characters]
+            learned = [(1 - UNIFORM_SHARE) * p + UNIFORM_SHARE * e / sum(even) for p, e in zip(learned, even * len(characters))]
+        return [math.log(p) for p in learned]
 
     return [round(r - o, 4) for r, o in zip(chances(True), chances(False))]
 

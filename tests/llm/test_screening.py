@@ -35,6 +35,18 @@ def test_random_strings_stand_out_from_identifiers(spark):
     assert rate("random") > 0.95 and rate("plain") < 0.02
 
 
+def test_random_strings_of_all_letters_are_found_after_many_hexadecimal_secrets(spark):
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    words = ["configuration", "manager", "repository", "connection", "handler", "transaction", "listener"]
+    name = lambda: "_".join(rng.choices(words, k=3))
+    rows = [(i, f"{name()} {rng.getrandbits(160):040x} {name()}") for i in range(20_000)]
+    ratios = secret_scan.train_models(spark.createDataFrame(rows, "doc_id long, text string"))
+    fresh = spark.createDataFrame([(i, "".join(rng.choices(letters, k=40)), name()) for i in range(200)], "i long, random string, plain string")
+    rate = lambda c: fresh.select(F.avg((secret_scan.randomness(F.col(c), ratios) > secret_scan.MARGIN).cast("int"))).first()[0]
+    assert rate("random") > 0.95 and rate("plain") < 0.02
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     words = [f"{a}{b}{c}" for a in ("mor", "lan", "tiv", "sep") for b in ("ado", "eni", "ulo") for c in ("ra", "ne", "sti", "qu")]
