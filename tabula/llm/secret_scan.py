@@ -27,6 +27,10 @@ SHORTEST_VALUE = 6
 RUN_CHARACTER = r"[A-Za-z0-9+/_=-]"
 RUN = RUN_CHARACTER + "{20,}"
 IDENTIFIER = RUN_CHARACTER + "{12,}"
+# A random stretch beside names starts with a letter or digit, and ends with one or with padding.
+STRETCH = r"[A-Za-z0-9][A-Za-z0-9+/_=-]{18,}(?:=|(?<![+/_=-]))"
+# Summed log-likelihood ratio below which a part between separators is a name.
+NAME = -3.0
 TRAINING_STRINGS = 20_000
 TRAINING_LENGTH = 64
 # Mean log-likelihood ratio per character pair from which a run counts as random.
@@ -46,8 +50,14 @@ def _none() -> Column:
     return F.array().cast(f"array<{_SPAN}>")
 
 
-def _spans(text: Column, pattern: str, kind: str, wanted) -> Column:
-    """Where the matches of ``pattern`` that pass ``wanted`` lie, in code points."""
+def _whole(kind: str, wanted):
+    """For ``_spans``: all of each match that passes ``wanted``."""
+    return lambda value: F.when(wanted(value), F.array(F.struct(
+        F.lit(0).alias("start"), F.length(value).alias("stop"), F.lit(KINDS.index(kind)).alias("kind")))).otherwise(_none())
+
+
+def _spans(text: Column, pattern: str, within) -> Column:
+    """The spans that ``within`` finds in the matches of ``pattern``, by their places in ``text`` in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # The texts between the matches give the places, which the regular-expression functions do not.
     steps = F.zip_with(found, F.split(text, pattern), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
@@ -56,15 +66,15 @@ def _spans(text: Column, pattern: str, kind: str, wanted) -> Column:
         F.struct(F.lit(0).alias("at"), _none().alias("spans")),
         lambda done, s: F.struct(
             (done["at"] + F.length(s["gap"]) + F.length(s["value"])).alias("at"),
-            F.when(wanted(s["value"]), F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + F.length(s["gap"])).alias("start"),
-                (done["at"] + F.length(s["gap"]) + F.length(s["value"])).alias("stop"),
-                F.lit(KINDS.index(kind)).alias("kind"),
-            )))).otherwise(done["spans"]).alias("spans"),
+            F.concat(done["spans"], F.transform(within(s["value"]), lambda w: F.struct(
+                (done["at"] + F.length(s["gap"]) + w["start"]).alias("start"),
+                (done["at"] + F.length(s["gap"]) + w["stop"]).alias("stop"),
+                w["kind"].alias("kind"),
+            ))).alias("spans"),
         ),
         lambda done: done["spans"],
     )
-    return F.when(F.exists(found, wanted), places).otherwise(_none())
+    return F.when(F.exists(found, lambda value: F.size(within(value)) > 0), places).otherwise(_none())
 
 
 def base_spans(text: Column) -> Column:
@@ -72,9 +82,9 @@ def base_spans(text: Column) -> Column:
     long_enough = lambda value: F.length(F.regexp_extract(value, ASSIGN, 2)) >= SHORTEST_VALUE
     anything = lambda value: F.length(value) > 0
     return F.array_sort(F.concat(
-        F.array_sort(_spans(text, ASSIGN, "assign", long_enough)),
-        _spans(text, ACCESS, "access", anything),
-        _spans(text, HEX, "hex", anything),
+        F.array_sort(_spans(text, ASSIGN, _whole("assign", long_enough))),
+        _spans(text, ACCESS, _whole("access", anything)),
+        _spans(text, HEX, _whole("hex", anything)),
     ), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"]))
 
 
@@ -125,30 +135,66 @@ def train_models(documents: DataFrame, limit: int = TRAINING_STRINGS) -> list[fl
     return [round(r - o, 4) for r, o in zip(chances(True), chances(False))]
 
 
-def randomness(value: Column, ratios: list[float]) -> Column:
-    """Mean log-likelihood ratio over the character pairs of ``value``."""
+def _evidence(value: Column, ratios: list[float]) -> Column:
+    """Summed log-likelihood ratio over the character pairs of ``value``."""
     table = F.split(F.lit(" ".join(map(str, ratios))), " ").cast("array<double>")
     codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) - _FIRST)
     pairs = F.zip_with(codes, F.slice(codes, F.lit(2), F.length(value)), lambda a, b: a * _WIDTH + b + 1)
-    total = F.aggregate(pairs, F.lit(0.0), lambda done, i: done + F.coalesce(F.try_element_at(table, i.cast("int")), F.lit(0.0)))
-    return total / F.greatest(F.length(value) - 1, F.lit(1))
+    return F.aggregate(pairs, F.lit(0.0), lambda done, i: done + F.coalesce(F.try_element_at(table, i.cast("int")), F.lit(0.0)))
+
+
+def randomness(value: Column, ratios: list[float]) -> Column:
+    """Mean log-likelihood ratio over the character pairs of ``value``."""
+    return _evidence(value, ratios) / F.greatest(F.length(value) - 1, F.lit(1))
+
+
+def _random_within(ratios: list[float]):
+    """For ``_spans``: the random stretches of a run without the names around them, or all of it if only the whole is random."""
+    judged = _whole("random", lambda value: randomness(value, ratios) > MARGIN)
+
+    def within(run: Column) -> Column:
+        parts = F.split(run, r"(?<=[+/_=-])|(?=[+/_=-])")
+        unnamed = F.array_join(F.transform(parts, lambda p: F.when(
+            _evidence(p, ratios) < NAME, F.repeat(F.lit(" "), F.length(p))).otherwise(p)), "")
+        # One-element arrays keep what is used twice from being worked out twice.
+        stretches = F.flatten(F.transform(F.array(unnamed), lambda u: _spans(u, STRETCH, judged)))
+        return F.flatten(F.transform(F.array(stretches), lambda s: F.when(F.size(s) > 0, s).otherwise(judged(run))))
+
+    return within
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with blanks in place of ``spans``, which are in order of their start; all else keeps its place."""
+    blanked = F.aggregate(
+        spans,
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
+        lambda done, s: F.struct(
+            F.greatest(done["at"], s["stop"]).alias("at"),
+            F.concat(done["parts"], F.array(
+                F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))),
+                F.repeat(F.lit(" "), F.greatest(s["stop"] - F.greatest(done["at"], s["start"]), F.lit(0))),
+            )).alias("parts"),
+        ),
+        lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))),
+    )
+    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
 
 
 def scan_secrets(documents: DataFrame, ratios: list[float] | None) -> DataFrame:
     """``documents`` with ``secrets``: an array of (start, stop, kind) by start, ends exclusive, kind an index of ``KINDS``.
 
-    A NULL or empty text has none. A random run that meets a known secret is
-    not reported again. A column named ``secrets`` is replaced.
+    A NULL or empty text has none. Random strings are looked for in what the
+    known secrets leave uncovered. A column named ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     scanned = documents.withColumn("secrets", base_spans(text))
     if ratios is None:
         return scanned
     known = F.col("secrets")
-    added = F.filter(_spans(text, RUN, "random", lambda value: randomness(value, ratios) > MARGIN),
-                     lambda s: ~F.exists(known, lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"])))
+    rest = F.flatten(F.transform(F.array(_without(text, known)), lambda r: _spans(r, RUN, _random_within(ratios))))
     by_start = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])
-    return scanned.withColumn("secrets", F.array_sort(F.concat(known, added), by_start))
+    return scanned.withColumn("secrets", F.array_sort(F.concat(known, rest), by_start))
 
 
 def mask_secrets(scanned: DataFrame) -> DataFrame:

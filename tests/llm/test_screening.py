@@ -47,6 +47,24 @@ def test_random_strings_of_all_letters_are_found_after_many_hexadecimal_secrets(
     assert rate("random") > 0.95 and rate("plain") < 0.02
 
 
+def test_random_strings_are_found_beside_names_and_known_secrets(spark):
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    words = ["configuration", "manager", "repository", "connection", "client", "credentials", "listener"]
+    name = lambda: "_".join(rng.choices(words, k=3))
+    rows = [(i, f"{name()} {rng.getrandbits(160):040x} {name()}={name()}/{name()}") for i in range(1000)]
+    ratios = secret_scan.train_models(spark.createDataFrame(rows, "doc_id long, text string"))
+    keys = ["".join(rng.choices(letters, k=40)) for _ in range(100)]
+    access = "AKIA" + "B2" * 8
+    texts = [(f"é client_credentials={k} x", f"{access}/{k}", f"{name()}/{k[:20]}/{k[20:]}/{name()}", f"{k}/{name()}/{k}") for k in keys]
+    flat = spark.createDataFrame([(i * 4 + j, t) for i, row in enumerate(texts) for j, t in enumerate(row)], "doc_id long, text string")
+    masked = [r["text"] for r in secret_scan.mask_secrets(secret_scan.scan_secrets(flat, ratios)).orderBy("doc_id").collect()]
+    assert np.mean([m == "é client_credentials=[SECRET] x" for m in masked[::4]]) > 0.95
+    assert np.mean([m == "[SECRET]/[SECRET]" for m in masked[1::4]]) > 0.95
+    assert np.mean([k[:20] not in m and k[20:] not in m and m.count("[SECRET]") == 1 for m, k in zip(masked[2::4], keys)]) > 0.95
+    assert np.mean([k not in m and m.count("[SECRET]") == 2 for m, k in zip(masked[3::4], keys)]) > 0.95
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     words = [f"{a}{b}{c}" for a in ("mor", "lan", "tiv", "sep") for b in ("ado", "eni", "ulo") for c in ("ra", "ne", "sti", "qu")]
