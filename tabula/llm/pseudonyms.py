@@ -13,6 +13,7 @@ import datetime
 import hashlib
 import re
 import secrets
+from collections.abc import Iterator
 from functools import lru_cache
 from math import isqrt
 
@@ -27,6 +28,8 @@ ROUNDS = 8
 KEY_SETTING = "spark.tabula.pseudonym.key"
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
+SHORTEST_IBAN = 15
+
 # One alternative per kind; digits are not part of longer numbers or words.
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9](?:[A-Za-z0-9._%+-]{0,62}[A-Za-z0-9_%+-])?(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}))"
@@ -37,6 +40,8 @@ PATTERN = re.compile(
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w))"
 )
+# What a card number beside other numbers looks like: chance satisfies one check digit in ten, so short groups do not count.
+_CARD_GROUPS = re.compile(r"\d{4,}(?:[ -]\d{4,})*")
 _HINT = re.compile(r"\d{2}|@|\d\.\d")
 
 
@@ -176,19 +181,40 @@ def _pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return _REPLACE[kind](value, key)
 
 
+def _shorter(kind: str, value: str) -> Iterator[tuple[int, int]]:
+    """Where a valid value may lie in ``value``, which took in its neighbours: first starts first, then longest."""
+    if kind == "iban":
+        ends = [m.start() for m in re.finditer(" ", value)]
+        yield from ((0, stop) for stop in reversed(ends) if len(value[:stop].replace(" ", "")) >= SHORTEST_IBAN)
+    elif kind == "card":
+        marks = [m.start() for m in re.finditer("[ -]", value)]
+        for start in [0, *(m + 1 for m in marks)]:
+            for stop in [len(value), *reversed(marks)]:
+                if len(_digits(value[start:stop])) >= 13 and _CARD_GROUPS.fullmatch(value, start, stop):
+                    yield start, stop
+
+
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     """The text with every valid value replaced, and how many there were."""
     if not _HINT.search(text):
         return text, 0
-    count = 0
-
-    def replace(match: re.Match) -> str:
-        nonlocal count
-        new = _pseudonym(match.lastgroup, match[0], key)
-        count += new is not None
-        return match[0] if new is None else new
-
-    return PATTERN.sub(replace, text), count
+    parts, count, at = [], 0, 0
+    while match := PATTERN.search(text, at):
+        kind, value = match.lastgroup, match[0]
+        start, stop, new = 0, len(value), _pseudonym(kind, value, key)
+        if new is None:
+            for start, stop in _shorter(kind, value):
+                new = _pseudonym(kind, value[start:stop], key)
+                if new is not None:
+                    break
+            else:
+                # Another value may start after the first blank.
+                start = stop = value.find(" ") + 1 or len(value)
+        before, found = pseudonymised(value[:start], key) if new is not None and start else (value[:start], 0)
+        parts += [text[at:match.start()], before, new or ""]
+        count += found + (new is not None)
+        at = match.start() + stop
+    return "".join(parts) + text[at:], count
 
 
 def _pseudonymise(batches, column: str, key: bytes):

@@ -106,3 +106,16 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.pseudonymised("again 1980-02-29", KEY)[0][6:] == re.search(r"\d{4}-\d\d-\d\d", new)[0]
     for clean in ("version 1.2.3.4567", "4111 1111 1111 1112", "2023-13-01", "999.1.1.1", "000-12-3456", ""):
         assert pseudonyms.pseudonymised(clean, KEY) == (clean, 0)
+
+
+def test_values_beside_other_numbers_and_words_are_replaced():
+    card, account = "4111 1111 1111 1111", "BE68539007547034"
+    new_card, new_account = (pseudonyms.pseudonymised(v, KEY)[0] for v in (card, account))
+    assert new_card != card and new_account != account
+    for shape in ("{} 12/26", "{} 123", "{} 12/26 123", "123 {}", "12345 {}", "12-{}", "no. 7 {} 9"):
+        assert pseudonyms.pseudonymised(shape.format(card), KEY) == (shape.format(new_card), 1), shape
+    for shape in ("{} EUR", "{} PAYMENT", "AB13 {} EUR", "{} EUR 12"):
+        assert pseudonyms.pseudonymised(shape.format(account), KEY) == (shape.format(new_account), 1), shape
+    assert pseudonyms.pseudonymised(f"{account} {card} 123", KEY) == (f"{new_account} {new_card} 123", 2)
+    assert pseudonyms.pseudonymised("4111 1111 1111 1112 123", KEY) == ("4111 1111 1111 1112 123", 0)
+    assert pseudonyms.pseudonymised("12345 1980-02-29", KEY)[1] == 1
