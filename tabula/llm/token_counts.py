@@ -18,6 +18,8 @@ from tabula.session import output_path, run_id, source_key
 from tabula.sources.tables import read_table
 
 KEYS = ["source", "lang", "tokenizer"]
+# For estimates before the exact count is known.
+BYTES_A_TOKEN = 4
 
 
 def signed_changes(changes: DataFrame) -> DataFrame:
@@ -68,16 +70,22 @@ def totals(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def token_totals_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Count every document's tokens, load the counts, then take documents without tokens out again."""
+    """Documents and tokens per key over every document, also those without tokens.
+
+    Estimates from the length are loaded first, then one batch brings them to
+    the exact counts: estimates are revised, and a document without tokens is
+    deleted and entered anew with a count of 0.
+    """
     version = "byte_bpe_50k"
     model = tokenizer_from_file(f"{tokenizer_folder(folder)}/{version}.json")
     base = output_path(spark, "token_counts", run_id())
-    documents = read_table(spark, root, "documents")
-    counts = encode_column(documents, model, keep=["doc_id", "source", "lang"]).drop("ids").withColumn("tokenizer", F.lit(version))
+    estimate = F.coalesce(F.ceil(F.octet_length("text") / BYTES_A_TOKEN), F.lit(0)).cast("long")
+    documents = read_table(spark, root, "documents").withColumn("old_tokens", estimate)
+    counts = encode_column(documents, model, keep=["doc_id", "source", "lang", "old_tokens"]).drop("ids").withColumn("tokenizer", F.lit(version))
     counts.write.parquet(f"{base}/counts")
     counts = spark.read.parquet(f"{base}/counts")
-    none = F.lit(None).cast("long")
-    apply_batch(counts.withColumns({"op": F.lit("insert"), "old_tokens": none}), f"{base}/ledger", "load")
-    empty = counts.where("n_tokens = 0").withColumns({"op": F.lit("delete"), "old_tokens": F.col("n_tokens")})
-    apply_batch(empty, f"{base}/ledger", "without-tokens")
+    load = counts.withColumns({"op": F.lit("insert"), "n_tokens": F.col("old_tokens")})
+    apply_batch(load, f"{base}/ledger", "estimates")
+    ops = F.when(F.col("n_tokens") > 0, F.array(F.lit("revise"))).otherwise(F.array(F.lit("delete"), F.lit("insert")))
+    apply_batch(counts.withColumn("op", F.explode(ops)), f"{base}/ledger", "exact")
     return totals(spark, f"{base}/ledger")

@@ -106,6 +106,14 @@ def test_token_totals_follow_changes_once(spark, tmp_path):
     assert got == {"a": (1, 9), None: (1, 0)}
 
 
+def test_token_totals_keep_documents_without_tokens(spark, folder, tmp_path):
+    rows = [(0, "two words", "en", "a"), (1, "", "en", "a"), (2, None, "en", "a"), (3, None, "fr", "b"), (4, "", "fr", "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["source"]: (r["documents"], r["tokens"]) for r in token_counts.token_totals_job(spark, str(tmp_path), folder).collect()}
+    exact = len(Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode("two words", add_special_tokens=False).ids)
+    assert got == {"a": (3, exact), "b": (2, 0)}
+
+
 def test_empty_tables(spark, documents, folder):
     model = tokenizing.tokenizer_from_file(f"{folder}/byte_bpe_50k.json")
     none = documents.limit(0)
