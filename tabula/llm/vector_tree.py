@@ -80,14 +80,18 @@ class Tree:
             waiting += [(child, who[at == c]) for c, child in enumerate(children) if (at == c).any()]
         return found
 
-    def walk(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves, always opening the nearest waiting node."""
+    def walk(self, query: np.ndarray, visits: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``visits`` leaves, always opening the nearest waiting node.
+
+        More follow until they hold ``least`` vectors, by the ``sizes`` of the leaves.
+        """
         distance = ((self.table - query) ** 2).sum(axis=1).tolist()
-        queue, found = [(distance[0], 0)], []
-        while queue and len(found) < visits:
+        queue, found, held = [(distance[0], 0)], [], 0
+        while queue and (len(found) < visits or held < least):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 found.append(int(self.leaf[node]))
+                held += (sizes or {}).get(found[-1], 0)
             for child in self.children[node]:
                 heapq.heappush(queue, (distance[child], child))
         return found
@@ -100,10 +104,10 @@ def _file(batches, tree: Tree):
             yield pa.RecordBatch.from_arrays([pa.array(leaves), *batch.columns], names=["key", *batch.schema.names])
 
 
-def _visit(batches, tree: Tree, visits: int):
+def _visit(batches, tree: Tree, visits: int, sizes: dict[int, int], least: int):
     for batch in batches:
         if batch.num_rows:
-            walks = [tree.walk(q, visits) for q in matrix_of(batch.column("vector"))]
+            walks = [tree.walk(q, visits, sizes, least) for q in matrix_of(batch.column("vector"))]
             rows = batch.take(pa.array(np.repeat(np.arange(len(walks)), [len(w) for w in walks])))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(walks)), *rows.columns], names=["key", *batch.schema.names])
 
@@ -180,7 +184,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     schema = "key bigint, vec_id bigint, vector array<double>"
     filed = write_table(map_arrow(vectors, _file, schema, tree), output_path(vectors.sparkSession, "vector_tree", run_id()))
     visits = visits_for_recall(filed, queries, tree, k)
-    asked = map_arrow(queries, _visit, schema, tree, visits)
+    held = {r["key"]: r["count"] for r in filed.groupBy("key").count().collect()}
+    # One more than k, as a query may meet itself.
+    asked = map_arrow(queries, _visit, schema, tree, visits, held, k + 1)
     # A large leaf, and the queries that visit it, are dealt over a task for each block; there are few leaves.
     sizes = F.broadcast(filed.groupBy("key").agg(F.ceil(F.count("vec_id") / BLOCK_ROWS).alias("parts")))
     blocks = pack_blocks(asked.join(sizes, "key"), QUERY_ROWS, "parts")

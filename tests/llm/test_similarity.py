@@ -93,6 +93,16 @@ def test_tree_search_recall(spark):
     assert hits / len(found) >= 0.9
 
 
+def test_tree_walk_goes_on_until_its_leaves_hold_enough():
+    rows = np.random.default_rng(8).normal(size=(400, 4))
+    tree = vector_tree.Tree(rows, leaf_size=5)
+    leaves, counts = np.unique(tree.file(rows), return_counts=True)
+    sizes = dict(zip(leaves.tolist(), counts.tolist()))
+    for query in rows[:50]:
+        assert sum(sizes[leaf] for leaf in tree.walk(query, 1, sizes, 11)) >= 11
+    assert len(tree.walk(rows[0], 1)) == 1 and len(tree.walk(rows[0], 1, sizes, 401)) == tree.leaves
+
+
 def test_empty_inputs(spark):
     none = vectors.usable_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"))
     assert vector_tree.nearest_neighbours(none, none, 3).isEmpty()
