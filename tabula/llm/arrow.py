@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame
 
 PIECE_BYTES = 8 << 20
 
+# What frees the memory that modules keep between tasks; called when a worker turns to another module's function.
+KEPT: list[Callable[[], None]] = []
+_last_module: str | None = None
+
 
 def map_arrow(df: DataFrame, function: Callable, schema: str, *args) -> DataFrame:
     """``df.mapInArrow`` for a module-level function taking (batches, *args).
 
     The function is sent by name, so what its module keeps (loaded tokenizers,
-    caches) lasts for the life of a worker. Workers that do not have this
+    caches) lasts until the worker turns to another module. Workers that do not have this
     package on their path look for it where the driver found it.
     """
     home, module, name, packed = str(Path(__file__).parents[2]), function.__module__, function.__name__, pickle.dumps(args)
@@ -30,11 +34,21 @@ def map_arrow(df: DataFrame, function: Callable, schema: str, *args) -> DataFram
 
         if home not in sys.path:
             sys.path.append(home)
+        importlib.import_module("tabula.llm.arrow").turn_to(module)
         return getattr(importlib.import_module(module), name)(batches, *pickle.loads(packed))
 
     return df.mapInArrow(run, schema)
 
 
+def turn_to(module: str) -> None:
+    """Free what earlier functions of other modules kept in this worker."""
+    global _last_module
+    if _last_module not in (None, module):
+        for free in KEPT:
+            free()
+    _last_module = module
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the values of ``column`` in one piece take about ``limit`` bytes.
 

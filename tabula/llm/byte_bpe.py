@@ -9,6 +9,7 @@ split over tokens.
 from __future__ import annotations
 
 import codecs
+import json
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.arrow import map_arrow, pieces, texts_of, with_columns
+from tabula.llm.arrow import KEPT, map_arrow, pieces, texts_of, with_columns
 from tabula.llm.tokenizing import byte_characters, encoder, read_ranks, tokenizer_folder, tokenizer_from_ranks
 from tabula.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def token_texts(token_bytes: list[bytes]) -> list[str]:
     return [decoder.decode(token, final=i == last) for i, token in enumerate(token_bytes)]
 
 
-def _encode(batches, model: str, text: str, offsets: bool, keep: list[str]):
+def _encode(batches, model: str, text: str, offsets: bool, decoded: bool, keep: list[str]):
     for batch in pieces(batches, text):
         texts = texts_of(batch, text)
         ids = encoder(model).encode(texts)
@@ -50,6 +51,8 @@ def _encode(batches, model: str, text: str, offsets: bool, keep: list[str]):
                 [character_starts(t, [table[i] for i in np.frombuffer(x, "<u4").tolist()]) for t, x in zip(texts, ids)],
                 pa.list_(pa.int32()),
             )
+        if decoded:
+            new["decoded"] = pa.array(decode_ids(ids, byte_table(model)), pa.binary())
         yield with_columns(batch, keep, **new)
 
 
@@ -57,7 +60,8 @@ def _encode(batches, model: str, text: str, offsets: bool, keep: list[str]):
 def byte_table(model: str) -> list[bytes]:
     """Each id's bytes, from the vocabulary's characters back through the byte table."""
     byte_of = {character: value for value, character in enumerate(byte_characters())}
-    vocabulary = encoder(model).tokenizer.get_vocab()
+    parts = json.loads(model)
+    vocabulary = parts["model"]["vocab"] | {t["content"]: t["id"] for t in parts["added_tokens"]}
     table = [b""] * (max(vocabulary.values(), default=-1) + 1)
     for token, i in vocabulary.items():
         known = all(c in byte_of for c in token)
@@ -65,11 +69,17 @@ def byte_table(model: str) -> list[bytes]:
     return table
 
 
+KEPT.append(byte_table.cache_clear)
+
+
+def decode_ids(encoded: list[bytes | None], table: list[bytes]) -> list[bytes]:
+    """The bytes that each text's ids stand for."""
+    return [b"".join(map(table.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in encoded]
+
+
 def _decode(batches, model: str, keep: list[str]):
-    table = byte_table(model)
     for batch in pieces(batches, "ids"):
-        decoded = [b"".join([table[i] for i in np.frombuffer(x or b"", "<u4").tolist()]) for x in batch.column("ids").to_pylist()]
-        yield with_columns(batch, keep, decoded=pa.array(decoded, pa.binary()))
+        yield with_columns(batch, keep, decoded=pa.array(decode_ids(batch.column("ids").to_pylist(), byte_table(model)), pa.binary()))
 
 
 def _kept(df: DataFrame, keep: list[str]) -> str:
@@ -77,15 +87,17 @@ def _kept(df: DataFrame, keep: list[str]) -> str:
 
 
 def encode_column(df: DataFrame, model: str, text: str = "text", keep: list[str] | None = None,
-                  offsets: bool = False) -> DataFrame:
+                  offsets: bool = False, decoded: bool = False) -> DataFrame:
     """``keep`` columns plus ``n_tokens`` and ``ids`` of each row's text, and ``starts`` with ``offsets``.
 
+    With ``decoded`` the bytes that the ids stand for are added in the same step, to check the way back.
+
     A NULL or empty text has no tokens. ``model`` is a tokenizers-library
     model as JSON. Columns not in ``keep`` are dropped.
     """
     keep = ["doc_id"] if keep is None else keep
-    schema = _kept(df, keep) + "n_tokens bigint, ids binary" + (", starts array<int>" if offsets else "")
-    return map_arrow(df.select(*dict.fromkeys([*keep, text])), _encode, schema, model, text, offsets, keep)
+    schema = _kept(df, keep) + "n_tokens bigint, ids binary" + (", starts array<int>" if offsets else "") + (", decoded binary" if decoded else "")
+    return map_arrow(df.select(*dict.fromkeys([*keep, text])), _encode, schema, model, text, offsets, decoded, keep)
 
 
 def decode_column(df: DataFrame, model: str, keep: list[str] | None = None) -> DataFrame:
@@ -97,8 +109,7 @@ def decode_column(df: DataFrame, model: str, keep: list[str] | None = None) -> D
 def encoded_documents_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
     model = tokenizer_from_ranks(read_ranks(f"{tokenizer_folder(folder)}/byte_bpe_50k.tiktoken"))
-    decoded = decode_column(encode_column(read_table(spark, root, "documents"), model), model)
-    return decoded.select(
+    return encode_column(read_table(spark, root, "documents"), model, decoded=True).select(
         "doc_id", "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

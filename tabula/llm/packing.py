@@ -1,15 +1,17 @@
 """Harmonic packing of documents into fixed-length training sequences.
 
-Piece lengths fall into reciprocal-capacity classes 1, 1/2, 1/4, ... of a
-sequence, and a class's sequences always hold the same number of pieces: one of
-1024 tokens, two of 512, four of 256 and so on. Documents are cut so that every
-piece fills its class exactly, which leaves nothing to pad. Each worker fills
-its own sequences, so packing needs no shuffle and no shared state.
+What a document needs beyond whole sequences falls into a reciprocal-capacity
+class: more than a half of a sequence, more than a third, a quarter and so on. A
+class's sequences always start with the same number of documents: one, two, three
+and so on. The room that is left takes shorter documents whole, and then slices
+of a few others, so that most documents stay in one piece and little is padded.
+Each worker fills its own sequences, so packing needs no shuffle and no shared state.
 """
 
 from __future__ import annotations
 
 import struct
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,18 +28,22 @@ _SCHEMA = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
            "sequence_id bigint, offset bigint, ids binary")
 
 
-def cut_lengths(n: int, capacity: int = CAPACITY) -> list[int]:
-    """The piece lengths for ``n`` tokens: whole sequences, then one piece per class that the rest needs."""
-    rest = n % capacity
-    return [capacity] * (n // capacity) + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
+# Sequences that wait for documents to fill their room, and the room that is rather padded than filled.
+MOST_WAITING = 256
+PADDED_SHARE = 1 / 128
 
 
 class Packer:
-    """Fills sequences class by class; ``sequence_id`` counts up from ``first``."""
+    """Fills sequences class by class; ``sequence_id`` counts up from ``first``.
+
+    A piece is (doc_id, start, length, doc_tokens, ids).
+    """
 
     def __init__(self, first: int = 0, capacity: int = CAPACITY):
-        self.next, self.capacity = first, capacity
+        self.next, self.capacity, self.padded = first, capacity, int(capacity * PADDED_SHARE)
         self.open: dict[int, list[tuple]] = {}
+        self.waiting: list[tuple[int, int, list[tuple]]] = []  # room, a number to tell them apart, pieces
+        self.count = 0
 
     def _close(self, members: list[tuple]) -> Iterator[tuple]:
         offset = 0
@@ -46,25 +52,82 @@ class Packer:
             offset += length
         self.next += 1
 
+    def _keep(self, members: list[tuple], room: int) -> Iterator[tuple]:
+        """Close a sequence, or let it wait for what fits its room."""
+        if room <= self.padded:
+            yield from self._close(members)
+        else:
+            self.count += 1
+            insort(self.waiting, (room, self.count, members))
+
+    def _fit(self, piece: tuple) -> Iterator[tuple] | None:
+        """Put a piece into the waiting sequence that it fills best; None if it fits nowhere."""
+        at = bisect_left(self.waiting, (piece[2],))
+        if at == len(self.waiting):
+            return None
+        room, _, members = self.waiting.pop(at)
+        return self._keep([*members, piece], room - piece[2])
+
+    def _pour(self, piece: tuple) -> Iterator[tuple]:
+        """Cut a piece over the waiting sequences, those with most room first, or start a sequence with it."""
+        doc_id, start, length, total, ids = piece
+        while length and self.waiting:
+            room, _, members = self.waiting.pop()
+            take = min(room, length)
+            yield from self._keep([*members, (doc_id, start, take, total, ids[:4 * take])], room - take)
+            start, length, ids = start + take, length - take, ids[4 * take:]
+        if length:
+            yield from self._keep([(doc_id, start, length, total, ids)], self.capacity - length)
+
     def add(self, doc_id: int | None, ids: bytes) -> Iterator[tuple]:
-        """Cut one document and give the pieces of every sequence that it completes."""
+        """Place one document and give the pieces of every sequence that it completes."""
         total, start = len(ids) // 4, 0
-        for length in cut_lengths(total, self.capacity):
-            members = self.open.setdefault(length, [])
-            members.append((doc_id, start, length, total, ids[4 * start:4 * (start + length)]))
-            start += length
-            if length * len(members) == self.capacity:
-                yield from self._close(members)
-                self.open[length] = []
+        while total - start >= self.capacity:
+            yield from self._close([(doc_id, start, self.capacity, total, ids[4 * start:4 * (start + self.capacity)])])
+            start += self.capacity
+        length = total - start
+        if not length:
+            return
+        piece = (doc_id, start, length, total, ids[4 * start:])
+        placed = self._fit(piece)
+        if placed is not None:
+            yield from placed
+        elif len(self.waiting) >= MOST_WAITING:
+            yield from self._pour(piece)
+        else:
+            fixed = self.capacity // length
+            members = self.open.setdefault(fixed, [])
+            members.append(piece)
+            if len(members) == fixed:
+                del self.open[fixed]
+                yield from self._keep(members, self.capacity - sum(m[2] for m in members))
 
     def finish(self) -> Iterator[tuple]:
-        """Give the pieces still waiting, in sequences whose length is a power of two."""
-        for members in self.open.values():
-            while members:
-                take = 1 << (len(members).bit_length() - 1)
-                yield from self._close(members[:take])
-                members = members[take:]
+        """Give all that still waits: the emptiest sequences fill the others, and what is left ends at powers of two."""
+        left = sorted((piece for members in self.open.values() for piece in members), key=lambda p: -p[2])
         self.open = {}
+        for piece in left:
+            placed = self._fit(piece)
+            yield from self._keep([piece], self.capacity - piece[2]) if placed is None else placed
+        while len(self.waiting) > 1:
+            _, _, members = self.waiting.pop()
+            for piece in members:
+                placed = self._fit(piece)
+                yield from self._pour(piece) if placed is None else placed
+        rest = self.waiting.pop()[2] if self.waiting else []
+        part = sum(piece[2] for piece in rest)
+        while part:
+            room = 1 << (part.bit_length() - 1)
+            part -= room
+            members = []
+            while room:
+                doc_id, start, length, total, ids = rest.pop(0)
+                take = min(room, length)
+                members.append((doc_id, start, take, total, ids[:4 * take]))
+                if take < length:
+                    rest.insert(0, (doc_id, start + take, length - take, total, ids[4 * take:]))
+                room -= take
+            yield from self._close(members)
 
 
 def _rows(found: list[tuple]) -> pa.RecordBatch:
@@ -89,7 +152,8 @@ def _pack(batches, model: str, end_id: int, capacity: int):
 def pack_documents(documents: DataFrame, model: str, end_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of each document, placed in a sequence of at most ``capacity`` tokens.
 
-    ``capacity`` is a power of two. Every document ends with ``end_id``, so a
+    ``capacity`` is a power of two. Sequences are full, short of it by less than a hundredth, or, the
+    last few of a task, as long as a power of two. Every document ends with ``end_id``, so a
     NULL or empty text is one piece of one token. Repeated rows are packed as
     often as they occur. ``sequence_id`` is unique, not dense.
     """

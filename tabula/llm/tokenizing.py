@@ -1,9 +1,9 @@
 """Encoding texts with public tokenizers, fast enough for whole corpora.
 
 Byte-pair encoding never merges across the start of a word, so a text is cut
-at its spaces and each distinct word goes through the tokenizers library only
-once per worker; equal words then cost a dictionary lookup. Texts with runs of
-white space, where a space can belong to either side, are encoded whole.
+at its spaces and line ends, and each distinct word goes through the tokenizers
+library only once per worker; equal words then cost a dictionary lookup. Texts
+with runs of white space, where a space can belong to either side, are encoded whole.
 """
 
 from __future__ import annotations
@@ -11,15 +11,21 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+from tabula.llm.arrow import KEPT
+
 # How the rank files' vocabulary splits a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 64 << 20
 _ENTRY_BYTES = 150
+# Stands for the space before a word that begins a line.
+_LINE_START = "\0\n"
+_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 _AMBIGUOUS_SPACE = re.compile(r"\s (?:\s|$)")
 
 
@@ -87,6 +93,27 @@ class Encoder:
         # A mark that always becomes one token of its own: a line end, or a zero byte where white space is dropped.
         marks = [(mark, self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ("\n", " \0")]
         self.mark, self.mark_id = next(((mark, ids[0]) for mark, ids in marks if len(ids) == 1), (None, None))
+        # Where letters stay together and marks apart, single words can go straight to the merges.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(" abC, é\nab") if self.tokenizer.pre_tokenizer else []
+        self.direct = self.tokenizer.normalizer is None and [t for t, _ in split] == ["ĠabC", ",", "ĠÃ©", "Ċ", "ab"]
+        self.merge = self.tokenizer.model.tokenize
+        self.shown = dict(enumerate(byte_characters()))
+        self.stops = {mark: self._merged(mark) for mark in ".,;:!?\n"} if self.direct else {}
+
+    def _merged(self, text: str) -> bytes:
+        """The ids of a text that is not cut before merging."""
+        return array("I", [t.id for t in self.merge(text.encode().decode("latin-1").translate(self.shown))]).tobytes()
+
+    def _word(self, word: str) -> bytes | None:
+        """The ids of a plain word of Latin letters with at most one mark behind it; None for all others."""
+        before, start = (self.stops["\n"], "") if word.startswith(_LINE_START) else (b"", " ")
+        letters = word[2:] if before else word
+        after = self.stops.get(letters[-1:], b"")
+        if after:
+            letters = letters[:-1]
+        if letters.isalpha() and max(letters) < "\u0250":
+            return before + self._merged(start + letters) + after
+        return None
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, straight from the library."""
@@ -98,9 +125,14 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of words that follow a space, many words to a call with marks between them."""
+        found = {}
+        if self.direct:
+            found = {word: ids for word in words if (ids := self._word(word)) is not None}
+            words = [word for word in words if word not in found]
         plain = [w for w in words if w.split() == [w] and "\0" not in w] if self.mark else []
         odd = list({*words}.difference(plain))
-        found = dict(zip(odd, self.encode_whole([" " + word for word in odd]), strict=True))
+        whole = [word[1:] if self.direct and word.startswith(_LINE_START) else " " + word for word in odd]
+        found.update(zip(odd, self.encode_whole(whole), strict=True))
         for start in range(0, len(plain), 8192):
             some = plain[start:start + 8192]
             joined = " " + f"{self.mark} ".join(some)
@@ -111,13 +143,20 @@ class Encoder:
             found.update((word, raw[i:j]) for word, i, j in zip(some, starts, stops, strict=True))
         return found
 
+    def _cut(self, text: str) -> list[str]:
+        if _AMBIGUOUS_SPACE.search(text) or (self.direct and "\0" in text):
+            return [text]
+        if self.direct and "\n" in text:
+            text = _LINE_END.sub(" " + _LINE_START, text)
+        return text.split(" ")
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, equal to ``encode_whole``, with each distinct word encoded once.
 
         Words met first stay known until they take ``CACHE_BYTES``; later ones
         are known for the call only.
         """
-        cut = [[text] if _AMBIGUOUS_SPACE.search(text) else text.split(" ") for text in texts]
+        cut = [*map(self._cut, texts)]
         heads = self.encode_whole([words[0] for words in cut])
         known = self.known
         new = self._encode_words(list(set().union(*(words[1:] for words in cut)) - known.keys()))
@@ -135,3 +174,6 @@ class Encoder:
 def encoder(model: str) -> Encoder:
     """The worker's encoder for a model, kept between batches and tasks."""
     return Encoder(model)
+
+
+KEPT.append(encoder.cache_clear)
