@@ -13,6 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table grouped by ``on``, so that a key with very many rows can still be split.
+
+    Spark splits a skewed join only where both sides are shuffled for it. A
+    grouped table already lies by its key and would be joined as it lies;
+    passing the keys through an expression gives it a shuffle of its own.
+    """
+    return rows.join(totals.withColumns({key: F.element_at(F.array(key), 1) for key in on}), list(on), how)
+
+
 def update_where(df: DataFrame, assignments: Mapping[str, Column], cond: Column | None = None) -> DataFrame:
     """Set columns to new values on all rows or on rows where ``cond`` is true; types are kept."""
     types = dict(df.dtypes)
@@ -33,7 +43,7 @@ def update_from(
     value. ``only_nulls`` fills missing values only.
     """
     reduced = source.groupBy(*on).agg(*[F.min(src).alias(f"_new_{dst}") for dst, src in assignments.items()])
-    joined = df.join(reduced, list(on), "left")
+    joined = join_totals(df, reduced, on, "left")
     types = dict(df.dtypes)
     updates = {}
     for dst in assignments:

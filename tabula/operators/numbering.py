@@ -71,6 +71,23 @@ def global_row_number(
     return out.drop("_part", "_local", "_offset")
 
 
+def running_total(df: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows up to and with each one in ``order`` (a total order).
+
+    As in ``global_row_number``, each range of rows is added up by itself and
+    moved on by the sums of the ranges before it.
+    """
+    order_cols = _cols(order)
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.sum(amount).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn(name, F.sum(amount).over(within)).join(F.broadcast(offsets), "_part")
+    return summed.withColumn(name, F.col(name) + F.col("_offset")).drop("_part", "_offset")
+
+
 def ntile_from_position(position: Column | str, total: Column | str, k: int) -> Column:
     """Bucket 1..k of a 1-based position among ``total`` rows, as ``ntile(k)`` assigns it.
 

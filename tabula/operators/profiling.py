@@ -1,10 +1,9 @@
 """Profiling statistics computed for many columns in one pass each.
 
 Columns are unpivoted into a long ``(column_name, value)`` table so one
-aggregate handles every column. Exact quantiles are found by numbering the
-sorted values with ``global_row_number`` (a range shuffle) and picking the
-needed order statistics with a join to a small table of target ranks, so
-no column's values are ever held by one task. Histograms and kernel
+aggregate handles every column. Exact quantiles are found by counting equal
+values, adding the counts up in order (a range shuffle) and picking the needed
+order statistics, so neither a column nor a frequent value fills one task. Histograms and kernel
 densities join each value to a small table derived from per-column
 statistics; the densities first collapse repeated values.
 """
@@ -18,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tabula.operators.numbering import global_row_number
+from tabula.operators.cleaning import join_totals
+from tabula.operators.numbering import running_total
 
 _SQRT_2PI = math.sqrt(2 * math.pi)
 
@@ -78,27 +78,38 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
+def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` for each group, as ``*by, n`` and one column per name in ``probs``.
+
+    Values are interpolated linearly at position ``p * (n - 1)``. Equal values
+    are counted first, and the counts are added up over ranges of values, so
+    neither a frequent value nor a large group fills one task. Missing values,
+    and rows with a NULL in ``by``, are left out.
+    """
+    present = df.select(*by, F.col(value).cast("double").alias("_value")).where(F.col("_value").isNotNull() & ~F.isnan("_value"))
+    counts = present.groupBy(*by, "_value").agg(F.count(F.lit(1)).alias("_count"))
+    placed = running_total(counts, [*by, "_value"], "_count", "_end")
+    groups = placed.groupBy(*by).agg(F.sum("_count").alias("n"), F.min(F.col("_end") - F.col("_count")).alias("_before"))
+    ranked = join_totals(placed, groups, by)
+
+    def at(rank: Column) -> Column:
+        end = F.col("_end") - F.col("_before")
+        return F.max(F.when((rank >= end - F.col("_count")) & (rank < end), F.col("_value")))
+
+    found, wanted = [F.first("n").alias("n")], []
+    for name, p in probs.items():
+        place = F.lit(float(p)) * (F.col("n") - 1)
+        found += [at(F.floor(place)).alias(f"_low_{name}"), at(F.ceil(place)).alias(f"_high_{name}")]
+        low, high = F.col(f"_low_{name}"), F.col(f"_high_{name}")
+        wanted.append((low + (place - F.floor(place)) * (high - low)).alias(name))
+    return ranked.groupBy(*by).agg(*found).select(*by, "n", *wanted)
+
+
 def _quantiles_by_sort(long: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles by numbering every value in (column, value) order."""
-    numbered = global_row_number(long.select("column_name", "value"), ["column_name", "value"], name="_pos")
-    sizes = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    targets = sizes.select(
-        "column_name",
-        "_start",
-        "_n",
-        F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"),
-    ).withColumn("_h", F.col("prob") * (F.col("_n") - 1))
-    ranks = targets.select(
-        "column_name",
-        "prob",
-        "_h",
-        "_start",
-        F.explode(F.array_distinct(F.array(F.floor("_h"), F.ceil("_h")))).alias("_k"),
-    ).withColumn("_pos", F.col("_start") + F.col("_k") + 1)
-    picked = numbered.join(F.broadcast(ranks), ["column_name", "_pos"])
-    return _interpolate(picked.select("column_name", "prob", "_h", "_k", "value"))
+    """Exact quantiles over the counts of all values."""
+    names = {f"q{i}": p for i, p in enumerate(probs)}
+    pairs = [F.struct(F.lit(float(p)).alias("prob"), F.col(name).alias("value")) for name, p in names.items()]
+    return group_quantiles(long, ["column_name"], "value", names).select("column_name", F.inline(F.array(*pairs)))
 
 
 def _interpolate(picked: DataFrame) -> DataFrame:
@@ -118,10 +129,10 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], accuracy: int = 100
     ``long`` holds ``column_name, value`` with no missing values. A sketch
     (``percentile_approx``, rank error at most ``n / accuracy``) brackets each
     needed order statistic by two values; one pass counts the values below
-    and inside each bracket, and only the values inside are numbered to
-    read the exact order statistics. The per-column, per-quantile counts
+    and inside each bracket, and only the values inside are counted and put in
+    order to read the exact order statistics. The per-column, per-quantile counts
     (a few rows) are checked on the driver; a bracket that misses its rank
-    falls back to numbering the whole column, so the result is always exact.
+    falls back to ordering the whole column, so the result is always exact.
     """
     spark = long.sparkSession
     probs = [float(p) for p in probs]
@@ -171,9 +182,11 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], accuracy: int = 100
         kept = [(r["column_name"], r["prob"], float(r["_lo"]), float(r["_hi"])) for r in counts
                 if r["column_name"] not in fallback_columns]
         bands = spark.createDataFrame(kept, "column_name string, prob double, _lo double, _hi double")
-        in_band = long.join(F.broadcast(bands), "column_name").where(inside).select("column_name", "prob", "value")
-        numbered = global_row_number(in_band, ["column_name", "prob", "value"], name="_pos")
-        picked = numbered.join(F.broadcast(targets), ["column_name", "prob", "_pos"])
+        in_band = long.join(F.broadcast(bands), "column_name").where(inside).groupBy("column_name", "prob", "value").agg(
+            F.count(F.lit(1)).alias("_count"))
+        placed = running_total(in_band, ["column_name", "prob", "value"], "_count", "_end")
+        covered = (F.col("_pos") <= F.col("_end")) & (F.col("_pos") > F.col("_end") - F.col("_count"))
+        picked = placed.join(F.broadcast(targets), ["column_name", "prob"]).where(covered)
         parts.append(_interpolate(picked.select("column_name", "prob", "_h", "_k", "value")))
     if fallback_columns:
         rest = long.where(F.col("column_name").isin(sorted(fallback_columns)))

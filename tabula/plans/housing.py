@@ -12,11 +12,12 @@ of repeated groups, so one huge group never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.operators.cleaning import update_from
 from tabula.operators.numbering import global_row_number
+from tabula.operators.profiling import group_quantiles
 from tabula.session import output_path, source_key
 from tabula.sources.tables import read_table, write_table
 
@@ -144,6 +145,21 @@ def clean(sales: DataFrame, dedupe: bool = False) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
+def city_prices(sales: DataFrame) -> DataFrame:
+    """Median price per city and year of the cleaned, deduplicated sales, with the change from the year before.
+
+    The year before is the closest earlier one with sales in the city.
+    """
+    sold = clean(sales, dedupe=True).select(
+        F.trim("property_city").alias("city"), F.year("sale_date_converted").alias("year"), "sale_price"
+    ).where("city <> '' AND sale_price IS NOT NULL")
+    medians = group_quantiles(sold, ["city", "year"], "sale_price", {"median_price": 0.5})
+    before = F.lag("median_price").over(Window.partitionBy("city").orderBy("year"))  # one row for each year
+    return medians.select(
+        "city", "year", F.col("n").alias("sales"), "median_price",
+        (F.try_divide(F.col("median_price") - before, before) * 100).alias("change_pct"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -179,6 +195,10 @@ def normalize_vacant_job(spark: SparkSession, root: str) -> DataFrame:
     return normalize_vacant(_sales(spark, root)).select("unique_id", "sold_as_vacant")
 
 
+def city_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    return city_prices(_sales(spark, root))
+
+
 def find_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     return find_duplicates(_sales(spark, root))
 

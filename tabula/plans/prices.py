@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tabula.functions.dates import parse_timestamp_formats
 from tabula.functions.text import nan_to_null
 from tabula.operators import profiling as P
-from tabula.session import output_path, source_key
+from tabula.operators.cleaning import join_totals
+from tabula.operators.numbering import previous_in_order, running_sum
+from tabula.session import ensure_checkpoint_dir, output_path, source_key
 from tabula.sources.tables import csv_scan, read_table, write_table
 
 MEASURES = ["open", "high", "low", "close", "volume", "market_cap"]
@@ -53,6 +55,53 @@ def trend(prices: DataFrame) -> DataFrame:
     )
 
 
+def market_answers(prices: DataFrame) -> DataFrame:
+    """Per symbol: how the close moved from first to last, its trend per day, and whether volume moves with it.
+
+    One pass over the daily means; a symbol of any length is added up in parts.
+    """
+    day_part = F.hour("date") * 3600 + F.minute("date") * 60 + F.second("date")
+    days = F.unix_date(F.col("date").cast("date")) + day_part / 86400
+    both = F.col("close").isNotNull() & F.col("volume").isNotNull()
+    closed = F.when(F.col("close").isNotNull(), F.col("date"))
+    pair_close, pair_volume = F.when(both, F.col("close")), F.when(both, F.col("volume"))
+    found = trend(prices).groupBy("symbol").agg(
+        F.min(closed).alias("first_date"), F.max(closed).alias("last_date"),
+        F.min_by("close", closed).alias("first_close"), F.max_by("close", closed).alias("last_close"),
+        F.regr_slope("close", days).alias("slope"), F.try_divide(
+            F.regr_sxy("close", "volume"), F.sqrt(F.regr_sxx("close", "volume") * F.regr_syy("close", "volume"))).alias("corr"),
+        ((F.min(pair_close) < F.max(pair_close)) & (F.min(pair_volume) < F.max(pair_volume))).alias("varies"),
+    ).where(F.col("first_date").isNotNull())
+    return found.select(
+        "symbol", "first_date", "last_date", "first_close", "last_close",
+        (F.try_divide(F.col("last_close") - F.col("first_close"), F.col("first_close")) * 100).alias("change_pct"),
+        F.when(F.col("first_date") < F.col("last_date"), F.col("slope")).alias("trend_per_day"),
+        F.when(F.col("varies"), F.col("corr")).alias("volume_corr"),
+    )
+
+
+def unusual_volume_periods(prices: DataFrame) -> DataFrame:
+    """Runs of days on which a symbol's volume lay beyond its box-plot whiskers, all high or all low.
+
+    Missing days do not end a run, a normal day does. The days of a symbol
+    are compared within years, and runs that cross a year's end are joined.
+    """
+    ensure_checkpoint_dir(prices.sparkSession)
+    days = trend(prices).where(F.col("volume").isNotNull()).select("symbol", "date", "volume").checkpoint(eager=True)
+    quarters = P.group_quantiles(days, ["symbol"], "volume", {"q1": 0.25, "q3": 0.75})
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    kind = F.when(F.col("volume") > F.col("q3") + reach, "high").when(F.col("volume") < F.col("q1") - reach, "low").otherwise("normal")
+    rows = join_totals(days, quarters, ["symbol"]).select("symbol", "date", "volume", kind.alias("kind"))
+    year = F.year("date")
+    rows = previous_in_order(rows, "kind", ["symbol"], ["date"], year, "before")
+    rows = rows.withColumn("starts", F.when(F.col("kind").eqNullSafe(F.col("before")), 0).otherwise(1))
+    runs = running_sum(rows, "starts", ["symbol"], ["date"], year, "run").where("kind <> 'normal'")
+    return runs.groupBy("symbol", "run", "kind").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"), F.avg("volume").alias("mean_volume"),
+    ).select("symbol", "start_date", "end_date", "kind", "days", "mean_volume")
+
+
 def approx_quartiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of each measure (each an actual value of the column)."""
     q = P.approx_quantiles(P.to_long(prices, MEASURES), "column_name", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, accuracy)
@@ -159,6 +208,14 @@ def scatter_points_job(spark: SparkSession, root: str) -> DataFrame:
     return scatter_points(_prices(spark, root))
 
 
+def market_answers_job(spark: SparkSession, root: str) -> DataFrame:
+    return market_answers(read_table(spark, root, "asset_prices"))
+
+
+def unusual_volume_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    return unusual_volume_periods(read_table(spark, root, "asset_prices"))
+
+
 def trend_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean close and volume per symbol and parsed date, after removing repeated rows."""
     return trend(_prices(spark, root))
@@ -273,6 +330,30 @@ p AS (SELECT symbol,
 SELECT symbol, date, AVG(close) AS close, AVG(volume) AS volume FROM p WHERE date IS NOT NULL GROUP BY symbol, date
 """
 
+MARKET_ANSWERS_SQL = f"""
+WITH t AS ({TREND_SQL}), b AS (SELECT * FROM t WHERE close IS NOT NULL AND volume IS NOT NULL),
+v AS (SELECT symbol, CASE WHEN MIN(close) < MAX(close) AND MIN(volume) < MAX(volume) THEN CORR(close, volume) END AS volume_corr
+      FROM b GROUP BY symbol),
+c AS (SELECT symbol, MIN(date) AS first_date, MAX(date) AS last_date, ARG_MIN(close, date) AS first_close,
+             ARG_MAX(close, date) AS last_close, REGR_SLOPE(close, epoch(date) / 86400) AS slope
+      FROM t WHERE close IS NOT NULL GROUP BY symbol)
+SELECT symbol, first_date, last_date, first_close, last_close,
+       (last_close - first_close) / NULLIF(first_close, 0) * 100 AS change_pct,
+       CASE WHEN first_date < last_date THEN slope END AS trend_per_day, volume_corr
+FROM c LEFT JOIN v USING (symbol)
+"""
+
+UNUSUAL_VOLUME_PERIODS_SQL = f"""
+WITH t AS ({TREND_SQL}), v AS (SELECT * FROM t WHERE volume IS NOT NULL),
+q AS (SELECT symbol, QUANTILE_CONT(volume, 0.25) AS q1, QUANTILE_CONT(volume, 0.75) AS q3 FROM v GROUP BY symbol),
+k AS (SELECT symbol, date, volume, CASE WHEN volume > q3 + 1.5 * (q3 - q1) THEN 'high'
+             WHEN volume < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'normal' END AS kind FROM v JOIN q USING (symbol)),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY date)
+                - ROW_NUMBER() OVER (PARTITION BY symbol, kind ORDER BY date) AS run FROM k)
+SELECT symbol, MIN(date) AS start_date, MAX(date) AS end_date, kind, COUNT(*) AS days, AVG(volume) AS mean_volume
+FROM r WHERE kind <> 'normal' GROUP BY symbol, kind, run
+"""
+
 CORRELATION_SQL = " UNION ALL ".join(
     f"""SELECT '{x}' AS col_x, '{y}' AS col_y,
     CASE WHEN REGR_COUNT(y, x) >= 2 THEN {"CASE WHEN REGR_SXX(y, x) > 0 THEN 1.0 END" if x == y else

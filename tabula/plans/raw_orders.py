@@ -9,7 +9,9 @@ scans with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.functions.dates import ORDER_DATE_FORMATS, parse_date_formats, parse_date_strict
@@ -108,6 +110,17 @@ def audit(raw: DataFrame) -> DataFrame:
     return scalar_rows.unionByName(dup_rows).unionByName(status_rows)
 
 
+def column_rules(date_formats: list[str] | None = None) -> dict[str, Callable[[str], Column]]:
+    """How the text of each order column is cleaned and typed, in column order."""
+    return {
+        "customer_name": clean_name,
+        "email": clean_email,
+        "order_date": parse_date_strict if date_formats is None else lambda c: parse_date_formats(c, date_formats),
+        "amount": clean_amount,
+        "country": clean_country,
+    }
+
+
 def clean_orders(raw: DataFrame, date_formats: list[str] | None = None) -> DataFrame:
     """Typed, cleaned orders; one row per raw row.
 
@@ -116,15 +129,7 @@ def clean_orders(raw: DataFrame, date_formats: list[str] | None = None) -> DataF
     ``yyyy-M-d``, or the first matching of ``date_formats`` when given.
     Country: known spellings mapped, the rest title-cased.
     """
-    date = parse_date_strict("order_date") if date_formats is None else parse_date_formats("order_date", date_formats)
-    return raw.select(
-        "order_id",
-        clean_name("customer_name").alias("customer_name"),
-        clean_email("email").alias("email"),
-        date.alias("order_date"),
-        clean_amount("amount").alias("amount"),
-        clean_country("country").alias("country"),
-    )
+    return raw.select("order_id", *[rule(c).alias(c) for c, rule in column_rules(date_formats).items()])
 
 
 def repair_dates(

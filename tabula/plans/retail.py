@@ -60,6 +60,60 @@ def region_trend(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_forecast(sales: DataFrame, horizon: int = 28) -> DataFrame:
+    """Each region's expected revenue on the ``horizon`` days after the latest date of the whole table.
+
+    A region's daily revenue is a straight line over time plus an effect of
+    the weekday, fitted by least squares. Taking each weekday's own means off
+    leaves the slope as a ratio of sums, so exact sums per region and weekday
+    are all that is needed. A region needs all seven weekdays, one of them
+    twice; others give no rows.
+    """
+    day, exact = F.unix_date("date"), "decimal(38,0)"
+    x, y = day.cast("decimal(10,0)"), F.col("revenue").cast("decimal(20,0)")
+    sums = region_trend(sales).groupBy("region", F.pmod(day, F.lit(7)).alias("weekday")).agg(
+        F.count(F.lit(1)).cast(exact).alias("n"), F.sum(x).cast(exact).alias("x"), F.sum(y).cast(exact).alias("y"),
+        F.sum(x * x).cast(exact).alias("xx"), F.sum(x * y).cast(exact).alias("xy"))
+    weekdays = sums.select("region", F.struct(
+        "weekday", (F.col("x") / F.col("n")).cast("double").alias("x"), (F.col("y") / F.col("n")).cast("double").alias("y"),
+        ((F.col("n") * F.col("xy") - F.col("x") * F.col("y")).cast("double") / F.col("n").cast("double")).alias("xy"),
+        ((F.col("n") * F.col("xx") - F.col("x") * F.col("x")).cast("double") / F.col("n").cast("double")).alias("xx"),
+    ).alias("w"))
+    # Seven entries at most, added up in one order so that the result never varies.
+    fitted = weekdays.groupBy("region").agg(F.array_sort(F.collect_list("w")).alias("w")).where(F.size("w") == 7)
+
+    def total(field: str) -> Column:
+        return F.aggregate("w", F.lit(0.0), lambda sofar, w: sofar + w[field])
+
+    latest = sales.agg(F.max("date")).scalar()
+    ahead = fitted.where(total("xx") > 0).select(
+        "region", "w", (total("xy") / total("xx")).alias("slope"),
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"),
+    ).select("region", "w", "slope", F.date_add(latest, F.col("ahead")).alias("date"))
+    own = F.element_at("w", F.pmod(day, F.lit(7)).cast("int") + 1)
+    return ahead.select("region", "date", (own["y"] + F.col("slope") * (day - own["x"])).alias("forecast"))
+
+
+def date_summary(sales: DataFrame) -> DataFrame:
+    """Count, mean, extremes and quartiles of the sales dates, one row.
+
+    Parts of a day become a time of day, cut to the whole second.
+    """
+    days = sales.where(F.col("date").isNotNull()).select(F.lit(1).alias("all"), F.unix_date("date").cast("long").alias("day"))
+    stats = days.agg(F.count("day").alias("count"), F.sum("day").alias("sum"), F.min("day").alias("min"), F.max("day").alias("max"))
+    quarters = P.group_quantiles(days, ["all"], "day", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    quarters = quarters.select(F.struct("q25", "q50", "q75")).scalar()
+
+    def moment(seconds: Column) -> Column:
+        whole = F.floor(seconds).cast("long")
+        return F.expr("timestamp_ntz'1970-01-01'") + F.make_dt_interval(days=F.floor(whole / 86400).cast("int"), secs=F.pmod(whole, F.lit(86400)))
+
+    mean = F.floor(F.try_divide((F.col("sum") * 86400).cast("decimal(38,0)"), F.col("count")))
+    return stats.select(
+        "count", moment(mean).alias("mean"), moment(F.col("min") * 86400).alias("min"),
+        *[moment(quarters[q] * 86400).alias(q) for q in ("q25", "q50", "q75")], moment(F.col("max") * 86400).alias("max"))
+
+
 def _mean(c: Column) -> Column:
     """Mean as an exact integer sum divided once, independent of summation order."""
     return F.try_divide(F.sum(c).cast("double"), F.count(c))
@@ -227,6 +281,14 @@ def region_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return region_trend(_sales(spark, root))
 
 
+def revenue_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_forecast(_sales(spark, root))
+
+
+def date_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return date_summary(_sales(spark, root))
+
+
 def kpis_job(spark: SparkSession, root: str) -> DataFrame:
     return kpis(_sales(spark, root))
 
@@ -312,3 +374,25 @@ SELECT tr.label AS top_region, CAST(tr.revenue AS BIGINT) AS top_region_revenue,
        td.label AS peak_date, CAST(td.revenue AS BIGINT) AS peak_revenue
 FROM tr, tp, td
 """
+
+REVENUE_FORECAST_SQL = f"""
+WITH t AS ({REGION_TREND_SQL}),
+w AS (SELECT region, dayofweek(date) AS weekday, AVG(date - DATE '2000-01-01') AS x, AVG(revenue) AS y,
+             REGR_SXY(revenue, date - DATE '2000-01-01') AS sxy, REGR_SXX(revenue, date - DATE '2000-01-01') AS sxx
+      FROM t GROUP BY ALL),
+r AS (SELECT region, SUM(sxy) / SUM(sxx) AS slope FROM w GROUP BY region HAVING COUNT(*) = 7 AND SUM(sxx) > 0),
+d AS (SELECT CAST((SELECT MAX(date) FROM retail_sales) + CAST(i AS INTEGER) AS DATE) AS date FROM generate_series(1, 28) g(i))
+SELECT region, date, y + slope * ((date - DATE '2000-01-01') - x) AS forecast
+FROM r JOIN w USING (region) JOIN d ON dayofweek(d.date) = weekday
+"""
+
+DATE_SUMMARY_SQL = """
+WITH s AS (SELECT epoch(date) AS s FROM retail_sales)
+SELECT COUNT(s) AS count, make_timestamp(CAST(FLOOR(AVG(s)) AS BIGINT) * 1000000) AS mean,
+       make_timestamp(CAST(MIN(s) AS BIGINT) * 1000000) AS min,
+       make_timestamp(CAST(FLOOR(QUANTILE_CONT(s, 0.25)) AS BIGINT) * 1000000) AS q25,
+       make_timestamp(CAST(FLOOR(QUANTILE_CONT(s, 0.5)) AS BIGINT) * 1000000) AS q50,
+       make_timestamp(CAST(FLOOR(QUANTILE_CONT(s, 0.75)) AS BIGINT) * 1000000) AS q75,
+       make_timestamp(CAST(MAX(s) AS BIGINT) * 1000000) AS max
+FROM s
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.dates import days_between, format_month
-from tabula.operators.cleaning import drop_copies
+from tabula.operators.cleaning import drop_copies, join_totals
 from tabula.operators.numbering import global_row_number, ntile_from_position, previous_in_order
 from tabula.session import ensure_checkpoint_dir
 from tabula.sources.tables import read_table
@@ -65,7 +65,7 @@ def above_own_average(orders: DataFrame) -> DataFrame:
     stats = o.groupBy("customer_id").agg(
         F.sum("total_amount").alias("_sum"), F.count("total_amount").alias("_n")
     )
-    j = o.join(stats, "customer_id")
+    j = join_totals(o, stats, ["customer_id"])
     return j.where(F.col("total_amount") * F.col("_n") > F.col("_sum")).select(
         "order_id",
         "customer_id",

@@ -87,6 +87,26 @@ def product_performance(products: DataFrame, items: DataFrame) -> DataFrame:
     })
 
 
+def bought_together(items: DataFrame) -> DataFrame:
+    """How often each pair of products is in one order, against what chance would give (``lift``).
+
+    A product counts once per order. The pairs of an order are counted where
+    they arise, so a bestseller's pairs reach the next task as counts. A
+    very large order is split between tasks by the join.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
+    baskets = items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    baskets = baskets.checkpoint(eager=True)
+    other = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = baskets.withColumnRenamed("product_id", "product_a").join(other, "order_id").where("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    counted = pairs.join(sold.toDF("product_a", "orders_a"), "product_a").join(sold.toDF("product_b", "orders_b"), "product_b")
+    lift = (F.col("orders_both") * orders).cast("double") / (F.col("orders_a") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def sales_cube(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, orders, units and revenue for every combination of month, category and status, and all subtotals.
 
@@ -130,6 +150,10 @@ def product_performance_job(spark: SparkSession, root: str) -> DataFrame:
     return product_performance(read_table(spark, root, "shop_products"), read_table(spark, root, "shop_order_items"))
 
 
+def bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    return bought_together(read_table(spark, root, "shop_order_items"))
+
+
 def sales_cube_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_cube(*(read_table(spark, root, name) for name in ("shop_orders", "shop_order_items", "shop_products")))
 
@@ -181,3 +205,13 @@ SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN
        coalesce(sum(amount), 0) AS revenue
 FROM j GROUP BY CUBE (month, category, status)
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM shop_order_items WHERE product_id IS NOT NULL),
+s AS (SELECT product_id, COUNT(*) AS n FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS n
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, p.n AS orders_both, sa.n AS orders_a, sb.n AS orders_b,
+       CAST(p.n * (SELECT COUNT(DISTINCT order_id) FROM b) AS DOUBLE) / (sa.n * sb.n) AS lift
+FROM p JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b
+"""

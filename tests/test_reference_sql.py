@@ -29,6 +29,7 @@ CASES = [
     (shop_reports.customer_segments_job, shop_reports.CUSTOMER_SEGMENTS_SQL, SHOP),
     (shop_reports.product_performance_job, shop_reports.PRODUCT_PERFORMANCE_SQL, SHOP),
     (shop_reports.sales_cube_job, shop_reports.SALES_CUBE_SQL, SHOP),
+    (shop_reports.bought_together_job, shop_reports.BOUGHT_TOGETHER_SQL, SHOP),
     (monthly_sales.job, monthly_sales.MONTHLY_SALES_STREAM_SQL, SHOP),
     (shop_integrity.check_unique_job, shop_integrity.CHECK_UNIQUE_SQL, SHOP),
     (shop_integrity.check_rows_job, shop_integrity.CHECK_ROWS_SQL, SHOP),
@@ -82,6 +83,8 @@ CASES = [
     (retail.revenue_by_region_job, retail.REVENUE_BY_REGION_SQL, ["retail_sales"]),
     (retail.daily_revenue_job, retail.DAILY_REVENUE_SQL, ["retail_sales"]),
     (retail.region_trend_job, retail.REGION_TREND_SQL, ["retail_sales"]),
+    (retail.revenue_forecast_job, retail.REVENUE_FORECAST_SQL, ["retail_sales"]),
+    (retail.date_summary_job, retail.DATE_SUMMARY_SQL, ["retail_sales"]),
     (retail.kpis_job, retail.KPIS_SQL, ["retail_sales"]),
     (retail.revenue_histogram_job, retail.REVENUE_HISTOGRAM_SQL, ["retail_sales"]),
     (prices.schema_profile_job, prices.SCHEMA_PROFILE_SQL, ["asset_prices"]),
@@ -94,6 +97,8 @@ CASES = [
     (prices.box_stats_job, prices.BOX_STATS_SQL, ["asset_prices"]),
     (prices.iqr_outliers_job, prices.IQR_OUTLIERS_SQL, ["asset_prices"]),
     (prices.scatter_points_job, prices.SCATTER_POINTS_SQL, ["asset_prices"]),
+    (prices.market_answers_job, prices.MARKET_ANSWERS_SQL, ["asset_prices"]),
+    (prices.unusual_volume_periods_job, prices.UNUSUAL_VOLUME_PERIODS_SQL, ["asset_prices"]),
     (prices.trend_job, prices.TREND_SQL, ["asset_prices"]),
 ]
 
