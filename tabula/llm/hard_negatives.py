@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tabula.llm.arrow import map_arrow
 from tabula.llm.vectors import BLOCK_ROWS, best_per_query, block, pack_blocks, rows_of, usable_vectors
-from tabula.sources.tables import read_table
+from tabula.session import output_path, run_id
+from tabula.sources.tables import read_table, write_table
 
 DIRECTIONS = 16
 RANGE_ROWS = 32
@@ -152,7 +153,9 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     indexed = map_arrow(packed, _index, "key bigint, ids binary, data binary, known binary", directions)
     schema = "query_id bigint, vec_id bigint, score bigint"
     best = best_per_query(map_arrow(_visits(anchors, indexed, segments), _positives, schema, directions, positives), positives, largest=True)
-    best = best.selectExpr("query_id anchor_id", "rank positive", "vec_id positive_id", "score positive_score")
+    # Written, since both the windows and the result read it.
+    best = write_table(best.selectExpr("query_id anchor_id", "rank positive", "vec_id positive_id", "score positive_score"),
+                       output_path(vectors.sparkSession, "hard_negatives", run_id()))
 
     windows = best.groupBy("anchor_id").agg(F.map_from_entries(F.collect_list(F.struct("positive", "positive_score"))).alias("scores"))
     scores = F.array(*[F.coalesce(F.col("scores")[i].cast("double"), F.lit(float("nan"))) for i in range(1, positives + 1)])

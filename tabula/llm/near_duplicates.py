@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.arrow import map_arrow, pieces
+from tabula.llm.arrow import KEPT, map_arrow, pieces
 from tabula.llm.components import connected_components
 from tabula.llm.shingles import shingle_set
 from tabula.session import output_path, run_id
@@ -163,6 +163,9 @@ def _cached_set(text: str) -> np.ndarray:
     return shingle_set(text)
 
 
+KEPT.append(_cached_set.cache_clear)
+
+
 def _verify(batches):
     for batch in pieces(batches, "text_b", _PIECE):
         right = []

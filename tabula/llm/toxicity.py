@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.arrow import map_arrow, pieces, texts_of, with_columns
+from tabula.llm.arrow import KEPT, map_arrow, pieces, texts_of, with_columns
 from tabula.sources.tables import read_table
 
 # Labelled texts that the voters and the model are fitted on, at most.
@@ -85,6 +85,9 @@ def _voters(names: tuple[str, ...]) -> Voters:
     return Voters(names)
 
 
+KEPT.append(_voters.cache_clear)
+
+
 def _vote(batches, names: tuple[str, ...]):
     for batch in pieces(batches, "text"):
         votes = [sorted(_voters(names).votes(t)) for t in texts_of(batch, "text")]
