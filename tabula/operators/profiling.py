@@ -5,7 +5,7 @@ aggregate handles every column. Exact quantiles are found by counting equal
 values, adding the counts up in order (a range shuffle) and picking the needed
 order statistics, so neither a column nor a frequent value fills one task. Histograms and kernel
 densities join each value to a small table derived from per-column
-statistics; the densities first collapse repeated values.
+statistics; the densities first gather values into narrow cells.
 """
 
 from __future__ import annotations
@@ -306,15 +306,35 @@ def histogram(long: DataFrame, spec: DataFrame) -> DataFrame:
 MAX_DENSITY_POINTS = 1_000_000
 
 
+# Values are gathered into cells of a bandwidth's 128th part, each with the first powers of its values' distances.
+_CELLS = 128
+_POWERS = 6
+
+
+def _cells(long: DataFrame, points: DataFrame) -> DataFrame:
+    """``column_name, centre, bandwidth`` and the weighted sums ``m0..m5`` of each cell that holds values."""
+    columns = points.groupBy("column_name").agg(F.first("bandwidth").alias("bandwidth"), F.min("x").alias("_start"))
+    cell = F.round((F.col("value") - F.col("_start")) / F.col("bandwidth") * _CELLS)
+    placed = long.join(F.broadcast(columns), "column_name").withColumn("_cell", cell).withColumn(
+        "centre", F.col("_start") + F.col("_cell") * F.col("bandwidth") / _CELLS)
+    d = (F.col("value") - F.col("centre")) / F.col("bandwidth")
+    sums, power = [], F.exp(-0.5 * d * d)
+    for k in range(_POWERS):
+        sums.append(F.sum(power).alias(f"m{k}"))
+        power = power * d / (k + 1)
+    return placed.groupBy("column_name", "centre").agg(*sums)
+
+
 def kernel_density(long: DataFrame, points: DataFrame) -> DataFrame:
     """Gaussian kernel density ``(1 / (n b)) * sum phi((x - v) / b)`` at given points.
 
-    ``points`` has ``column_name, point, x, n, bandwidth``. The evaluation
-    grid is small by construction (points per column times columns, checked
-    against ``MAX_DENSITY_POINTS``) and is shipped to the tasks; repeated
-    values are collapsed first, each task adds up the kernels of its values
-    at every grid point with NumPy, and only one partial sum per task and
-    point is shuffled.
+    ``points`` has ``column_name, point, x, n, bandwidth``. Values are added
+    up in narrow cells where they are read, so what is shuffled does not grow
+    with their number. The kernel of a whole cell follows from a series in the
+    distances to its centre; within eight bandwidths of a value it differs from
+    the direct sum by less than one part in 10**11. The evaluation grid is
+    small by construction (points per column times columns, checked against
+    ``MAX_DENSITY_POINTS``) and is sent to the tasks.
     """
     grid_rows = points.select("column_name", "point", "x", "n", "bandwidth").collect()
     if len(grid_rows) > MAX_DENSITY_POINTS:
@@ -324,6 +344,7 @@ def kernel_density(long: DataFrame, points: DataFrame) -> DataFrame:
         pts, xs, _ = grids.setdefault(r["column_name"], ([], [], r["bandwidth"]))
         pts.append(r["point"])
         xs.append(r["x"])
+    sums = [f"m{k}" for k in range(_POWERS)]
 
     def partial_sums(batches):
         import numpy as np
@@ -332,24 +353,23 @@ def kernel_density(long: DataFrame, points: DataFrame) -> DataFrame:
         for pdf in batches:
             parts = []
             for column, g in pdf.groupby("column_name", sort=False):
-                if column not in grids:
-                    continue
                 pts, xs, b = grids[column]
                 xs = np.asarray(xs, dtype="float64")
-                values = g["value"].to_numpy("float64")
-                weights = g["_w"].to_numpy("float64")
+                centres, moments = g["centre"].to_numpy("float64"), g[sums].to_numpy("float64")
                 total = np.zeros(len(xs))
-                for lo in range(0, len(values), 4096):
-                    z = (xs[None, :] - values[lo:lo + 4096, None]) / b
-                    total += (weights[lo:lo + 4096, None] * np.exp(-0.5 * z * z)).sum(axis=0)
+                for lo in range(0, len(centres), 4096):
+                    z = (xs[None, :] - centres[lo:lo + 4096, None]) / b
+                    series = np.zeros_like(z)
+                    for m in moments[lo:lo + 4096].T[::-1]:
+                        series = series * z + m[:, None]
+                    total += (np.exp(-0.5 * z * z) * series).sum(axis=0)
                 parts.append(pd.DataFrame({"column_name": column, "point": np.asarray(pts, dtype="int32"), "_k": total}))
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 
-    values = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_w"))
-    partials = values.mapInPandas(partial_sums, "column_name string, point int, _k double")
-    sums = partials.groupBy("column_name", "point").agg(F.sum("_k").alias("_k"))
-    return points.join(sums, ["column_name", "point"], "left").select(
+    partials = _cells(long, points).mapInPandas(partial_sums, "column_name string, point int, _k double")
+    sums_by_point = partials.groupBy("column_name", "point").agg(F.sum("_k").alias("_k"))
+    return points.join(sums_by_point, ["column_name", "point"], "left").select(
         "column_name",
         "point",
         "x",

@@ -230,3 +230,17 @@ def test_histogram_bins_agree_with_reported_edges(spark):
         inside = [v for v in values if r.lower <= v < r.upper or (r.bin == 10 and v == 1.0)]
         assert r["count"] == len(inside)
     assert sum(r["count"] for r in rows) == len(values)
+
+
+def test_density_equals_the_direct_sum(spark):
+    rng = np.random.default_rng(9)
+    values = {"a": np.concatenate([rng.normal(50, 3, 3000), [50.0] * 500, [80.0]]), "b": rng.integers(0, 4, 200).astype(float) * 1e6}
+    rows = [(column, float(v)) for column, found in values.items() for v in found]
+    wide = [(c, i, float(x), len(v), float(v.std(ddof=1) * len(v) ** -0.2)) for c, v in values.items()
+            for i, x in enumerate(np.linspace(v.min(), v.max(), 50))]
+    points = spark.createDataFrame(wide, "column_name string, point int, x double, n long, bandwidth double")
+    found = {(r["column_name"], r["point"]): r["density"] for r in
+             P.kernel_density(spark.createDataFrame(rows, "column_name string, value double"), points).collect()}
+    for column, i, x, n, b in wide:
+        direct = np.exp(-0.5 * ((x - values[column]) / b) ** 2).sum() / (n * b * np.sqrt(2 * np.pi))
+        assert np.isclose(found[column, i], direct, rtol=1e-10, atol=1e-14 / b), (column, i)
