@@ -119,3 +119,51 @@ def test_values_beside_other_numbers_and_words_are_replaced():
     assert pseudonyms.pseudonymised(f"{account} {card} 123", KEY) == (f"{new_account} {new_card} 123", 2)
     assert pseudonyms.pseudonymised("4111 1111 1111 1112 123", KEY) == ("4111 1111 1111 1112 123", 0)
     assert pseudonyms.pseudonymised("12345 1980-02-29", KEY)[1] == 1
+
+
+def test_base_spans_equal_those_of_regular_expressions(spark):
+    rng = random.Random(8)
+    parts = ["password", "API_key", "token", "Secret", "apikey", "AKIA", "akia", '"', "'", " ", "  ", "\t", ":", "=", ": ", " = ", "é", "🙂", "\n", "-", "0f", "A1",
+             "deadbeef" * 3, "0123456789abcdef01234567", "ZZ99" * 5, "abcde", "abcdef", "x/y+z=", "_", "."]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(1500)] + [None, "", "f" * 100_000, "word " * 20_000 + "token=abcdef"]
+    assign = re.compile(r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
+                        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    expected = []
+    for text in texts:
+        text = text or ""
+        spans = [(*m.span(), 0) for m in assign.finditer(text) if len(m[1]) >= 6]
+        spans += [(*m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        spans += [(*m.span(), 2) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        expected.append(sorted(spans, key=lambda s: (s[0], s[2])))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.scan_secrets(documents, None).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r["secrets"]] for r in found] == expected
+
+
+def test_toxicity_scores_equal_a_plain_sum(spark):
+    names, weights = ("bad", "grump*", "ugly"), [2.0, 1.5, 0.5, -1.0]
+    texts = [None, "", "a good day", "BAD, bad... bad!", "grumpy-ugly grumpkin", "grum", "word " * 50_000 + "ugly"]
+
+    def plain(text):
+        words = {*re.findall(r"[^\W\d_]+", (text or "").lower())}
+        said = [n in words or (n[-1] == "*" and any(len(w) >= len(n) - 1 and w.startswith(n[:-1]) for w in words)) for n in names]
+        return 1 / (1 + np.exp(-(weights[-1] + np.dot(weights[:-1], said))))
+
+    scored = toxicity.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), (names, weights))
+    assert np.allclose([r["score"] for r in scored.orderBy("doc_id").collect()], [*map(plain, texts)], rtol=1e-12)
+
+
+def test_pseudonyms_in_texts_equal_replacing_each_value(spark):
+    rng = random.Random(9)
+    values = ["4111 1111 1111 1111", "1980-02-29", "ann.lee7@example.com", "10.0.0.1", "123-45-6789", "BE68539007547034", "5500-0055-5555-5559"]
+    new = {v: pseudonyms.pseudonymised(v, KEY)[0] for v in values}
+    assert all(a != b for a, b in new.items()) and len({*new.values()}) == len(values)
+    rows, expected = [(0, None, "x"), (1, "", "x")], [(0, None, 0), (1, "", 0)]
+    for i in range(2, 200):
+        found = rng.choices(values, k=rng.randint(0, 6) if i > 2 else 5000)
+        shape = "".join(rng.choice(["so ", "é, ", "Then (", "🙂 "]) + "{}" + rng.choice([" and", ",", ") or"]) + " " for _ in found)
+        rows.append((i, shape.format(*found), "x"))
+        expected.append((i, shape.format(*map(new.get, found)), len(found)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_replaced string")
+    result = pseudonyms.pseudonymise(table, KEY).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["text"], r["n_replaced"]) for r in result] == expected
