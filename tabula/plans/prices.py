@@ -146,7 +146,7 @@ def profile(prices: DataFrame) -> DataFrame:
 
 def load_csv(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
     """Read a price CSV with a header using the declared schema (no inference pass), write it as Parquet."""
-    return write_table(csv_scan(spark, csv_path, PRICE_SCHEMA), out)
+    return write_table(csv_scan(spark, csv_path, PRICE_SCHEMA, multi_line=False), out)
 
 
 # ---------------------------------------------------------------- jobs

@@ -39,12 +39,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 _CSV_TEXT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header. A declared schema avoids the extra inference pass.
 
     Quotes inside quoted fields are doubled (RFC 4180), as ``csv_sink`` writes them.
+    Without ``multi_line`` no field may hold a line break, and large files are split between tasks.
     """
-    reader = spark.read.options(header=True, multiLine=True, **_CSV_TEXT)
+    reader = spark.read.options(header=True, multiLine=multi_line, **_CSV_TEXT)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 

@@ -63,3 +63,8 @@ def test_price_csv_round_trip(spark, data_dir, tmp_path):
     expected = prices_df.withColumn("date", F.when(F.col("date") != "", F.col("date")))
     assert loaded.columns == prices_df.columns
     assert_same_rows(loaded.collect(), expected.collect())
+
+
+def test_country_rows_come_in_order(spark, data_dir):
+    rows = [(r["location"], r["date"]) for r in epidemic.country_rows_job(spark, f"{data_dir}/sf0.01").collect()]
+    assert len(rows) > 100 and rows == sorted(rows)
