@@ -122,16 +122,19 @@ def _card_batches(batches):
         yield pd.DataFrame(out).astype({"page_id": "int64", "position": "int32"})
 
 
-def extract_products(pages: DataFrame) -> DataFrame:
-    """One row per product card in the first list of each page.
+def extract_cards(pages: DataFrame) -> DataFrame:
+    """One row per product card in the first list of each page, with the price as written (``price_text``).
 
     ``pages`` has ``page_id, html``; pages stored twice under one id count
     once. Pages are parsed where they are stored and the (small) records
-    are deduplicated afterwards, so page markup is never shuffled. Output:
-    ``page_id, position, title, price, star_rating``.
+    are deduplicated afterwards, so page markup is never shuffled.
     """
     # Ship this module's parser with the task so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cards = pages.select("page_id", "html").mapInPandas(_card_batches, CARD_SCHEMA)
-    unique_cards = cards.dropDuplicates(["page_id", "position"])
-    return unique_cards.select("page_id", "position", "title", parse_price("price_text").alias("price"), "star_rating")
+    return cards.dropDuplicates(["page_id", "position"])
+
+
+def extract_products(pages: DataFrame) -> DataFrame:
+    """The product cards of ``extract_cards`` with the price as a number: ``page_id, position, title, price, star_rating``."""
+    return extract_cards(pages).select("page_id", "position", "title", parse_price("price_text").alias("price"), "star_rating")

@@ -30,6 +30,13 @@ def _rule_array(rules: Sequence[tuple[str, str]]):
     )
 
 
+def paths_and_parents(existing: DataFrame) -> DataFrame:
+    """Every ``path`` that exists: those listed and the folders above them, each once."""
+    parts = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+    return existing.select(F.explode(above).alias("path")).distinct()
+
+
 def route_files(
     manifest: DataFrame,
     existing: DataFrame,
@@ -50,7 +57,7 @@ def route_files(
         F.col("_r.folder").alias("_folder"),
         F.concat_ws("/", "dir", "_r.folder", "name").alias("_target"),
     )
-    taken = existing.select(F.col("path").alias("_target")).distinct().withColumn("_taken", F.lit(True))
+    taken = paths_and_parents(existing).select(F.col("path").alias("_target"), F.lit(True).alias("_taken"))
     marked = cands.join(taken, "_target", "left")
     free = F.when(F.col("_target").isNotNull() & F.col("_taken").isNull(), F.struct("_priority", "_folder", "_target"))
     best = marked.groupBy(key).agg(F.min(free).alias("_best"))
@@ -65,15 +72,9 @@ def route_files(
 def missing_folders(
     manifest: DataFrame, existing: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES
 ) -> DataFrame:
-    """Per source directory, the rule folders ``dir/folder`` with no existing path inside them."""
+    """Per source directory, the rule folders ``dir/folder`` that do not exist, neither by themselves nor through a path inside them."""
     folders = F.array(*[F.lit(f) for f in dict.fromkeys(f for _, f in rules)])
     wanted = manifest.select("dir").distinct().select("dir", F.explode(folders).alias("folder"))
     # Nothing lies in an unknown folder, so all of its rule folders are missing.
-    wanted = wanted.withColumn("_prefix", F.concat("dir", F.lit("/"), "folder"))
-    parts = F.split(F.col("path"), "/")
-    ancestors = existing.where(F.size(parts) > 1).select(
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
-        ).alias("_prefix")
-    ).distinct()
-    return wanted.join(ancestors, "_prefix", "left_anti").select("dir", "folder")
+    wanted = wanted.withColumn("path", F.concat("dir", F.lit("/"), "folder"))
+    return wanted.join(paths_and_parents(existing), "path", "left_anti").select("dir", "folder")

@@ -12,11 +12,12 @@ of repeated groups, so one huge group never lands in one task.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.operators.cleaning import update_from
-from tabula.operators.numbering import global_row_number
+from tabula.operators.numbering import global_row_number, previous_in_order
 from tabula.operators.profiling import group_quantiles
 from tabula.session import output_path, source_key
 from tabula.sources.tables import read_table, write_table
@@ -160,6 +161,45 @@ def city_prices(sales: DataFrame) -> DataFrame:
         (F.try_divide(F.col("median_price") - before, before) * 100).alias("change_pct"))
 
 
+def repeat_sales(sales: DataFrame) -> DataFrame:
+    """Neighbouring sales of one parcel in different years, added up by pair of years: their number and log price changes."""
+    sold = clean(sales, dedupe=True).where("parcel_id IS NOT NULL AND sale_price > 0").select(
+        "parcel_id", "unique_id", "sale_date_converted",
+        F.struct(F.year("sale_date_converted").alias("year"), F.ln(F.col("sale_price").cast("double")).alias("price")).alias("sale"))
+    pairs = previous_in_order(
+        sold, "sale", ["parcel_id"], ["sale_date_converted", "unique_id"], F.year("sale_date_converted"), "before")
+    return pairs.where("before.year < sale.year").groupBy(F.col("before.year").alias("earlier"), F.col("sale.year").alias("later")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum(F.col("sale.price") - F.col("before.price")).alias("change"))
+
+
+def price_index(sales: DataFrame) -> DataFrame:
+    """Yearly price level, 100 in the earliest year, fitted to the price changes of parcels sold more than once.
+
+    Least squares over the logarithms of all pairs of sales. Only the sums
+    by pair of years are collected, so the fit is small however many sales
+    there are. Years that no chain of pairs links to the earliest are left out.
+    """
+    sums = [(row.earlier, row.later, row.pairs, row.change) for row in repeat_sales(sales).collect()]
+    linked = {min(earlier for earlier, *_ in sums)} if sums else set()
+    while grown := {year for pair in sums for year in pair[:2] if linked & set(pair[:2])} - linked:
+        linked |= grown
+    years = sorted(linked)
+    place = {year: i for i, year in enumerate(years)}
+    weights, changes = np.zeros((len(years), len(years))), np.zeros(len(years))
+    for earlier, later, pairs, change in sums:
+        if earlier in linked:
+            a, b = place[earlier], place[later]
+            weights[[a, b], [a, b]] += pairs
+            weights[[a, b], [b, a]] -= pairs
+            changes[b] += change
+            changes[a] -= change
+    level = np.zeros(len(years))
+    if years:
+        level[1:] = np.linalg.solve(weights[1:, 1:], changes[1:])
+    rows = [(year, float(100 * np.exp(level[i])), int(weights[i, i])) for year, i in place.items()]
+    return sales.sparkSession.createDataFrame(rows, "year int, price_index double, pairs long")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -195,6 +235,10 @@ def normalize_vacant_job(spark: SparkSession, root: str) -> DataFrame:
     return normalize_vacant(_sales(spark, root)).select("unique_id", "sold_as_vacant")
 
 
+def price_index_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_index(_sales(spark, root))
+
+
 def city_prices_job(spark: SparkSession, root: str) -> DataFrame:
     return city_prices(_sales(spark, root))
 

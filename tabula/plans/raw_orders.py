@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabula.functions.dates import ORDER_DATE_FORMATS, parse_date_formats, parse_date_strict
 from tabula.functions.text import clean_amount, clean_country, clean_email, clean_name, is_valid_amount
+from tabula.operators.cleaning import join_totals
 from tabula.session import output_path, run_id, source_key
 from tabula.sources.tables import create_database, create_table, insert_rows, read_table, write_table
 
@@ -204,6 +205,19 @@ def rows_to_review(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(missing)
 
 
+def repeated_orders(cleaned: DataFrame) -> DataFrame:
+    """Orders entered again under a new id: the id, the smallest id of an equal order, and the amount counted twice.
+
+    Orders are equal when all other columns are, NULL included.
+    """
+    values = [c for c in cleaned.columns if c != "order_id"]
+    rows = cleaned.select("order_id", F.struct(*values).alias("order"))
+    first = rows.groupBy("order").agg(F.min("order_id").alias("first_order_id"), F.max("order_id").alias("_last"))
+    again = first.where("first_order_id < _last").drop("_last")
+    return join_totals(rows, again, ["order"]).where("order_id > first_order_id").select(
+        "order_id", "first_order_id", "order.amount").distinct()
+
+
 def approx_unique_customers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per cleaned country (HyperLogLog++)."""
     keyed = customer_key(raw).select(clean_country("country").alias("country"), "customer_key")
@@ -288,6 +302,10 @@ def rows_to_review_job(spark: SparkSession, root: str) -> DataFrame:
     return rows_to_review(clean_orders(_raw(spark, root)))
 
 
+def repeated_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    return repeated_orders(clean_orders_repaired(_raw(spark, root)))
+
+
 def approx_unique_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_unique_customers(_raw(spark, root))
 
@@ -413,3 +431,9 @@ FROM cleaned WHERE amount IS NOT NULL GROUP BY order_date
 ROWS_TO_REVIEW_SQL = "WITH" + _CLEANED + """
 SELECT * FROM cleaned WHERE amount IS NULL OR email IS NULL OR order_date IS NULL OR customer_name IS NULL
 """
+
+REPEATED_ORDERS_SQL = f"""
+WITH c AS ({INTAKE_SQL}),
+g AS (SELECT *, MIN(order_id) OVER (PARTITION BY customer_name, email, order_date, amount, country) AS first_order_id FROM c)
+SELECT DISTINCT order_id, first_order_id, amount FROM g WHERE order_id > first_order_id
+"""

@@ -40,5 +40,5 @@ def test_missing_folders(spark):
     manifest = spark.createDataFrame([("d", "a.pdf"), ("e", "b.txt")], "dir string, name string")
     existing = spark.createDataFrame([("d/PDF Files/x.pdf",), ("d/Word Files",), ("e/PDF Filesx/y",)], "path string")
     got = sorted(tuple(r) for r in missing_folders(manifest, existing).collect())
-    assert got == [("d", "PowerPoint Files"), ("d", "Word Files"), ("e", "PDF Files"), ("e", "PowerPoint Files"),
-                   ("e", "Word Files")]
+    # A folder exists when it is listed itself, or through a file inside it.
+    assert got == [("d", "PowerPoint Files"), ("e", "PDF Files"), ("e", "PowerPoint Files"), ("e", "Word Files")]

@@ -6,7 +6,21 @@ import os
 
 import pytest
 
-from tabula.plans import epidemic, housing, prices, raw_orders, retail, shop, shop_integrity, shop_reports
+from tabula.plans import (
+    epidemic,
+    epidemic_reports,
+    files,
+    housing,
+    marketing,
+    price_history,
+    prices,
+    raw_orders,
+    retail,
+    shop,
+    shop_integrity,
+    shop_operations,
+    shop_reports,
+)
 from tabula.streaming import monthly_sales, order_intake, vaccinations
 from tests.helpers import assert_matches_sql
 
@@ -30,6 +44,9 @@ CASES = [
     (shop_reports.product_performance_job, shop_reports.PRODUCT_PERFORMANCE_SQL, SHOP),
     (shop_reports.sales_cube_job, shop_reports.SALES_CUBE_SQL, SHOP),
     (shop_reports.bought_together_job, shop_reports.BOUGHT_TOGETHER_SQL, SHOP),
+    (shop_operations.receivables_aging_job, shop_operations.RECEIVABLES_AGING_SQL, SHOP),
+    (shop_operations.restock_plan_job, shop_operations.RESTOCK_PLAN_SQL, SHOP),
+    (shop_operations.merge_customers_job, shop_operations.MERGE_CUSTOMERS_SQL, SHOP),
     (monthly_sales.job, monthly_sales.MONTHLY_SALES_STREAM_SQL, SHOP),
     (shop_integrity.check_unique_job, shop_integrity.CHECK_UNIQUE_SQL, SHOP),
     (shop_integrity.check_rows_job, shop_integrity.CHECK_ROWS_SQL, SHOP),
@@ -55,6 +72,7 @@ CASES = [
     (raw_orders.top_customers_job, raw_orders.TOP_CUSTOMERS_SQL, ["raw_orders"]),
     (raw_orders.daily_sales_job, raw_orders.DAILY_SALES_SQL, ["raw_orders"]),
     (raw_orders.rows_to_review_job, raw_orders.ROWS_TO_REVIEW_SQL, ["raw_orders"]),
+    (raw_orders.repeated_orders_job, raw_orders.REPEATED_ORDERS_SQL, ["raw_orders"]),
     (epidemic.country_rows_job, epidemic.COUNTRY_ROWS_SQL, EPI),
     (epidemic.case_fatality_job, epidemic.CASE_FATALITY_SQL, EPI),
     (epidemic.population_share_job, epidemic.POPULATION_SHARE_SQL, EPI),
@@ -68,6 +86,8 @@ CASES = [
     (epidemic.percent_vaccinated_job, epidemic.PERCENT_VACCINATED_SQL, EPI),
     (epidemic.percent_vaccinated_staged_job, epidemic.PERCENT_VACCINATED_STAGED_SQL, EPI),
     (epidemic.panel_load_job, epidemic.PANEL_LOAD_SQL, EPI),
+    (epidemic_reports.weekly_incidence_job, epidemic_reports.WEEKLY_INCIDENCE_SQL, EPI),
+    (epidemic_reports.country_report_job, epidemic_reports.COUNTRY_SUMMARY_SQL, EPI),
     (vaccinations.job, vaccinations.ROLLING_VACCINATIONS_STREAM_SQL, EPI),
     (housing.standardize_date_job, housing.STANDARDIZE_DATE_SQL, ["property_sales"]),
     (housing.address_candidates_job, housing.ADDRESS_CANDIDATES_SQL, ["property_sales"]),
@@ -100,6 +120,11 @@ CASES = [
     (prices.market_answers_job, prices.MARKET_ANSWERS_SQL, ["asset_prices"]),
     (prices.unusual_volume_periods_job, prices.UNUSUAL_VOLUME_PERIODS_SQL, ["asset_prices"]),
     (prices.trend_job, prices.TREND_SQL, ["asset_prices"]),
+    (price_history.clean_prices_job, price_history.CLEAN_PRICES_SQL, ["asset_prices"]),
+    (price_history.drawdowns_job, price_history.DRAWDOWNS_SQL, ["asset_prices"]),
+    (marketing.funnel_job, marketing.FUNNEL_SQL, ["events"]),
+    (files.route_plan_job, files.ROUTE_PLAN_SQL, ["file_listing"]),
+    (files.missing_folders_job, files.MISSING_FOLDERS_SQL, ["file_listing"]),
 ]
 
 
