@@ -1,8 +1,8 @@
 """tabula: cleaning, integrity checks, profiling and business analytics as Spark DataFrame jobs.
 
 Every public function takes DataFrames (or a SparkSession and a folder of
-Parquet tables) and returns a lazy DataFrame; nothing is collected to the
-driver. Sub-packages:
+Parquet tables) and returns a DataFrame; only small summaries are ever
+collected to the driver. Sub-packages:
 
 * ``functions`` -- column expressions (text cleaning, parsing, casts).
 * ``operators`` -- reusable DataFrame operators (numbering, windows,
@@ -12,4 +12,4 @@ driver. Sub-packages:
 * ``streaming`` -- Structured Streaming versions of the incremental jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

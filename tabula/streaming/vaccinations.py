@@ -1,97 +1,30 @@
 """Streaming cumulative vaccine doses per location.
 
-The running totals are kept with Spark's state store: reports are grouped
-by location and ``applyInPandasWithState`` holds, per location, the latest
-report of each day (so its size is bounded by the number of days, not by
-the number of reports). A micro-batch merges its reports into that state
-(a late report belongs to its own day; a later report replaces an earlier
-one) and emits the days from the earliest changed day onward with their
-new running totals. Emitted rows are written per batch; the current value
-of a day is the one from the latest batch that emitted it. The checkpoint
-holds the state and the stream position, so a restart resumes exactly.
+The stream keeps the latest report of each location and day in Spark's state
+store: a late report belongs to its own day, and a later report replaces an
+earlier one. Each micro-batch writes only the days whose report changed.
+Running totals are computed when they are read, so a report for an early
+day never rewrites the days after it, and no task holds a whole location. The
+checkpoint holds the state and the stream position, so a restart resumes exactly.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tabula.functions.text import whole_number
-from tabula.plans.epidemic import VACCINATIONS_SCHEMA
+from tabula.operators.numbering import running_sum
+from tabula.plans.epidemic import VACCINATIONS_SCHEMA, latest_reports
 from tabula.streaming.common import batch_writer, job_folders, read_stream, run_until_caught_up, table_source
 
-STATE_SCHEMA = (
-    "dates array<timestamp_ntz>, reported array<timestamp_ntz>, texts array<string>, values array<bigint>"
-)
-OUTPUT_SCHEMA = "location string, date timestamp_ntz, new_vaccinations bigint, rolling_vaccinations bigint"
-
-
-def _update_location(key, batches, state):
-    """Merge a location's new reports into its state and emit the days whose totals changed."""
-    import pandas as pd
-
-    (location,) = key
-    columns = ["date", "reported_at", "text", "value"]
-    new = pd.concat([b[["date", "reported_at", "new_vaccinations", "value"]] for b in batches], ignore_index=True)
-    new.columns = columns
-    if state.exists:
-        dates, reported, texts, values = state.get
-        old = pd.DataFrame({"date": pd.to_datetime(list(dates)), "reported_at": pd.to_datetime(list(reported)),
-                            "text": list(texts), "value": pd.array(list(values), dtype="Int64")})
-    else:
-        old = pd.DataFrame({c: pd.Series(dtype=t) for c, t in
-                            zip(columns, ["datetime64[ns]", "datetime64[ns]", "object", "Int64"])})
-    old["_old"] = True
-    new["_old"] = False
-    new["value"] = new["value"].astype("Int64")
-    # Latest report per day; an old row wins a tie, since equal report times are copies.
-    merged = pd.concat([old, new], ignore_index=True)
-    merged = merged.sort_values(["date", "reported_at", "_old"], kind="stable").groupby("date", sort=True).tail(1)
-    merged = merged.sort_values("date").reset_index(drop=True)
-    changed = merged.loc[~merged["_old"], "date"]
-    if changed.empty:
-        return
-    first_changed = changed.min()
-    seen = merged["value"].notna().cummax()
-    running = merged["value"].fillna(0).cumsum().astype("Int64")
-    merged["rolling"] = running.where(seen, pd.NA)
-    state.update((
-        [d.to_pydatetime() for d in merged["date"]],
-        [d.to_pydatetime() for d in merged["reported_at"]],
-        [None if pd.isna(t) else t for t in merged["text"]],
-        [None if pd.isna(v) else int(v) for v in merged["value"]],
-    ))
-    out = merged[merged["date"] >= first_changed]
-    yield pd.DataFrame({
-        "location": location,
-        "date": out["date"].values,
-        "new_vaccinations": out["value"].astype("Int64").values,
-        "rolling_vaccinations": out["rolling"].astype("Int64").values,
-    })
-
-
-def running_totals(reports: DataFrame) -> DataFrame:
-    """Streaming emitted rows ``location, date, new_vaccinations, rolling_vaccinations``."""
-    # Ship the state function with the task so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    typed = reports.select("location", "date", "reported_at", "new_vaccinations",
-                           whole_number("new_vaccinations").alias("value"))
-    return typed.groupBy("location").applyInPandasWithState(
-        _update_location, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
 
 def current(spark: SparkSession, out: str) -> DataFrame:
-    """The latest emitted running total of each location and day."""
-    emitted = spark.read.parquet(out)
-    latest = emitted.groupBy("location", "date").agg(
-        F.max_by(F.struct("new_vaccinations", "rolling_vaccinations"), "batch_id").alias("r")
-    )
-    return latest.select("location", "date", "r.new_vaccinations", "r.rolling_vaccinations")
+    """Doses and running total of each location and day, from the reports written so far."""
+    latest = spark.read.parquet(out).groupBy("location", "date").agg(F.max_by("new_vaccinations", "batch_id").alias("doses"))
+    days = latest.select("location", "date", whole_number("doses").alias("new_vaccinations"))
+    totals = running_sum(days, "new_vaccinations", ["location"], ["date"], F.date_trunc("month", "date"), "rolling_vaccinations")
+    return totals.select("location", "date", "new_vaccinations", "rolling_vaccinations")
 
 
 def run(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str | None = None,
@@ -99,8 +32,8 @@ def run(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str |
     """Process all reports available under ``source`` and return the current running totals."""
     reports = read_stream(spark, source, VACCINATIONS_SCHEMA, glob, max_files_per_trigger)
     writer = (
-        running_totals(reports)
-        .writeStream.outputMode("append")
+        latest_reports(reports)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_writer(out))
     )
@@ -114,6 +47,7 @@ def job(spark: SparkSession, root: str) -> DataFrame:
     source, glob = table_source(spark, root, "epi_vaccinations")
     return run(spark, source, out, checkpoint, glob=glob)
 
+
 ROLLING_VACCINATIONS_STREAM_SQL = """
 WITH v AS (SELECT location, date,
              CASE WHEN regexp_full_match(new_vaccinations, '-?[0-9]+(\\.0)?')

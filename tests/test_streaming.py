@@ -69,6 +69,12 @@ def test_vaccination_stream_applies_late_and_revised_reports(spark):
     result = vaccinations.run(spark, src, out, ck, glob="*.parquet")
     got = sorted((r.location, r.date.day, r.new_vaccinations, r.rolling_vaccinations) for r in result.collect())
     assert got == [("A", 1, 10, 10), ("A", 2, 7, 17), ("A", 3, 6, 23), ("B", 1, None, None), ("B", 2, 4, 4)]
+    # An outdated report changes nothing, and an unreadable revision empties its day.
+    third = [("A", day(1), "99", day(1)), ("B", day(2), "none", day(9))]
+    _drop(spark.createDataFrame(third, schema), src, 3)
+    result = vaccinations.run(spark, src, out, ck, glob="*.parquet")
+    assert_same_rows(result.collect(), [("A", day(1), 10, 10), ("A", day(2), 7, 17), ("A", day(3), 6, 23),
+                                        ("B", day(1), None, None), ("B", day(2), None, None)])
 
 
 def test_vaccination_stream_over_drops_equals_batch(spark, data_dir):
