@@ -281,6 +281,7 @@ def vaccinations_latest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_vaccinations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running dose totals, published as the view ``rolling_people_vaccinated`` with the tables as they are now."""
     result = rolling_vaccinations(_cases(spark, root), _vacc(spark, root))
     return create_view(result, "rolling_people_vaccinated")
 

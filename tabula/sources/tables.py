@@ -90,7 +90,7 @@ def insert_rows(df: DataFrame, qualified_name: str, columns: list[str] | None =
 
 
 def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a session view that is re-evaluated on each read."""
+    """Publish ``df`` as a session view. Parts of ``df`` that are checkpointed stay as they are; the rest is evaluated on each read."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
