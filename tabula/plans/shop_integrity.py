@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,29 +126,36 @@ def cascade_delete(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame,
     return I.cascade_delete(orders, items, tables["shop_payments"], cancelled_orders(orders), "order_id")
 
 
-def violations(tables: dict[str, DataFrame], deduplicated: bool = False) -> DataFrame:
-    """Every broken constraint as ``table_name, row_id, rule`` (repeated rows counted once).
+def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys held by rows that differ; mere repeats of a row are no conflict.
 
-    With ``deduplicated`` the tables are taken as already free of repeated rows.
+    Only the rows of keys that occur more than once are compared as a whole.
+    """
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    rows = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi").distinct()
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select(key)
+
+
+def violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every broken constraint as ``table_name, row_id, rule``.
+
+    The tables are checked as they are, and repeats are removed from the (small) violations.
     """
     names = {"not_null": "missing_required", "max_length": "too_long", "check": "check_failed"}
-    tables = tables if deduplicated else {t: df.distinct() for t, df in tables.items()}
+
+    def broken(rows: DataFrame, table: str, row_id: str, rule: str) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), F.col(row_id).alias("row_id"), F.lit(rule).alias("rule"))
+
     parts = []
     for t, (_, key, ddl) in SHOP_TABLES.items():
-        df = tables[t]
         required = [c.split()[0] for c in ddl.split(", ")] if t == "shop_order_items" else None
-        rows = I.check_rows(df, t, key, row_rules(t, required, names))
-        parts.append(rows.select("table_name", "row_id", "rule"))
-        dup_ids = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-        parts.append(dup_ids.select(F.lit(t).alias("table_name"), F.col(key).alias("row_id"),
-                                    F.lit("duplicate_key").alias("rule")))
+        parts.append(I.check_rows(tables[t], t, key, row_rules(t, required, names)).select("table_name", "row_id", "rule"))
+        parts.append(broken(conflicting_keys(tables[t], key), t, key, "duplicate_key"))
     shared = I.holders_of_shared_values(tables["shop_customers"], "email", "customer_id")
-    parts.append(shared.select(F.lit("shop_customers").alias("table_name"), F.col("customer_id").alias("row_id"),
-                               F.lit("duplicate_email").alias("rule")))
+    parts.append(broken(shared, "shop_customers", "customer_id", "duplicate_email"))
     for c, col, p, key in FOREIGN_KEYS:
         fk = I.check_foreign_key(tables[c], c, SHOP_TABLES[c][1], col, tables[p], key)
-        parts.append(fk.select(F.col("child_table").alias("table_name"), F.col("child_id").alias("row_id"),
-                               F.lit("missing_parent").alias("rule")))
+        parts.append(broken(fk, c, "child_id", "missing_parent"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
@@ -221,21 +227,14 @@ def load_validated(spark: SparkSession, tables: dict[str, DataFrame], out: str)
     partitions (quarantined rows carry their rules). Outputs are
     overwritten, so a rerun replaces earlier output.
     """
-    # Each table is deduplicated once and kept (memory, spilling to disk) for the checks and the
-    # writes; blocks lost with an executor are recomputed from the source.
-    deduped = {t: df.distinct().persist(StorageLevel.MEMORY_AND_DISK) for t, df in tables.items()}
-    try:
-        found = write_table(violations(deduped, deduplicated=True), f"{out}/violations")
-        for t, (name, key, _) in SHOP_TABLES.items():
-            rules = found.where(F.col("table_name") == t).groupBy(F.col("row_id").alias(key)).agg(
-                F.sort_array(F.collect_set("rule")).alias("rules")
-            )
-            rows = deduped[t].join(rules, key, "left")
-            state = F.when(F.col("rules").isNull(), "clean").otherwise("quarantine")
-            rows.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{out}/tables/{name}")
-    finally:
-        for df in deduped.values():
-            df.unpersist()
+    found = write_table(violations(tables), f"{out}/violations")
+    for t, (name, key, _) in SHOP_TABLES.items():
+        rules = found.where(F.col("table_name") == t).groupBy(F.col("row_id").alias(key)).agg(
+            F.sort_array(F.collect_set("rule")).alias("rules")
+        )
+        rows = tables[t].distinct().join(rules, key, "left")
+        state = F.when(F.col("rules").isNull(), "clean").otherwise("quarantine")
+        rows.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{out}/tables/{name}")
     return found
 
 

@@ -7,11 +7,11 @@ value is reduced on the map side and never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.functions.dates import format_month
-from tabula.operators.cleaning import drop_copies
+from tabula.operators.cleaning import drop_copies, join_totals
 from tabula.operators.numbering import global_row_number, ntile_from_position
 from tabula.session import ensure_checkpoint_dir
 from tabula.sources.tables import read_table
@@ -75,16 +75,21 @@ def product_performance(products: DataFrame, items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"), F.sum("units").alias("units_sold"), _total("amount").alias("revenue"))
     catalogue = drop_copies(products, ["product_id"]).select(
         "product_id", "product_name", F.lower(F.trim("category")).alias("category"), "stock")
-    category = Window.partitionBy("category")
-    return catalogue.join(sold, "product_id", "left").select(
+    rows = catalogue.join(sold, "product_id", "left").select(
         "product_id", "product_name", "category", "stock",
         F.coalesce("order_count", F.lit(0)).alias("order_count"),
         F.coalesce("units_sold", F.lit(0)).alias("units_sold"),
         F.coalesce("revenue", F.lit(0)).cast(_REVENUE).alias("revenue"),
-    ).withColumns({
-        "category_rank": F.rank().over(category.orderBy(F.desc("revenue"))),
-        "category_share_pct": F.try_divide(F.col("revenue").cast("double"), F.sum("revenue").over(category).cast("double")) * 100,
-    })
+    )
+    # Products are numbered over all categories, so a category with very many products is spread over tasks.
+    placed = global_row_number(rows, [F.col("category").asc_nulls_first(), F.desc("revenue"), "product_id"], name="_place")
+    placed = placed.withColumn("_category", F.struct("category"))  # equal also where the category is NULL
+    ties = placed.groupBy("_category", "revenue").agg(F.min("_place").alias("_tie"))
+    totals = ties.groupBy("_category").agg(F.min("_tie").alias("_start"))
+    totals = totals.join(placed.groupBy("_category").agg(F.sum("revenue").alias("_sum")), "_category")
+    ranked = join_totals(join_totals(placed, ties, ["_category", "revenue"]), totals, ["_category"])
+    return ranked.select(*rows.columns, (F.col("_tie") - F.col("_start") + 1).cast("int").alias("category_rank"), (
+        F.try_divide(F.col("revenue").cast("double"), F.col("_sum").cast("double")) * 100).alias("category_share_pct"))
 
 
 def bought_together(items: DataFrame) -> DataFrame:
