@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, block by block.
 
 Vectors are cut into segments, and each segment into blocks of neighbouring
-rows with the largest and smallest value per term. Per query, the blocks are
-taken in order of the highest score that their terms allow, and scoring stops as
-soon as no remaining block can reach the query's k-th score.
+rows with the largest and smallest value per term. Per query, small panels of
+blocks are taken in order of the highest score that their terms allow, and scoring
+stops as soon as no remaining panel can reach the query's k-th score.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.llm.arrow import map_arrow
-from tabula.llm.vectors import BLOCK_ROWS, QUERY_ROWS, best_per_query, block, pack_blocks, rows_of, usable_vectors
+from tabula.llm.vectors import BLOCK_ROWS, QUERY_ROWS, Best, best_per_query, block, meet_blocks, pack_blocks, rows_of, usable_vectors
 from tabula.sources.tables import read_table
 
 RANGE_ROWS = 64
-_LOWEST = -float("inf")
+PANEL_RANGES = 8  # neighbouring ranges that are scored together
 
 
 def _index(batches, rows: int):
@@ -38,29 +38,24 @@ def _index(batches, rows: int):
 
 
 def search_segment(queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, data: np.ndarray,
-                   high: np.ndarray, low: np.ndarray, k: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best ids and scores per query within one segment (score -inf: fewer)."""
+                   high: np.ndarray, low: np.ndarray, k: int, rows: int) -> Best:
+    """The ``k`` best ids and scores per query within one segment."""
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    bounds = np.maximum.reduceat(bounds, np.arange(0, bounds.shape[1], PANEL_RANGES), axis=1)
     order = np.argsort(-bounds, axis=1)
-    best = np.full((len(queries), k), _LOWEST)
-    best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-    everyone = np.arange(len(queries))
+    best, everyone = Best(len(queries), k), np.arange(len(queries))
     for turn in range(bounds.shape[1]):
-        blocks = order[:, turn]
-        going = bounds[everyone, blocks] >= best[:, -1]
+        panels = order[:, turn]
+        going = bounds[everyone, panels] >= best.scores[:, -1]
         if not going.any():
             break
-        for b in np.unique(blocks[going]):
-            who = np.flatnonzero(going & (blocks == b))
-            some = slice(b * rows, (b + 1) * rows)
+        for p in np.unique(panels[going]):
+            who = np.flatnonzero(going & (panels == p))
+            some = slice(p * PANEL_RANGES * rows, (p + 1) * PANEL_RANGES * rows)
             scores = queries[who] @ data[some].T
-            scores[query_ids[who][:, None] == ids[some][None, :]] = _LOWEST
-            scores = np.hstack([best[who], scores])
-            names = np.hstack([best_ids[who], np.broadcast_to(ids[some], (len(who), len(ids[some])))])
-            first = np.lexsort((names, -scores), axis=1)[:, :k]
-            best[who] = np.take_along_axis(scores, first, axis=1)
-            best_ids[who] = np.take_along_axis(names, first, axis=1)
-    return best_ids, best
+            scores[query_ids[who][:, None] == ids[some][None, :]] = -np.inf
+            best.add(who, scores, ids[some])
+    return best
 
 
 def _search(batches, k: int, rows: int):
@@ -68,11 +63,9 @@ def _search(batches, k: int, rows: int):
         query_ids, queries = block(row["query_ids"], row["query_data"])
         ids, data = block(row["ids"], row["data"])
         high, low = (np.frombuffer(row[n], np.float64).reshape(-1, data.shape[1]) for n in ("high", "low"))
-        best_ids, best = search_segment(queries, query_ids, ids, data, high, low, k, rows)
-        kept = best > _LOWEST
+        who, found, scores = search_segment(queries, query_ids, ids, data, high, low, k, rows).found()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(query_ids, kept.sum(axis=1))), pa.array(best_ids[kept]), pa.array(best[kept].astype(np.int64))],
-            names=["query_id", "vec_id", "score"])
+            [pa.array(query_ids[who]), pa.array(found), pa.array(scores.astype(np.int64))], names=["query_id", "vec_id", "score"])
 
 
 def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -90,7 +83,7 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataF
     asked = pack_blocks(queries.withColumn("key", F.pmod(F.xxhash64("vec_id"), F.lit(groups))), 2 * QUERY_ROWS)
     visits = asked.select(F.col("ids").alias("query_ids"), F.col("data").alias("query_data"),
                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(segments - 1).cast("long"))).alias("key"))
-    found = map_arrow(visits.join(indexed, "key"), _search, "query_id bigint, vec_id bigint, score bigint", k, RANGE_ROWS)
+    found = map_arrow(meet_blocks(visits, indexed), _search, "query_id bigint, vec_id bigint, score bigint", k, RANGE_ROWS)
     return best_per_query(found, k, largest=True)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.llm.arrow import map_arrow
-from tabula.llm.vectors import BLOCK_ROWS, QUERY_ROWS, best_per_query, block, matrix_of, pack_blocks, rows_of, usable_vectors
+from tabula.llm.vectors import BLOCK_ROWS, QUERY_ROWS, best_per_query, block, matrix_of, meet_blocks, pack_blocks, rows_of, usable_vectors
 from tabula.session import output_path, run_id
 from tabula.sources.tables import read_table, write_table
 
@@ -192,7 +192,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     blocks = pack_blocks(asked.join(sizes, "key"), QUERY_ROWS, "parts")
     blocks = blocks.select("key", F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
     leaves = pack_blocks(filed.join(sizes, "key"), BLOCK_ROWS, "parts")
-    found = map_arrow(blocks.join(leaves, "key"), _compare, "query_id bigint, vec_id bigint, score double", k)
+    found = map_arrow(meet_blocks(blocks, leaves), _compare, "query_id bigint, vec_id bigint, score double", k)
     return best_per_query(found, k, largest=False)
 
 

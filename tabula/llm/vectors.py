@@ -90,6 +90,53 @@ def block(ids: bytes, data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return found, np.frombuffer(data, np.float64).reshape(len(found), -1)
 
 
+def meet_blocks(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of packed blocks joined by ``key``, by sorting.
+
+    Blocks are far larger than the sizes that Spark measures after compression,
+    so neither side is ever sent whole to every task.
+    """
+    return left.hint("merge").join(right.hint("merge"), "key")
+
+
+class Best:
+    """The ``k`` highest scores, and their ids, of each of ``n`` queries; ties go to the smaller id (score -inf: fewer)."""
+
+    def __init__(self, n: int, k: int):
+        self.scores = np.full((n, k), -np.inf)
+        self.ids = np.full((n, k), np.iinfo(np.int64).max)
+
+    def add(self, who: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in a matrix of scores, with a row for each query in ``who`` and a column for each id; -inf is left out."""
+        k, floor = self.scores.shape[1], self.scores[who, -1]
+        new = np.flatnonzero(floor == -np.inf)
+        if len(new) and scores.shape[1] > k:
+            floor[new] = np.partition(scores[new], -k, axis=1)[:, -k]
+        row, column = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
+        self.add_pairs(who[row], scores[row, column], ids[column])
+
+    def add_pairs(self, who: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in single scores, each with its query and id."""
+        k, last, last_id = self.scores.shape[1], self.scores[who, -1], self.ids[who, -1]
+        better = (scores > last) | ((scores == last) & (ids < last_id))
+        who, scores, ids = who[better], scores[better], ids[better]
+        touched = np.unique(who)
+        who = np.concatenate([np.repeat(touched, k), who])
+        scores = np.concatenate([self.scores[touched].ravel(), scores])
+        ids = np.concatenate([self.ids[touched].ravel(), ids])
+        order = np.lexsort((ids, -scores, who))
+        who, scores, ids = who[order], scores[order], ids[order]
+        place = np.arange(len(who)) - np.searchsorted(who, who)
+        first = place < k
+        self.scores[who[first], place[first]] = scores[first]
+        self.ids[who[first], place[first]] = ids[first]
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, id and score of all that was found."""
+        who, place = np.nonzero(self.scores > -np.inf)
+        return who, self.ids[who, place], self.scores[who, place]
+
+
 def best_per_query(found: DataFrame, k: int, largest: bool) -> DataFrame:
     """The ``k`` best rows of each query in (query_id, vec_id, score), ranked from 1, ties to the smaller ``vec_id``."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score") if largest else F.asc("score"), "vec_id")

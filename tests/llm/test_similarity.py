@@ -78,6 +78,15 @@ def test_exact_search_equals_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_exact_search_never_sends_all_blocks_to_every_task(spark):
+    _, table = _vectors(spark)
+    usable = vectors.usable_vectors(table)
+    found = block_search.top_k_inner_product(usable, usable.where("vec_id % 50 = 0"), k=5)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
 def test_tree_search_recall(spark):
     rows, table = _vectors(spark)
     usable = vectors.usable_vectors(table, nonzero=True)
