@@ -2,24 +2,27 @@
 
 Every vector's angles to a few reference directions are known. By the triangle
 inequality they bound its angle to an anchor, and with the two norms its score.
-Vectors are kept in ranges of like angles. A range is scored only for anchors for
-which its bounds overlap a window that is asked for.
+Vectors are kept in ranges of like angles. A few neighbouring ranges at a time are
+scored, for anchors for which the bounds of one overlap a window that is asked for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.llm.arrow import map_arrow
-from tabula.llm.vectors import BLOCK_ROWS, best_per_query, block, pack_blocks, rows_of, usable_vectors
+from tabula.llm.vectors import BLOCK_ROWS, Best, best_per_query, block, meet_blocks, pack_blocks, rows_of, usable_vectors
 from tabula.session import output_path, run_id
 from tabula.sources.tables import read_table, write_table
 
 DIRECTIONS = 16
 RANGE_ROWS = 32
+PANEL_RANGES = 16  # neighbouring ranges that are scored together
 ANCHOR_ROWS = 256
 _ANGLE_ERROR = 1e-6  # more than what rounding does to an angle taken from a cosine
 
@@ -77,22 +80,13 @@ class Segment:
         norms, turned = angles(self.anchors, directions)
         self.low, self.high = score_bounds(norms, turned, known[:, 4:4 + n], known[:, 4 + n:], short, long)
 
-    def scores(self, wanted: np.ndarray) -> np.ndarray:
-        """Inner products of the anchors with the ranges ``wanted`` for them; -inf elsewhere."""
-        found = np.full((len(self.anchors), len(self.rows)), -np.inf)
-        for r in np.flatnonzero(wanted.any(axis=0)):
-            who, some = np.flatnonzero(wanted[:, r]), slice(r * RANGE_ROWS, (r + 1) * RANGE_ROWS)
-            found[who, some] = self.anchors[who] @ self.rows[some].T
-        return found
-
-    def best(self, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Anchor and row of the ``k`` highest finite scores per anchor, ties to the smaller id."""
-        least = np.partition(scores, -k, axis=1)[:, -k:][:, :1] if scores.shape[1] > k else -np.inf
-        who, where = np.nonzero((scores >= least) & (scores > -np.inf))
-        order = np.lexsort((self.ids[where], -scores[who, where], who))
-        who, where = who[order], where[order]
-        first = np.arange(len(who)) - np.searchsorted(who, who) < k
-        return who[first], where[first]
+    def panels(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        """Anchors, rows and their inner products, for each few neighbouring ranges that are ``wanted`` for an anchor."""
+        for start in range(0, wanted.shape[1], PANEL_RANGES):
+            who = np.flatnonzero(wanted[:, start:start + PANEL_RANGES].any(axis=1))
+            if len(who):
+                some = slice(start * RANGE_ROWS, (start + PANEL_RANGES) * RANGE_ROWS)
+                yield who, some, self.anchors[who] @ self.rows[some].T
 
 
 def _positives(batches, directions: np.ndarray, k: int):
@@ -102,11 +96,13 @@ def _positives(batches, directions: np.ndarray, k: int):
         # Where one range alone holds k other rows of the label, no range that stays below its lowest score counts.
         alone = (s.first_label == label) & (s.last_label == label) & (np.arange(len(s.first_label)) < len(s.ids) // RANGE_ROWS)
         floor = np.where(alone, s.low, -np.inf).max(axis=1, keepdims=True) if k < RANGE_ROWS else -np.inf
-        scores = s.scores((s.first_label <= label) & (label <= s.last_label) & (s.high >= floor))
-        scores[(s.row_labels != label) | (s.ids == s.anchor_ids[:, None])] = -np.inf
-        who, where = s.best(scores, k)
+        best = Best(len(s.anchors), k)
+        for who, some, scores in s.panels((s.first_label <= label) & (label <= s.last_label) & (s.high >= floor)):
+            scores[(s.row_labels[some] != label[who]) | (s.ids[some] == s.anchor_ids[who, None])] = -np.inf
+            best.add(who, scores, s.ids[some])
+        who, found, scores = best.found()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(s.anchor_ids[who]), pa.array(s.ids[where]), pa.array(scores[who, where].astype(np.int64))],
+            [pa.array(s.anchor_ids[who]), pa.array(found), pa.array(scores.astype(np.int64))],
             names=["query_id", "vec_id", "score"])
 
 
@@ -116,14 +112,20 @@ def _negatives(batches, directions: np.ndarray, k: int, count: int, lowest: int,
         low, high = lowest * s.windows, highest * s.windows  # NaN where an anchor has fewer positives
         label = s.labels[:, None]
         overlap = np.any((100 * s.high[:, :, None] >= low[:, None]) & (100 * s.low[:, :, None] <= high[:, None]), axis=2)
-        scores = s.scores(overlap & ~((s.first_label == label) & (s.last_label == label)))
-        scores[s.row_labels == label] = -np.inf
-        for p in range(count):
-            inside = (100 * scores >= low[:, p:p + 1]) & (100 * scores <= high[:, p:p + 1])
-            who, where = s.best(np.where(inside, scores, -np.inf), k)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(s.anchor_ids[who]), pa.array(np.full(len(who), p + 1, np.int32)), pa.array(s.ids[where]),
-                 pa.array(scores[who, where].astype(np.int64))], names=["anchor_id", "positive", "negative_id", "negative_score"])
+        top = np.fmax.reduce(high, axis=1)
+        best = Best(len(s.anchors) * count, k)  # a place for each anchor and positive
+        for who, some, scores in s.panels(overlap & ~((s.first_label == label) & (s.last_label == label))):
+            least = np.fmin.reduce(np.maximum(low, 100 * best.scores[:, -1].reshape(low.shape)), axis=1)
+            inside = (100 * scores >= least[who, None]) & (100 * scores <= top[who, None])
+            row, column = np.nonzero(inside & (s.row_labels[some] != label[who]))
+            anchor, scores, ids = who[row], scores[row, column], s.ids[some][column]
+            for p in range(count):
+                fit = (100 * scores >= low[anchor, p]) & (100 * scores <= high[anchor, p])
+                best.add_pairs(anchor[fit] * count + p, scores[fit], ids[fit])
+        place, found, scores = best.found()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(s.anchor_ids[place // count]), pa.array((place % count + 1).astype(np.int32)), pa.array(found),
+             pa.array(scores.astype(np.int64))], names=["anchor_id", "positive", "negative_id", "negative_score"])
 
 
 def _visits(anchors: DataFrame, indexed: DataFrame, segments: int) -> DataFrame:
@@ -131,7 +133,7 @@ def _visits(anchors: DataFrame, indexed: DataFrame, segments: int) -> DataFrame:
     groups = max(1, -(-anchors.count() // ANCHOR_ROWS))
     asked = pack_blocks(anchors.withColumn("key", F.pmod(F.xxhash64("vec_id"), F.lit(groups))), 2 * ANCHOR_ROWS)
     keys = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(segments - 1).cast("long"))).alias("key")
-    return asked.select(F.col("ids").alias("anchor_ids"), F.col("data").alias("anchor_data"), keys).join(indexed, "key")
+    return meet_blocks(asked.select(F.col("ids").alias("anchor_ids"), F.col("data").alias("anchor_data"), keys), indexed)
 
 
 def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 3,

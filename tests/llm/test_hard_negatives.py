@@ -39,6 +39,15 @@ def test_mined_negatives_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == _expected(ids, labels, whole, anchors)
 
 
+def test_segments_are_never_sent_whole_to_every_task(spark):
+    rng = np.random.default_rng(7)
+    table = _table(spark, np.arange(60), (np.arange(60) % 3).tolist(), rng.normal(size=(60, 4)))
+    found = hard_negatives.hard_negatives(table, table.where("vec_id < 9"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
 def test_few_rows_and_none(spark):
     ids, labels, data = np.arange(5), np.array([1, 1, 2, 2, 3]), np.array([[1.0, 0], [1, 0], [0.7, 0.1], [0.6, 3], [-1, 0]])
     table = _table(spark, ids, labels.tolist(), data)
