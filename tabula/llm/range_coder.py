@@ -1,13 +1,15 @@
 """Adaptive context-mixing range coder for token ids.
 
-Ids are cut into blocks that are coded independently, so a damaged block costs
-only its own ids. Within a block an id is predicted from the two ids before it
-(order 2), from the one before it (order 1) and from how often ids of its size
-have occurred (order 0). Two predictions of the next id and the hit rates of
-all three orders are mixed into the probability that the predicted id comes;
-otherwise the id itself is coded by its size class. All blocks advance together,
-one id a step, as lanes of NumPy arrays; arithmetic is in whole numbers, so
-every machine decodes the same ids.
+A first pass over the ids learns which id mostly follows each id (order 1) and
+each pair of ids (order 2), how surely, and how frequent every id is (order 0).
+These tables are stored once, before the ids. The ids are then cut into blocks
+that are coded independently, so a damaged block costs only its own ids. Each
+block learns as it goes how far to trust the two orders, and mixes them into the
+probability that the predicted id comes; otherwise the id is coded by its
+frequency. All blocks advance together, one id a step, as lanes of NumPy arrays.
+Intervals become bits by the range variant of asymmetric numeral systems, which
+writes backwards and reads forwards without dividing. Arithmetic is in whole
+numbers, so every machine decodes the same ids.
 """
 
 from __future__ import annotations
@@ -19,199 +21,175 @@ import numpy as np
 
 BLOCK_IDS = 2048
 MAX_ID = (1 << 16) - 1
-_SLOTS = 1024
-_ONE = 1 << 12
-_LOW_RANGE = np.uint64(1 << 32)
-_LOW_BITS = np.uint64((1 << 32) - 1)
-_WORD = np.uint64(16)
-_CLASSES = 17
-_STEP = 24
-# Size-class frequencies take effect every so many ids.
-_REFRESH = 32
-
-# Log-odds of a probability in 1/4096 and back, in 1/256.
-_STRETCH = np.array([round(256 * math.log((p + 0.5) / (_ONE - p - 0.5))) for p in range(_ONE)], np.int64)
+_PAIR_SLOTS = 1 << 15
+_FLAG_BITS = 12
+_ONE = 1 << _FLAG_BITS
+_ID_BITS = 18
+_ALL = 1 << _ID_BITS
+# A prediction that comes true less often costs more in the tables than it saves.
+_LEAST_HITS = 8
+# A lane's state stays between this and 2 ** 63; it grows and shrinks by words of 32 bits.
+_LOW = 1 << 31
+_TABLES = np.dtype([("next_1", "<u2", MAX_ID + 1), ("odds_1", "i1", MAX_ID + 1), ("next_2", "<u2", _PAIR_SLOTS),
+                    ("odds_2", "i1", _PAIR_SLOTS), ("size", "<u4", MAX_ID + 1)])
+
+# Log-odds of a probability in 1/4096, in 1/16, and back from 1/256.
+_STRETCH = np.array([max(-127, min(127, round(16 * math.log((p + 0.5) / (_ONE - p - 0.5))))) for p in range(_ONE)], np.int8)
 _SQUASH = np.array([min(_ONE - 32, max(32, round(_ONE / (1 + math.exp(-x / 256))))) for x in range(-2047, 2048)], np.int64)
-_CLASS_OF = np.array([i.bit_length() for i in range(MAX_ID + 1)], np.int64)
-
-
-class _Model:
-    """What each lane has learned, and the coding steps for one id."""
-
-    def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.next = [np.zeros(lanes * _SLOTS, np.uint16) for _ in range(2)]
-        self.trust = [np.zeros(lanes * _SLOTS, np.int8) for _ in range(2)]
-        self.rate = [np.full(lanes * 8, _ONE // 8, np.int64) for _ in range(3)]
-        self.weight = [np.full(lanes, 1 << 14, np.int64) for _ in range(3)]
-        self.count = np.ones((lanes, _CLASSES), np.uint16)
-        self.steps = 0
-        self.before = [np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)]
-
-    def code(self, coder) -> np.ndarray:
-        """Code the next id of every lane and learn from it; the coder knows it or finds it out."""
-        last, second = self.before
-        slots = [self.lane * _SLOTS + (last * 40503 >> 4 & _SLOTS - 1),
-                 self.lane * _SLOTS + ((last * 40503 + second * 30011) >> 5 & _SLOTS - 1)]
-        trust = [t[s] for t, s in zip(self.trust, slots)]
-        guesses = [n[s].astype(np.int64) for n, s in zip(self.next, slots)]
-        guess = np.where(trust[1] > 0, guesses[1], guesses[0])
-        agree = guesses[0] == guesses[1]
-        rates = [self.lane * 8, self.lane * 8 + trust[0] + 4 * agree, self.lane * 8 + trust[1] + 4 * agree]
-        chance = [r[i] for r, i in zip(self.rate, rates)]
-        odds = [_STRETCH[c] for c in chance]
-        mixed = (self.weight[0] * odds[0] + self.weight[1] * odds[1] + self.weight[2] * odds[2]) >> 16
-        p = _SQUASH[np.clip(mixed, -2047, 2047) + 2047]
-
-        hit = coder.flag(guess, p)
-        if self.steps % _REFRESH == 0:
-            self.below = np.zeros((len(self.lane), _CLASSES + 1), np.uint16)
-            np.cumsum(self.count, axis=1, dtype=np.uint16, out=self.below[:, 1:])
-            self.total = int(self.below[0, -1]) if len(self.lane) else 1
-        self.steps += 1
-        kind = coder.symbol(self.below, self.total, hit)
-        ids = np.where(hit, guess, coder.rest(kind, hit))
-
-        error = (hit * _ONE - p) * 6
-        for order in range(3):
-            self.weight[order] += error * odds[order] >> 14
-            self.rate[order][rates[order]] = np.clip(chance[order] + ((hit * (_ONE - 1) - chance[order]) >> 4), 1, _ONE - 2)
-        self.count[self.lane, _CLASS_OF[ids]] += _STEP
-        for order in range(2):
-            right = guesses[order] == ids
-            self.next[order][slots[order]] = ids
-            self.trust[order][slots[order]] = np.where(right, np.minimum(trust[order] + 1, 3), 0)
-        self.before = [ids, last]
-        return ids
-
-
-class _Writer:
-    def __init__(self, ids: np.ndarray):
-        lanes, steps = ids.shape
-        self.ids, self.at = ids, 0
-        self.low = np.zeros(lanes, np.uint64)
-        self.range = np.full(lanes, 1 << 48, np.uint64)
-        self.room = 3 * steps + 4
-        self.out = np.zeros(lanes * self.room, np.uint32)
-        self.used = np.arange(lanes) * self.room
-
-    def _narrow(self, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        part = self.range // total.astype(np.uint64)
-        self.low += part * start.astype(np.uint64)
-        self.range = part * size.astype(np.uint64)
-        short = self.range < _LOW_RANGE
-        self.out[self.used] = self.low >> np.uint64(32)
-        self.used += short
-        shift = short * _WORD
-        self.low = np.where(short, self.low & _LOW_BITS, self.low) << shift
-        self.range <<= shift
-
-    def flag(self, guess, p):
-        hit = self.ids[:, self.at] == guess
-        self._narrow(np.where(hit, 0, p), np.where(hit, p, _ONE - p), np.full_like(p, _ONE))
-        return hit
-
-    def symbol(self, below, total, skip):
-        kind = _CLASS_OF[self.ids[:, self.at]]
-        cell = np.arange(len(kind)) * (_CLASSES + 1) + kind
-        start, stop = below.ravel()[cell].astype(np.int64), below.ravel()[cell + 1].astype(np.int64)
-        self._narrow(np.where(skip, 0, start), np.where(skip, 1, stop - start), np.where(skip, 1, total))
-        return kind
-
-    def rest(self, kind, skip):
-        ids = self.ids[:, self.at]
-        size = np.where(skip | (kind < 2), 1, 1 << np.maximum(kind - 1, 0))
-        self._narrow(np.where(skip, 0, ids & size - 1), np.ones_like(size), size)
-        self.at += 1
-        return ids
-
-    def finish(self) -> tuple[np.ndarray, np.ndarray]:
-        """The words of all lanes, one after another, and the number of each lane's words."""
-        for shift in (32, 16, 0):
-            self.out[self.used] = (self.low >> np.uint64(shift)) & np.uint64(0x1FFFF if shift == 32 else 0xFFFF)
-            self.used += 1
-        lanes = len(self.low)
-        words = self.out.reshape(lanes, self.room)
-        sizes = self.used - np.arange(lanes) * self.room
-        for j in range(int(sizes.max(initial=1)) - 1, 0, -1):
-            words[:, j - 1] += words[:, j] >> 16
-        return words[np.arange(self.room) < sizes[:, None]].astype("<u2"), sizes
-
-
-class _Reader:
-    def __init__(self, words: np.ndarray, sizes: np.ndarray):
-        self.words = np.concatenate([words, np.zeros(4, "<u2")]).astype(np.uint64)
-        self.at = np.cumsum(sizes) - sizes
-        self.code = np.zeros(len(sizes), np.uint64)
-        for _ in range(3):
-            self.code = self.code << _WORD | self.words[self.at]
-            self.at = self.at + 1
-        self.range = np.full(len(sizes), 1 << 48, np.uint64)
-        self.end = len(words)
-
-    def _place(self, total: np.ndarray) -> np.ndarray:
-        self.part = self.range // total.astype(np.uint64)
-        return np.minimum((self.code // self.part).astype(np.int64), total - 1)
-
-    def _narrow(self, start: np.ndarray, size: np.ndarray) -> None:
-        self.code -= self.part * start.astype(np.uint64)
-        self.range = self.part * size.astype(np.uint64)
-        short = self.range < _LOW_RANGE
-        shift = short * _WORD
-        self.code = self.code << shift | self.words[np.minimum(self.at, self.end)] * short
-        self.range <<= shift
-        self.at += short
-
-    def flag(self, guess, p):
-        hit = self._place(np.full_like(p, _ONE)) < p
-        self._narrow(np.where(hit, 0, p), np.where(hit, p, _ONE - p))
-        return hit
-
-    def symbol(self, below, total, skip):
-        place = self._place(np.where(skip, 1, total))
-        kind = np.count_nonzero(below[:, 1:_CLASSES] <= place.astype(np.uint16)[:, None], axis=1)
-        cell = np.arange(len(kind)) * (_CLASSES + 1) + kind
-        start, stop = below.ravel()[cell].astype(np.int64), below.ravel()[cell + 1].astype(np.int64)
-        self._narrow(np.where(skip, 0, start), np.where(skip, 1, stop - start))
-        return kind
-
-    def rest(self, kind, skip):
-        size = np.where(skip | (kind < 2), 1, 1 << np.maximum(kind - 1, 0))
-        place = self._place(size)
-        self._narrow(np.where(skip, 0, place), np.ones_like(size))
-        return np.where(kind < 2, kind, size + place)
+
+
+def _pair_slot(last: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (last * 40503 + second * 30011 >> 5) & _PAIR_SLOTS - 1
+
+
+def _followers(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Contexts, the id that follows each most often, and its log-odds; a key is a context and the id behind it."""
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    counts = np.diff(first, append=len(keys))
+    pairs = keys[first].astype(np.int64)
+    contexts = pairs >> 16
+    start = np.flatnonzero(np.diff(contexts, prepend=-1))
+    best = np.maximum.reduceat(counts << 16 | pairs & MAX_ID, start)
+    chance = (best >> 16) * _ONE // (np.add.reduceat(counts, start) + 2)
+    pays = best >> 16 >= _LEAST_HITS
+    return contexts[start][pays], best[pays] & MAX_ID, _STRETCH[chance[pays]]
+
+
+def _learn(steps: np.ndarray) -> np.ndarray:
+    """The tables for ids given as one row a step and one column a block."""
+    tables = np.zeros((), _TABLES)
+    tables["odds_1"], tables["odds_2"] = -127, -127
+    keys = np.empty(steps.shape, np.uint32)
+    for order in (1, 2):
+        last = second = np.zeros(steps.shape[1], np.int64)
+        for step, ids in enumerate(steps):
+            keys[step] = (last if order == 1 else _pair_slot(last, second)) << 16 | ids
+            last, second = ids.astype(np.int64), last
+        contexts, tables[f"next_{order}"][contexts], tables[f"odds_{order}"][contexts] = _followers(keys.ravel())
+    counts = np.bincount(steps.ravel(), minlength=MAX_ID + 1)
+    size = (counts > 0) + counts * (_ALL - np.count_nonzero(counts)) // steps.size
+    size[counts.argmax()] += _ALL - size.sum()
+    tables["size"] = size
+    return tables
+
+
+class _Mixer:
+    """Predicts the next id of every lane, and learns how far to trust each order."""
+
+    def __init__(self, tables: np.ndarray, lanes: int):
+        self.next = [tables[f"next_{order}"].astype(np.int64) for order in (1, 2)]
+        self.odds = [tables[f"odds_{order}"].astype(np.int64) << 4 for order in (1, 2)]
+        self.weight = [np.full(lanes, 1 << 15, np.int64) for _ in range(2)]
+        self.last = self.second = np.zeros(lanes, np.int64)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """The likeliest ids and their probabilities in 1/4096."""
+        pair = _pair_slot(self.last, self.second)
+        self.seen = self.odds[0].take(self.last), self.odds[1].take(pair)
+        guess = np.where(self.seen[1] > self.seen[0], self.next[1].take(pair), self.next[0].take(self.last))
+        mixed = (self.weight[0] * self.seen[0] + self.weight[1] * self.seen[1] >> 16) + 2047
+        self.chance = _SQUASH.take(mixed, mode="clip")
+        return guess, self.chance
+
+    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
+        error = ((hit * _ONE) - self.chance) * 6
+        for weight, odds in zip(self.weight, self.seen):
+            weight += error * odds >> 14
+        self.last, self.second = ids, self.last
+
+
+def _write(steps: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all lanes, one after another, and the number of each lane's words."""
+    n, lanes = steps.shape
+    mixer, flags = _Mixer(tables, lanes), np.empty((n, lanes), np.int16)
+    for step in range(n):
+        ids = steps[step].astype(np.int64)
+        guess, chance = mixer.predict()
+        hit = guess == ids
+        # Above 0 the prediction came, below 0 it did not.
+        flags[step] = np.where(hit, chance, -chance)
+        mixer.learn(ids, hit)
+    sizes = tables["size"].astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    room = n + 2
+    out, ends = np.zeros(lanes * room, "<u4"), np.arange(1, lanes + 1) * room
+    at, state = ends - 1, np.full(lanes, _LOW, np.int64)
+    for step in range(n - 1, -1, -1):
+        flag = flags[step].astype(np.int64)
+        hit = flag > 0
+        size, start = np.where(hit, _ALL, sizes.take(steps[step])), np.where(hit, 0, starts.take(steps[step]))
+        part, below = np.where(hit, flag, _ONE + flag), np.where(hit, 0, -flag)
+        full = state >= size * part << 63 - _FLAG_BITS - _ID_BITS
+        out[at] = state & 0xFFFFFFFF
+        at -= full
+        state >>= full * 32
+        for width, bits, base in ((size, _ID_BITS, start), (part, _FLAG_BITS, below)):
+            times = state // width
+            state += (times << bits) - times * width + base
+    out[at], out[at - 1] = state & 0xFFFFFFFF, state >> 32
+    used = ends - at + 1
+    return out.reshape(lanes, room)[np.arange(room) >= room - used[:, None]], used
+
+
+def _read(words: np.ndarray, used: np.ndarray, tables: np.ndarray, n: int) -> np.ndarray:
+    """The ids of all lanes, one row a step."""
+    mixer, steps = _Mixer(tables, len(used)), np.empty((n, len(used)), np.uint16)
+    sizes = tables["size"].astype(np.int64)
+    id_at = np.repeat(np.arange(MAX_ID + 1, dtype=np.uint16), sizes)
+    starts = np.cumsum(sizes) - sizes
+    words = np.append(words, np.zeros(2, "<u4")).astype(np.int64)
+    at = np.cumsum(used) - used
+    state = words[at] << 32 | words[at + 1]
+    at += 2
+    for step in range(n):
+        guess, chance = mixer.predict()
+        place = state & _ONE - 1
+        hit = place < chance
+        state = np.where(hit, chance, _ONE - chance) * (state >> _FLAG_BITS) + place - np.where(hit, 0, chance)
+        place = state & _ALL - 1
+        ids = id_at.take(place).astype(np.int64)
+        state = np.where(hit, state, sizes.take(ids) * (state >> _ID_BITS) + place - starts.take(ids))
+        ids = np.where(hit, guess, ids)
+        short = state < _LOW
+        state = np.where(short, state << 32 | words.take(at, mode="clip"), state)
+        at += short
+        steps[step] = ids
+        mixer.learn(ids, hit)
+    return steps
 
 
 def encode_blocks(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Payload, words per block and CRC-32 per block of ``ids`` (each at most ``MAX_ID``)."""
+    """Payload, and 32-bit words and CRC-32 of the tables and then of each block of ``ids`` (each at most ``MAX_ID``)."""
     if not len(ids):
         return b"", b"", b""
     if ids.max() > MAX_ID:
         raise ValueError(f"ids above {MAX_ID} do not fit this format")
-    blocks = -(-len(ids) // BLOCK_IDS)
-    lanes = np.zeros((blocks, min(BLOCK_IDS, len(ids))), np.int64)
+    lanes = np.zeros((-(-len(ids) // BLOCK_IDS), min(BLOCK_IDS, len(ids))), np.uint16)
     lanes.ravel()[:len(ids)] = ids
-    writer, model = _Writer(lanes), _Model(blocks)
-    for _ in range(lanes.shape[1]):
-        model.code(writer)
-    words, sizes = writer.finish()
+    steps = np.ascontiguousarray(lanes.T)
+    tables = _learn(steps)
+    words, used = _write(steps, tables)
+    packed = zlib.compress(tables.tobytes(), 6)
+    packed += bytes(-len(packed) % 4)
     plain = ids.astype("<u4")
-    checks = [zlib.crc32(plain[i:i + BLOCK_IDS].tobytes()) for i in range(0, len(ids), BLOCK_IDS)]
-    return words.tobytes(), sizes.astype("<u4").tobytes(), np.array(checks, "<u4").tobytes()
+    checks = [zlib.crc32(packed), *(zlib.crc32(plain[i:i + BLOCK_IDS].tobytes()) for i in range(0, len(ids), BLOCK_IDS))]
+    return packed + words.tobytes(), np.array([len(packed) // 4, *used], "<u4").tobytes(), np.array(checks, "<u4").tobytes()
 
 
 def decode_blocks(payload: bytes, sizes: bytes, checks: bytes, n: int) -> np.ndarray:
-    """The ``n`` ids back; a block whose checksum differs raises ValueError."""
+    """The ``n`` ids back; tables or a block whose checksum differs raise ValueError."""
     if not n:
         return np.zeros(0, "<u4")
-    lengths = np.frombuffer(sizes, "<u4").astype(np.int64)
-    reader, model = _Reader(np.frombuffer(payload, "<u2"), lengths), _Model(len(lengths))
-    steps = min(BLOCK_IDS, n)
-    lanes = np.empty((len(lengths), steps), "<u4")
-    for step in range(steps):
-        lanes[:, step] = model.code(reader)
-    ids = lanes.ravel()[:n]
-    for block, check in enumerate(np.frombuffer(checks, "<u4").tolist()):
+    first, *used = np.frombuffer(sizes, "<u4").tolist()
+    check, *block_checks = np.frombuffer(checks, "<u4").tolist()
+    packed = payload[:4 * first]
+    if zlib.crc32(packed) != check:
+        raise ValueError("the tables are damaged")
+    tables = np.frombuffer(zlib.decompressobj().decompress(packed), _TABLES)[0]
+    steps = _read(np.frombuffer(payload, "<u4", offset=4 * first), np.array(used), tables, min(BLOCK_IDS, n))
+    ids = steps.T.ravel()[:n].astype("<u4")
+    for block, check in enumerate(block_checks):
         if zlib.crc32(ids[block * BLOCK_IDS:(block + 1) * BLOCK_IDS].tobytes()) != check:
             raise ValueError(f"block {block} is damaged")
     return ids

@@ -23,6 +23,8 @@ from tabula.llm.arrow import KEPT
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHE_BYTES = 64 << 20
 _ENTRY_BYTES = 150
+# Longer stretches without a space, such as Chinese lines, hardly ever recur.
+_LONG_WORD = 200
 # Stands for the space before a word that begins a line.
 _LINE_START = "\0\n"
 _LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
@@ -96,9 +98,11 @@ class Encoder:
         # Where letters stay together and marks apart, single words can go straight to the merges.
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str(" abC, é\nab") if self.tokenizer.pre_tokenizer else []
         self.direct = self.tokenizer.normalizer is None and [t for t, _ in split] == ["ĠabC", ",", "ĠÃ©", "Ċ", "ab"]
+        # Some vocabularies do the same with lower-case letters and drop white space, so a word is the same everywhere.
+        self.bare = [t for t, _ in split] == ["abC", ",", "Ã©", "ab"] and self.tokenizer.normalizer.normalize_str("abC, É") == "abc, é"
         self.merge = self.tokenizer.model.tokenize
         self.shown = dict(enumerate(byte_characters()))
-        self.stops = {mark: self._merged(mark) for mark in ".,;:!?\n"} if self.direct else {}
+        self.stops = {mark: self._merged(mark) for mark in ".,;:!?\n"} if self.direct or self.bare else {}
 
     def _merged(self, text: str) -> bytes:
         """The ids of a text that is not cut before merging."""
@@ -106,12 +110,18 @@ class Encoder:
 
     def _word(self, word: str) -> bytes | None:
         """The ids of a plain word of Latin letters with at most one mark behind it; None for all others."""
-        before, start = (self.stops["\n"], "") if word.startswith(_LINE_START) else (b"", " ")
-        letters = word[2:] if before else word
+        before, start = b"", " "
+        if self.bare:
+            word, start = word.lower(), ""
+        elif word.startswith(_LINE_START):
+            before, start, word = self.stops["\n"], "", word[2:]
+        letters = word
         after = self.stops.get(letters[-1:], b"")
         if after:
             letters = letters[:-1]
         if letters.isalpha() and max(letters) < "\u0250":
+            if after and not before and letters in self.known:
+                return self.known[letters] + after
             return before + self._merged(start + letters) + after
         return None
 
@@ -126,10 +136,10 @@ class Encoder:
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of words that follow a space, many words to a call with marks between them."""
         found = {}
-        if self.direct:
+        if self.direct or self.bare:
             found = {word: ids for word in words if (ids := self._word(word)) is not None}
             words = [word for word in words if word not in found]
-        plain = [w for w in words if w.split() == [w] and "\0" not in w] if self.mark else []
+        plain = [w for w in words if len(w) <= _LONG_WORD and w.split() == [w] and "\0" not in w] if self.mark else []
         odd = list({*words}.difference(plain))
         whole = [word[1:] if self.direct and word.startswith(_LINE_START) else " " + word for word in odd]
         found.update(zip(odd, self.encode_whole(whole), strict=True))
@@ -144,6 +154,8 @@ class Encoder:
         return found
 
     def _cut(self, text: str) -> list[str]:
+        if self.bare:
+            return f" {text}".replace("\n", " ").split(" ")
         if _AMBIGUOUS_SPACE.search(text) or (self.direct and "\0" in text):
             return [text]
         if self.direct and "\n" in text:

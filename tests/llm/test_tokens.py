@@ -104,6 +104,35 @@ def test_range_coder_round_trip(ids):
     assert (range_coder.decode_blocks(*coded, len(ids)) == ids).all()
 
 
+def test_range_coder_comes_near_the_entropy_of_independent_ids():
+    ids = (np.random.default_rng(5).geometric(0.005, 200000) * 29 % 40000).astype("<u4")
+    coded = range_coder.encode_blocks(ids)
+    assert (range_coder.decode_blocks(*coded, len(ids)) == ids).all()
+    shares = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert 8 * sum(map(len, coded)) / len(ids) < 1.08 * -(shares * np.log2(shares)).sum()
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoding_by_words_equals_the_library(folder, name):
+    parts = ["The", "the,", "THE.", "İstanbul", "ΟΔΟΣ", "e\u0301te\u0301", "\u0301", "it's", "I'M", "'s", "Ⱥb", "Straße!", "ǅ", "ª", "a1b22", ",", ".,", "|", "",
+             "x\x1cy", "\x1f", "\xa0", "a\u2003b", "\r", "日本語", "<|endoftext|>", "\0", "ſ", "ŉ", "ab?!", "word" * 80]
+    rng = np.random.default_rng(3)
+    texts = ["".join(parts[i] + " \n"[int(rng.random() < 0.2)] for i in rng.integers(0, len(parts), 12)) for _ in range(400)]
+    encoder = tokenizing.Encoder(tokenizing.tokenizer_from_file(f"{folder}/{name}"))
+    whole = encoder.encode_whole(texts)
+    assert encoder.encode(texts[:200]) + encoder.encode(texts[200:]) == whole
+
+
+def test_plain_words_in_lower_case_vocabularies_go_straight_to_the_merges(folder):
+    encoder = tokenizing.Encoder(tokenizing.tokenizer_from_file(f"{folder}/word_bpe_49k.json"))
+    text = "The naïve Fox ran,\nthen it slept.  On"
+    whole, sent = encoder.encode_whole([text]), []
+    library = encoder.encode_whole
+    encoder.encode_whole = lambda texts: sent.extend(texts) or library(texts)
+    assert encoder.encode([text]) == whole
+    assert not "".join(sent).strip()
+
+
 def test_range_coder_notices_damage():
     ids = np.arange(3000, dtype="<u4") * 7 % 1000
     payload, sizes, checks = range_coder.encode_blocks(ids)
