@@ -140,6 +140,27 @@ def test_base_spans_equal_those_of_regular_expressions(spark):
     assert [[tuple(s) for s in r["secrets"]] for r in found] == expected
 
 
+def test_training_strings_equal_those_of_regular_expressions_and_texts_are_read_once(spark):
+    rng = random.Random(12)
+    # Made-up secrets, names and odd pieces in any order; repeated, empty and missing texts.
+    parts = ["password", "my_Token", "apikey=", "AKIA", ": ", "=", " ", " ", "é", "\n", "-", ".", "0f" * 15, "A1B2" * 5, "x/y+z=", "connection_handler", "abcdef"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(800)]
+    texts += texts[:50] + [None, "", "f" * 5000, "a" * 11, "a" * 12]
+    expected = set()
+    for text in filter(None, texts):
+        values = [m[2] for m in re.finditer(secret_scan.ASSIGN, text, re.ASCII) if len(m[2]) >= 12]
+        rest = re.sub(secret_scan.ASSIGN, " ", text, flags=re.ASCII)
+        for pattern in ("AKIA[A-Z0-9]{16,}", "[0-9a-f]{24,}"):
+            values += re.findall(pattern, text)
+            rest = re.sub(pattern, " ", rest)
+        expected |= {(True, v[:64]) for v in values} | {(False, v[:64]) for v in re.findall("[A-Za-z0-9+/_=-]{12,}", rest)}
+    strings = secret_scan.training_strings(spark.createDataFrame([(t,) for t in texts], "text string"), 100_000)
+    found = [tuple(r) for r in strings.collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    final = strings._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Generate explode") == 1 and "ReusedExchange" in final
+
+
 def test_toxicity_scores_equal_a_plain_sum(spark):
     names, weights = ("bad", "grump*", "ugly"), [2.0, 1.5, 0.5, -1.0]
     texts = [None, "", "a good day", "BAD, bad... bad!", "grumpy-ugly grumpkin", "grum", "word " * 50_000 + "ugly"]
