shop_sales_cube: add up the order lines once for all subtotals

Symptom: shop_sales_cube wrote 284 MB and read 358 MB of shuffle for about 0.03 GB of tables.
Evidence: subtotals with and without category were two branches. Each added up all lines by order and category in a shuffle of its own and then shuffled the result by order again.
Fix: one table of orders and categories now serves all subtotals. The first category row of each order is marked, so orders are counted right where categories are added up, and the subtotals are made of the finest totals.
Effect: at 1 GB of input CPU 473 -> 308 s, shuffle 2.90 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 1717 -> 1030 s, shuffle 17.68 -> 11.52 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 359 -> 245 s, shuffle 2.50 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -7,7 +7,7 @@ value is reduced on the map side and never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.dates import format_month
@@ -124,20 +124,20 @@ def sales_cube(orders: DataFrame, items: DataFrame, products: DataFrame) -> Data
         "order_id", "product_id", "quantity", (F.col("quantity") * F.col("unit_price")).alias("amount"))
     by_category = lines.join(kinds, "product_id", "left").groupBy("order_id", "category").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
-    by_order = by_category.groupBy("order_id").agg(
-        F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+    # An order has at most one row for each category. Counting only the first of them counts orders where categories are added up.
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    sales = by_category.withColumn("first", first.cast("int")).join(placed, "order_id", "left")
     columns = ["month", "category", "status"]
-
-    def grouped(rows: DataFrame, sets: list[list[str]]) -> DataFrame:
-        # Each order has one row for each value here, so counting rows counts distinct orders.
-        names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]
-        return rows.join(placed, "order_id", "left").groupingSets(sets, *columns).agg(
-            F.concat_ws(",", *names).alias("grouped_by"), F.sum("lines").alias("line_count"),
-            F.count(F.lit(1)).alias("order_count"), F.sum("units").alias("units"), _total("amount").alias("revenue"))
-
-    with_category = grouped(by_category, [columns, ["month", "category"], ["category", "status"], ["category"]])
-    without = grouped(by_order.withColumn("category", F.lit(None).cast("string")), [["month", "status"], ["month"], ["status"], []])
-    return with_category.unionByName(without).select("grouped_by", *columns, "line_count", "order_count", "units", "revenue")
+    # Subtotals are made of the finest totals, so the orders are added up once and not once for every subtotal.
+    finest = sales.groupBy(*columns).agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("in_category"), F.sum("first").alias("orders"),
+        F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]
+    return finest.cube(*columns).agg(
+        F.concat_ws(",", *names).alias("grouped_by"), F.sum("lines").alias("line_count"),
+        F.when(F.grouping("category") == 0, F.sum("in_category")).otherwise(F.sum("orders")).alias("order_count"),
+        F.sum("units").alias("units"), _total("amount").alias("revenue"),
+    ).select("grouped_by", *columns, "line_count", "order_count", "units", "revenue")
 
 
 # ---------------------------------------------------------------- jobs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -80,3 +81,16 @@ def test_sales_cube(orders, items, products):
     for grouped_by in {key[0] for key in rows}:
         assert sum(value[0] for key, value in rows.items() if key[0] == grouped_by) == 5
     assert len({key[0] for key in rows}) == 8
+
+
+def test_sales_cube_counts_orders_of_several_categories_once(spark, orders):
+    products = spark.createDataFrame([(1, " Toys"), (2, "toys "), (3, "Home"), (4, None)], "product_id long, category string")
+    lines = [(1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 1, 4), (5, 1, None), (6, 2, 3), (7, 999, 3), (8, None, 1), (9, None, 3), (9, None, 3)]
+    items = spark.createDataFrame([(*line, 1, None) for line in lines],
+                                  "order_item_id long, order_id long, product_id long, quantity int, unit_price decimal(10,2)")
+    cube = shop_reports.sales_cube(orders, items, products)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\w+, category#", plan)) == 1  # the lines are added up once for all subtotals
+    counts = {(r["grouped_by"], r["category"]): (r["line_count"], r["order_count"]) for r in cube.collect() if r["grouped_by"] in ("", "category")}
+    assert counts == {("", None): (9, 4), ("category", "toys"): (3, 2), ("category", "home"): (4, 4), ("category", None): (2, 1)}
+    assert shop_reports.sales_cube(orders, items.limit(0), products).collect() == []
