@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabula.plans import housing as H
 
@@ -81,6 +85,21 @@ def test_duplicates_before_and_after_fill(sales):
     assert kept == [1, 3, 4, 5, 6, 7, 9]
 
 
+def test_dedupe_keeps_the_smallest_row_whole_and_shuffles_only_what_is_used(spark, sales):
+    first = sales.where("unique_id = 1")
+    again = [first.withColumns({"unique_id": F.lit(i).cast("long"), "land_use": F.lit(use), "sale_date": F.lit(at).cast("timestamp_ntz")})
+             for i, use, at in ((5, "B", "2015-03-01 10:00:00"), (5, "A", "2015-03-01 12:00:00"), (5, "A", "2015-03-01 11:00:00"), (None, "C", "2015-03-01"))]
+    for rows, kept in ((again[:3], (5, "A", 11)), (again[:3] * 2, (5, "A", 11)), (again, (None, "C", 0))):
+        table = reduce(DataFrame.unionAll, rows)
+        for given in (table, H.standardize_date(table)):
+            result = H.remove_duplicates(given)
+            assert result.columns == given.columns
+            assert [(r.unique_id, r.land_use, r.sale_date.hour) for r in result.collect()] == [kept]
+            assert {*result.collect()} <= {*given.collect()}
+    priced = H.clean(sales, dedupe=True).select("parcel_id", "unique_id", "sale_date_converted", "sale_price")
+    assert "owner_name" not in re.sub(r"Scan [^\n]*", "", priced._jdf.queryExecution().executedPlan().toString())
+
+
 def test_clean_job_columns_and_dedupe(sales):
     out = H.clean(sales)
     assert out.columns == H.CLEAN_COLUMNS and out.count() == 9
