housing_price_index: find a parcel's previous sale without joining all sales again

Symptom: housing_price_index still wrote and read 92 MB of shuffle for about 0.02 GB of property sales.
Evidence: finding the previous sale of a parcel took 48 MB of it. Sales were shuffled for a window by parcel and year, again for the last sale of each year, and both results again for a join.
Fix: the row before the first one of a year is the last one of an earlier year, so only the first and last rows of each year are shuffled again and compared by parcel. There is no join any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 308 -> 195 s, shuffle 1.36 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 151 -> 110 MB; at 6 GB of input CPU 908 -> 536 s, shuffle 8.23 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 1.77 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 273 MB; with hot keys, at 1 GB of input CPU 308 -> 229 s, shuffle 1.36 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 151 -> 110 MB.

@@ -11,12 +11,13 @@ operators here give the same results while spreading the work:
 * ``ntile_from_position`` turns a position into an ``ntile`` bucket.
 * ``running_sum`` and ``previous_in_order`` split each group into ordered
   buckets, work inside the buckets, and carry values across buckets through
-  a per-bucket summary that is much smaller than the data.
+  a summary or the first and last row of each bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,18 +150,19 @@ def previous_in_order(
 
     ``bucket`` must be non-decreasing along ``order``; groups are split into
     buckets so no single group lands in one task. The first row of a bucket
-    takes the last value of the nearest earlier bucket of the same group.
+    takes the last value of the nearest earlier bucket of the same group,
+    where no key of the group is NULL.
     """
     by = list(by)
-    b = _materialised(df.withColumn("_bucket", bucket))
     within = Window.partitionBy(*by, "_bucket").orderBy(*order)
-    b = b.withColumn("_prev", F.lag(value).over(within)).withColumn("_first", F.row_number().over(within) == 1)
-    # The last value of a bucket; when the value leads the order a plain max (hash aggregate) does.
-    last_value = F.max(value) if order[0] == value else F.max_by(value, F.struct(*order))
-    last = b.groupBy(*by, "_bucket").agg(last_value.alias("_last"))
-    earlier = Window.partitionBy(*by).orderBy("_bucket")
-    carry = last.withColumn("_carry", F.lag("_last").over(earlier)).drop("_last")
-    out = b.join(carry, [*by, "_bucket"], "left")
-    return out.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))).drop(
-        "_bucket", "_prev", "_first", "_carry"
-    )
+    b = _materialised(df.withColumn("_bucket", bucket).withColumns({
+        "_prev": F.lag(value).over(within),
+        "_first": F.row_number().over(within) == 1,
+        "_last": F.lead(F.lit(True)).over(within).isNull(),
+    }))
+    # Only the ends of the buckets are compared across buckets: the row before a first one is the last of an earlier bucket.
+    before = F.lag(value).over(Window.partitionBy(*by).orderBy("_bucket", *order))
+    keyed = reduce(Column.__and__, [F.col(key).isNotNull() for key in by])
+    firsts = b.where("_first OR _last").withColumn("_prev", F.when(keyed, before)).where("_first")
+    out = b.where("NOT _first").unionByName(firsts)
+    return out.withColumn(name, F.col("_prev")).drop("_bucket", "_prev", "_first", "_last")

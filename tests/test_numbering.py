@@ -49,3 +49,16 @@ def test_previous_in_order_matches_lag(spark):
     got = previous_in_order(df, "id", by=["g"], order=["d", "id"], bucket=F.floor(F.col("d") / 7), name="p")
     expected = df.select("id", F.lag("id").over(Window.partitionBy("g").orderBy("d", "id")).alias("p"))
     assert sorted(got.select("id", "p").collect()) == sorted(expected.collect())
+
+
+def test_previous_in_order_with_missing_keys_and_values(spark):
+    rows = [(1, "a", 1), (1, None, 2), (1, "c", 9), (1, "d", 30), (1, "e", None), (None, "f", 1), (None, "g", 2), (None, "h", 9), (2, "i", 3)]
+    df = spark.createDataFrame(rows, "g int, v string, d int")
+    got = previous_in_order(df, "v", by=["g"], order=["d"], bucket=F.floor(F.col("d") / 7), name="p")
+    assert got.columns == ["g", "v", "d", "p"]
+    expected = [(1, "a", 1, "e"), (1, None, 2, "a"), (1, "c", 9, None), (1, "d", 30, "c"), (1, "e", None, None),
+                (None, "f", 1, None), (None, "g", 2, "f"), (None, "h", 9, None), (2, "i", 3, None)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+    # Buckets are linked by their first and last rows; the rows themselves are not shuffled again for a join.
+    plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
